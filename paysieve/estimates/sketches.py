@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import column, record, row_hash
@@ -23,18 +23,28 @@ def approximate_profile(table: DataFrame) -> DataFrame:
 
     It takes one scan, and no rows are shuffled.
     """
+    hashes = [F.when(column(name).isNotNull(), F.xxhash64(column(name))) for name in table.columns]
+    # Hashing is a step of its own, as it would not be compiled inside the sketch aggregates.
+    slots = {f"hash_{no}": name for no, name in enumerate([*table.columns, "*"])}
+    hashed = table.select(*hashes, row_hash(table.columns)).toDF(*slots)
     entries = [
-        _profile_entry(name, F.when(column(name).isNotNull(), F.xxhash64(column(name))), column(name))
-        for name in table.columns
+        record(
+            column_name=F.lit(name),
+            filled_count=F.count(slot),
+            distinct_estimate=F.hll_sketch_estimate(F.hll_sketch_agg(slot, _REGISTER_BITS)),
+        )
+        for slot, name in slots.items()
     ]
-    entries.append(_profile_entry("*", row_hash(table.columns), F.lit(1)))
-    return table.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return hashed.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
 def daily_sender_sketches(transactions: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the senders of each region and day. Copies do not matter."""
-    return transactions.groupBy("location_region", utc_day().alias("day")).agg(
-        F.hll_sketch_agg(F.xxhash64("sending_address"), _REGISTER_BITS).alias("sketch")
+    # Given text, a sketch would ignore the empty address.
+    return (
+        transactions.withColumn("sender", F.xxhash64("sending_address"))
+        .groupBy("location_region", utc_day().alias("day"))
+        .agg(F.hll_sketch_agg("sender", _REGISTER_BITS).alias("sketch"))
     )
 
 
@@ -81,11 +91,3 @@ def heavy_receivers(raw: DataFrame, share: float = 0.005) -> DataFrame:
         .select(F.inline("leaders").alias("receiving_address", "row_estimate"), "total_rows")
         .where(F.col("row_estimate") >= F.col("total_rows") * cut)
     )
-
-
-def _profile_entry(name: str, hashed: Column, counted: Column) -> Column:
-    return record(
-        column_name=F.lit(name),
-        filled_count=F.count(counted),
-        distinct_estimate=F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _REGISTER_BITS)),
-    )

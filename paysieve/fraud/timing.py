@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import named, record
 from paysieve.functions.payments import is_self_payment
 from paysieve.functions.utc import HOUR, MINUTE, micros, micros_between, period_no
-from paysieve.operators.ordered import fill_forward, up_to_here, with_recent_predecessor
+from paysieve.operators.ordered import up_to_here, with_latest, with_recent_predecessor
 from paysieve.reports.addresses import legs
 
 
@@ -92,17 +92,12 @@ def pass_through_payments(clean: DataFrame, within: timedelta = HOUR) -> DataFra
     outgoing = F.col("outgoing")
     receipt = record(paid_by="counterparty", in_at="timestamp", in_amount="amount")
     events = legs(clean.where(~is_self_payment())).select(
-        "address",
-        "timestamp",
-        "outgoing",
-        "amount",
-        "counterparty",
-        F.when(~outgoing, receipt).alias("receipt"),
+        "address", "timestamp", "outgoing", "amount", "counterparty"
     )
     # Within an instant, payments go ahead of receipts, and the preferred receipt goes last.
     order = ["timestamp", outgoing.desc(), "amount", F.desc("counterparty")]
     return (
-        fill_forward(events, ["address"], order, "receipt")
+        with_latest(events, ["address"], order, "receipt", F.when(~outgoing, receipt))
         .where(outgoing & (micros_between("receipt.in_at", "timestamp") <= micros(within)))
         .select(
             "address",

@@ -48,6 +48,15 @@ def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     return F.expr(f"xxhash64({int(seed)}L, {parts})")
 
 
+def computed_once(*columns: Column | str) -> Column:
+    """The given columns, selected in a way that no later filter is pushed through.
+
+    A pushed filter gets its own copy of every expression that it uses. That costs dearly if
+    the expression is a parser, and gains nothing on a source that cannot skip rows.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def record(**fields: Column | str) -> Column:
     """A struct with the given field names. Structs compare field by field, in this order."""
     return F.struct(*named(**fields))

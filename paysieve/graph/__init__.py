@@ -1,5 +1,5 @@
 """Analyses of the network that payments form between addresses.
 
-Each iteration ends in a written table, which keeps plans short and survives the loss of
+Every few iterations end in a written table, which keeps plans short and survives the loss of
 executors. Searches run until nothing changes; none has a limit on the length of a path.
 """

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import named
 from paysieve.functions.payments import is_self_payment
 from paysieve.graph.network import Links, Network, both_ways, name_groups, regroup
-from paysieve.operators.joins import Lookup
+from paysieve.operators.joins import join_skewed
 from paysieve.sources.scratch import materialize, materialize_and_measure
 
 
@@ -56,11 +56,11 @@ def _sweep(placed: DataFrame, links: Links, total_weight: int, sweep: int) -> Da
         .agg(F.sum("rows").alias("tie"))
         .join(placed.where(may_move).withColumnRenamed("group", "home"), "id")
     )
-    group_weights = Lookup(placed.groupBy("group").agg(F.sum("weight").alias("group_weight")))
+    group_weights = placed.groupBy("group").agg(F.sum("weight").alias("group_weight"))
     others_weight = F.expr("group_weight - if(group = home, weight, 0)")
     loss = F.col("weight") / total_weight * others_weight - F.col("tie")
     moved = (
-        group_weights.attach(options, ["group"])
+        join_skewed(options, group_weights, ["group"])
         .groupBy("id", "weight", "seed")
         .agg(F.min_by("group", F.struct(loss, "group")).alias("group"))
     )

@@ -5,32 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import named, record
-from paysieve.graph.network import Network, both_ways, name_groups, regroup
-from paysieve.graph.spreading import Rule, spread
+from paysieve.functions.columns import record
+from paysieve.graph.network import Links, Network, both_ways, name_groups, regroup
+from paysieve.graph.spreading import Rule, advance, spread
 from paysieve.operators.combining import union_by_name
+from paysieve.operators.joins import join_skewed
 from paysieve.sources.scratch import materialize, materialize_and_measure
 
 
 def connected_components(transactions: DataFrame) -> DataFrame:
     """Each address's ``component``, named by its smallest address, whatever the direction.
 
-    This is randomized contraction (Bögeholz, Brand and Todor, 2020). Every vertex merges into
-    the neighbor with the smallest hash, which shrinks even a chain by a constant factor, so
-    the number of steps is logarithmic and each works on fewer edges than the last.
+    Every vertex merges into the first vertex within a few links of it, and the same is done
+    again on the merged graph. Equally busy vertices are in random order, so even a chain
+    shrinks by a constant factor each time, and each pass has fewer edges than the last.
     """
     network = Network.of(transactions)
-    edges, merges = network.edges.select("src", "dst"), []
+    edges, vertices, merges = both_ways(network.edges.drop("rows")), network.addresses, []
     while True:
-        step = F.lit(len(merges))
-        choices = both_ways(edges).select("src", F.explode(F.array("src", "dst")).alias("choice"))
-        chosen = F.min_by("choice", F.xxhash64(step, "choice"))
-        merges.append(materialize(choices.groupBy(*named(id="src")).agg(chosen.alias("group"))))
-        merged = regroup(edges, merges[-1]).where(F.col("src") != F.col("dst"))
-        ends = named(src=F.least("src", "dst"), dst=F.greatest("src", "dst"))
-        edges, left = materialize_and_measure(merged.select(ends).distinct(), rows=F.count("*"))
-        if not left["rows"]:
+        own_labels = vertices.selectExpr("id", "id AS label", "true AS improved")
+        with Links(edges) as links:
+            labels, settled = advance(own_labels, links, F.col("label"))
+        merges.append(labels.selectExpr("id", "label AS group"))
+        if settled:
             break
+        between = regroup(links.edges, merges[-1]).where(F.col("src") != F.col("dst"))
+        edges = materialize(between.distinct())
+        vertices = edges.selectExpr("src AS id").distinct()
     members = network.with_addresses(_follow_merges(merges))
     return name_groups(members, "component", "component_size")
 
@@ -50,13 +51,13 @@ def circular_flow_groups(transactions: DataFrame) -> DataFrame:
         settled = F.col("ancestor") == F.col("descendant")
         found.append(ends.where(settled).select("id", F.col("ancestor").alias("group")))
         unsettled = ends.where(~settled).select("id", F.struct("ancestor", "descendant"))
-        edges, left = materialize_and_measure(
+        agreeing = (
             edges.join(unsettled.toDF("src", "src_ends"), "src")
             .join(unsettled.toDF("dst", "dst_ends"), "dst")
             .where(F.col("src_ends") == F.col("dst_ends"))
-            .select("src", "dst"),
-            rows=F.count("*"),
+            .select("src", "dst")
         )
+        edges, left = materialize_and_measure(_without_dead_ends(agreeing), rows=F.count("*"))
         if not left["rows"]:
             break
     members = network.with_addresses(union_by_name(found))
@@ -73,6 +74,13 @@ def _follow_merges(merges: list[DataFrame]) -> DataFrame:
     return final
 
 
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    """Drop the edges that no edge leads to or away from, as they cannot be part of a circle."""
+    entered, left = edges.selectExpr("dst AS src"), edges.selectExpr("src AS dst")
+    onward = join_skewed(edges, entered.distinct(), ["src"], "left_semi")
+    return join_skewed(onward, left.distinct(), ["dst"], "left_semi")
+
+
 def _first_ancestor_and_descendant(edges: DataFrame) -> DataFrame:
     """Both searches share their steps: the reversed edges join twins of the vertices.
 

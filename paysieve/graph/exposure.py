@@ -40,7 +40,8 @@ def trace_flagged_funds(transactions: DataFrame) -> DataFrame:
         .agg(record(reached_at=F.min("timestamp"), relayed=F.lit(False)).alias("label"))
     )
     edges = transactions.where(~is_self_payment()).select(
-        *named(src="sending_address", dst="receiving_address", leaves="timestamp", lands="timestamp")
+        *named(src="sending_address", dst="receiving_address"),
+        *named(leaves="timestamp", lands="timestamp"),
     )
     leaves = F.col("leaves")
     onward = record(reached_at="lands", relayed=F.lit(True))
@@ -48,6 +49,6 @@ def trace_flagged_funds(transactions: DataFrame) -> DataFrame:
         offer=F.when(leaves > F.col("label.reached_at"), onward),
         shortcut={"leaves": F.when(leaves > F.col("lead.lands"), F.col("lead.leaves"))},
     )
-    return spread(seeds, edges, rule).select(
+    return spread(seeds, edges.distinct(), rule).select(
         *named(address="id", reached_at="label.reached_at", direct=~F.col("label.relayed"))
     )

@@ -6,35 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named, record
-from paysieve.graph.network import Links, Network
+from paysieve.graph.network import STEPS_PER_TABLE, Links, Network
+from paysieve.operators.combining import union_by_name
 from paysieve.sources.scratch import materialize, materialize_and_measure
 
-_ITERATIONS_PER_TABLE = 5
-
 
 def pagerank(clean: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each address's PageRank ``score``, with payees weighted by their number of payments.
 
     An address that never paid shares its score among all addresses, so scores add up to 1.
+
+    Whatever an iteration shares out evenly travels on just as the even starting scores did. So
+    the result is a weighted sum of one walk's positions after 0, 1, 2 and more steps, and no
+    step has to wait for a total over all addresses.
     """
     network = Network.of(clean)
-    size = max(network.size, 1)
     sent = F.array(record(id="src", sent="rows"), record(id="dst", sent=F.lit(0).cast("bigint")))
-    payers = network.edges.select(F.inline(sent)).groupBy("id").agg(F.sum("sent").alias("sent"))
-    idle = F.expr("coalesce(sum(if(sent = 0, score, 0)), 0)")
-    state, measured = materialize_and_measure(payers.withColumn("score", F.lit(1 / size)), idle=idle)
     with Links(network.edges) as links:
-        for _ in range(iterations):
-            floor = (1 - damping + damping * measured["idle"]) / size
-            shares = links.leaving(state).selectExpr("dst", "0", "score * rows / sent")
-            state, measured = materialize_and_measure(
-                state.selectExpr("id", "sent", "0D AS share")
-                .union(shares)
-                .groupBy("id")
-                .agg(*named(sent=F.max("sent"), score=floor + damping * F.sum("share"))),
-                idle=idle,
-            )
-    return network.with_addresses(state.select("id", "score"))
+        payers = links.edges.select(F.inline(sent)).groupBy("id").agg(F.sum("sent").alias("sent"))
+        positions, masses = _walk(payers, links, iterations, damping)
+    weights = _position_weights(network.size, masses)
+    weighted = F.sum(F.col("mass") * F.get(F.lit(weights), F.col("step")))
+    score = weights[0] + F.coalesce(weighted, F.lit(0.0))
+    return network.with_addresses(positions.groupBy("id").agg(score.alias("score")))
 
 
 def propagate_risk(clean: DataFrame, iterations: int = 10, own_weight: float = 0.5) -> DataFrame:
@@ -44,23 +38,52 @@ def propagate_risk(clean: DataFrame, iterations: int = 10, own_weight: float = 0
     it with the mean of the payers' previous values, one per payment received from others.
     """
     network = Network.of(clean, risk_sum=F.sum("risk_score"))
-    from_others = F.when((F.col("id") != F.col("src")), F.col("rows"))
-    own = materialize(
-        network.edges.withColumn("id", F.explode(F.array_distinct(F.array("src", "dst"))))
-        .groupBy("id")
-        .agg(*named(own_risk=F.sum("risk_sum") / F.sum("rows"), received=F.sum(from_others)))
-    )
-    own_risk = F.max("own_risk")
-    blend = own_weight * own_risk + (1 - own_weight) * F.sum("inflow") / F.max("received")
-    state = own.select("id", "own_risk", F.col("own_risk").alias("network_risk"))
-    with Links(network.edges_between_others().drop("risk_sum")) as links:
-        for iteration in range(1, iterations + 1):
-            inflows = links.leaving(state).selectExpr("dst AS id", "rows * network_risk AS inflow")
-            state = (
-                own.unionByName(inflows, allowMissingColumns=True)
-                .groupBy("id")
-                .agg(*named(own_risk=own_risk, network_risk=F.coalesce(blend, own_risk)))
+    own_risk, from_others = F.col("own_risk"), F.when(F.col("id") != F.col("src"), F.col("rows"))
+    blend = own_weight * own_risk + (1 - own_weight) * F.col("received") / F.col("receipts")
+    inflow = F.when(F.col("src") != F.col("dst"), F.col("rows") * F.col("network_risk"))
+    with Links(network.edges) as links:
+        state = (
+            links.edges.withColumn("id", F.explode(F.array_distinct(F.array("src", "dst"))))
+            .groupBy("id")
+            .agg(*named(own_risk=F.sum("risk_sum") / F.sum("rows"), receipts=F.sum(from_others)))
+            .withColumn("network_risk", own_risk)
+        )
+        for step in range(1, iterations + 1):
+            state = links.exchange(state, inflow, "sum").select(
+                "id", own_risk, "receipts", F.coalesce(blend, own_risk).alias("network_risk")
             )
-            if iteration % _ITERATIONS_PER_TABLE == 0 or iteration == iterations:
+            if step % STEPS_PER_TABLE == 0 or step == iterations:
                 state = materialize(state)
-    return network.with_addresses(state)
+    return network.with_addresses(state.drop("receipts"))
+
+
+def _walk(payers: DataFrame, links: Links, steps: int, damping: float) -> tuple[DataFrame, list]:
+    """Where a unit of mass on every address gets to: rows of ``id``, ``step`` and ``mass``, and
+    the total mass after each step. The latest few positions ride along until they are written.
+    """
+    recent = [f"back_{age}" for age in range(STEPS_PER_TABLE)]
+    share = damping * F.col(recent[0]) * F.col("rows") / F.col("sent")
+    shifted = named(**dict(zip(recent, ["received", *recent])))
+    state, positions, masses = payers.withColumns(dict.fromkeys(recent, F.lit(1.0))), [], []
+    while len(masses) < steps:
+        taken = recent[: steps - len(masses)][::-1]
+        for _ in taken:
+            state = links.exchange(state, share, "sum").select("id", "sent", *shifted)
+        state, totals = materialize_and_measure(state, **{name: F.sum(name) for name in taken})
+        numbered = enumerate(taken, start=len(masses) + 1)
+        entries = F.array(*[record(step=F.lit(step), mass=name) for step, name in numbered])
+        positions.append(state.select("id", F.inline(entries)))
+        masses += [totals[name] or 0.0 for name in taken]
+    return union_by_name(positions), masses
+
+
+def _position_weights(size: int, masses: list[float]) -> list[float]:
+    """The weights of the walk's positions after 0, 1, 2 and more steps.
+
+    Each iteration shares out evenly just what brings the sum of all scores back to 1.
+    """
+    weights: list[float] = []
+    for _ in range(len(masses) + 1):
+        under_way = sum(weight * mass for weight, mass in zip(weights, masses))
+        weights.insert(0, (1 - under_way) / max(size, 1))
+    return weights

@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named, record
-from paysieve.operators.joins import Lookup
+from paysieve.operators.joins import Lookup, join_skewed
 from paysieve.sources.scratch import materialize, materialize_and_measure
 
+# Iterations are planned and run this many at a time, with a written table in between.
+STEPS_PER_TABLE = 5
+BROADCAST_MAX_EDGES = 200_000
+
 _MIN_EDGES_PER_TASK = 50_000
 _MAX_EDGES_PER_TASK = 4_000_000
 _SHARDS_PER_TASK = 4
@@ -66,42 +70,71 @@ class Links:
 
     They stay cached, partitioned and sorted, so a join shuffles only the values being sent. A
     source with more edges than a fraction of one task's share is spread over many shards, and
-    its value is copied to each. Lost partitions are rebuilt from the written ``edges``.
+    its value is copied to each. Lost partitions are rebuilt from the written ``edges``. Edges
+    that are measured to be few are broadcast instead.
     """
 
     def __init__(self, edges: DataFrame):
-        self.edges, measured = materialize_and_measure(edges, size=F.count("*"))
-        self.size = measured["size"]
-        cores = edges.sparkSession.sparkContext.defaultParallelism
+        written = Lookup(edges)
+        self.edges, self.size = written.table, written.measured["rows"]
+        self.are_few = written.is_small and self.size <= BROADCAST_MAX_EDGES
+        if self.are_few:
+            self._shards_of_id = F.lit(0)
+            self._laid_out = F.broadcast(self.edges.withColumn("src_shard", F.lit(0)))
+        else:
+            self._partition()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._laid_out.unpersist()
+
+    def leaving(self, vertices: DataFrame, how: str = "inner", where: str = "true") -> DataFrame:
+        """Join each of ``vertices`` that meets ``where`` to the edges that leave its ``id``."""
+        condition = F.expr(f"id = src AND shard = src_shard AND ({where})")
+        copies = vertices.withColumn("shard", self._shards_of_id).hint("merge")
+        return copies.join(self._laid_out, condition, how)
+
+    def exchange(
+        self, vertices: DataFrame, message: Column, combine: str, where: str = "true"
+    ) -> DataFrame:
+        """Send ``message`` along the edges of the ``vertices`` that meet ``where``.
+
+        Each vertex comes back with what it ``received``, put together by the aggregate function
+        ``combine``; vertices reached for the first time come with nulls otherwise. The input is
+        used only once, so several exchanges in a row make one linear plan.
+        """
+        kept = [F.expr(f"min(if(stays, {n}, NULL)) AS {n}") for n in vertices.columns if n != "id"]
+        silent = "dst IS NULL OR message IS NULL"
+        return (
+            self.leaving(vertices, "left", where)
+            .withColumn("message", message)
+            .selectExpr("*", f"explode(if({silent}, array(true), array(true, false))) AS stays")
+            .groupBy(F.expr("if(stays, id, dst) AS id"))
+            .agg(*kept, F.expr(f"{combine}(if(stays, NULL, message)) AS received"))
+        )
+
+    def _partition(self) -> None:
+        cores = self.edges.sparkSession.sparkContext.defaultParallelism
         tasks = max(
-            2,
-            min(cores, math.ceil(self.size / _MIN_EDGES_PER_TASK)),
+            min(cores, self.size // _MIN_EDGES_PER_TASK + 1),
             math.ceil(self.size / _MAX_EDGES_PER_TASK),
         )
         shards = tasks * _SHARDS_PER_TASK
         # Fewer than ``shards`` sources can be this heavy, which bounds what is collected.
         heavy = self.edges.groupBy("src").count().where(F.col("count") * shards > self.size)
-        is_hub = F.col("src").isin([row.src for row in heavy.collect()])
-        shard = F.when(is_hub, F.pmod(F.hash(*edges.columns), F.lit(shards))).otherwise(0)
-        self._each_shard = F.explode(F.sequence(F.lit(0), F.when(is_hub, shards - 1).otherwise(0)))
+        hubs = [row.src for row in heavy.collect()]
+        drawn = F.pmod(F.hash(*self.edges.columns), F.lit(shards))
+        last_shard = F.when(F.col("id").isin(hubs), shards - 1).otherwise(0)
+        self._shards_of_id = F.explode(F.sequence(F.lit(0), last_shard))
         self._laid_out = (
-            self.edges.withColumn("shard", shard)
-            .repartition(tasks, "src", "shard")
-            .sortWithinPartitions("src", "shard")
+            self.edges.withColumn("src_shard", F.when(F.col("src").isin(hubs), drawn).otherwise(0))
+            .repartition(tasks, "src", "src_shard")
+            .sortWithinPartitions("src", "src_shard")
             .persist()
         )
 
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._laid_out.unpersist()
-
-    def leaving(self, values: DataFrame) -> DataFrame:
-        """The edges that leave each ``id`` of ``values``, with its other columns attached."""
-        copies = values.withColumnRenamed("id", "src").withColumn("shard", self._each_shard)
-        return self._laid_out.join(copies.hint("merge"), ["src", "shard"])
-
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge along with its reverse."""
@@ -121,4 +154,4 @@ def name_groups(members: DataFrame, name: str, size: str) -> DataFrame:
     """Replace ``group`` with the group's smallest ``address`` and its number of members."""
     members = materialize(members)
     groups = members.groupBy("group").agg(F.min("address").alias(name), F.count("*").alias(size))
-    return Lookup(groups).attach(members, ["group"]).drop("group")
+    return join_skewed(members, groups, ["group"]).drop("group")

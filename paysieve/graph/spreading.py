@@ -8,13 +8,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import named
-from paysieve.graph.network import Links
-from paysieve.operators.joins import Lookup
+from paysieve.graph.network import STEPS_PER_TABLE, Links
+from paysieve.operators.combining import union_by_name
+from paysieve.operators.joins import join_skewed
 from paysieve.sources.scratch import materialize, materialize_and_measure
 
-# Payment networks are shallow. A search that outlasts this many steps is following chains.
-STEPS_BEFORE_SHORTCUTS = 20
+_SHORT_SEARCH_PASSES = 4
 
 
 @dataclass(frozen=True)
@@ -22,8 +21,9 @@ class Rule:
     """How labels travel.
 
     ``offer`` is the label that an edge hands to its ``dst``, given the ``label`` of its
-    ``src`` and the edge's own columns; null if it hands on nothing. ``shortcut`` gives those
-    columns for an edge that stands for two in a row; the first of the two is the struct ``lead``.
+    ``src`` and the edge's own columns; null if it hands on nothing. It is never smaller than
+    ``label``, and a smaller label never makes it worse. ``shortcut`` gives the columns of an
+    edge that stands for two in a row; the first of the two is the struct ``lead``.
     """
 
     offer: Column
@@ -33,50 +33,68 @@ class Rule:
 def spread(seeds: DataFrame, edges: DataFrame, rule: Rule) -> DataFrame:
     """The smallest ``label`` of each ``id`` that is among ``seeds`` or is reached from them.
 
-    Each step sends only the labels that have just improved. If that goes on for long, steps
-    also halve every chain, so a chain takes a logarithmic number of them.
+    Between passes, edges that can no longer matter are dropped and chains are halved. So the
+    long tail of a search runs on a sliver of the network, and a chain takes far fewer steps
+    than it has links.
     """
-    state = materialize(seeds.select("id", "label", F.lit(True).alias("improved")))
-    with Links(edges) as links:
-        for _ in range(STEPS_BEFORE_SHORTCUTS):
-            state, improved = _step(state, links.leaving(state.where("improved")), rule)
-            if not improved:
-                return state.select("id", "label")
-    edges = links.edges
+    state, passes = seeds.withColumn("improved", F.lit(True)), []
     while True:
-        # Edges move between steps here, so all labels are sent and not just the improved ones.
-        state, improved = _step(state, edges.join(state, edges.src == state.id), rule)
-        if not improved:
-            return state.select("id", "label")
-        edges = materialize(_bypass_relays(edges, rule))
-
-
-def _step(state: DataFrame, labelled_edges: DataFrame, rule: Rule) -> tuple[DataFrame, int]:
-    offers = labelled_edges.select(*named(id="dst", offer=rule.offer)).where("offer IS NOT NULL")
-    merged = (
-        state.select("id", "label")
-        .unionByName(offers, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.expr("min(label) AS held"), F.expr("min(least(label, offer)) AS label"))
-        .selectExpr("id", "label", "held IS NULL OR label < held AS improved")
+        with Links(edges) as links:
+            if passes:
+                ends = links.edges.selectExpr("explode(array(src, dst)) AS id")
+                state = state.join(ends.distinct(), "id", "left_semi")
+            for _ in range(_passes_until_thinning(links, len(passes))):
+                state, settled = advance(state, links, rule.offer)
+                passes.append(state)
+                if settled:
+                    return union_by_name(passes).groupBy("id").agg(F.min("label").alias("label"))
+        edges = _bypass_relays(materialize(_promising(links.edges, state, rule)), state, rule)
+
+
+def advance(state: DataFrame, links: Links, offer: Column) -> tuple[DataFrame, bool]:
+    """One pass of a few steps, each sending only the labels that have just ``improved``.
+
+    Returns the written state, and whether no label improved in the last step.
+    """
+    best = "least(label, received)"
+    for _ in range(STEPS_PER_TABLE):
+        state = links.exchange(state, offer, "min", where="improved").selectExpr(
+            "id", f"{best} AS label", f"{best} IS DISTINCT FROM label AS improved"
+        )
+    state, measured = materialize_and_measure(state, improved=F.count_if("improved"))
+    return state, not measured["improved"]
+
+
+def _passes_until_thinning(links: Links, passes_done: int) -> int:
+    """Thinning out few edges costs more than a pass over them, so a short search goes without."""
+    return max(1, _SHORT_SEARCH_PASSES - passes_done) if links.are_few else 1
+
+
+def _promising(edges: DataFrame, state: DataFrame, rule: Rule) -> DataFrame:
+    """The edges that would improve their ``dst`` if given the best label still on the move."""
+    best_moving = state.where("improved").agg(F.min("label")).scalar()
+    return (
+        edges.join(state.selectExpr("id AS dst", "label AS held"), "dst", "left")
+        .withColumn("label", best_moving)
+        .where(~F.least(rule.offer, "held").eqNullSafe(F.col("held")))
+        .select(edges.columns)
     )
-    state, measured = materialize_and_measure(merged, improved=F.count_if("improved"))
-    return state, measured["improved"]
 
 
-def _bypass_relays(edges: DataFrame, rule: Rule) -> DataFrame:
+def _bypass_relays(edges: DataFrame, state: DataFrame, rule: Rule) -> DataFrame:
     """Attach the outgoing edges of each vertex with a single incoming edge to its predecessor.
 
-    Once such a vertex has sent its own label, all it can ever hand on comes from there.
+    Unless such a vertex has a label yet to send, all it can ever hand on comes from there.
     """
     leads = (
-        edges.groupBy("dst")
+        edges.groupBy(F.col("dst").alias("id"))
         .agg(F.count("*").alias("ways_in"), F.first(F.struct(*edges.columns)).alias("lead"))
         .where(F.col("ways_in") == 1)
-        .select(F.col("dst").alias("src"), "lead")
+        .join(state.where("improved"), "id", "left_anti")
+        .selectExpr("id AS src", "lead")
     )
     rerouted = {
         name: F.when(F.col("lead").isNull(), F.col(name)).otherwise(value)
         for name, value in {"src": F.col("lead.src"), **rule.shortcut}.items()
     }
-    return Lookup(leads).attach(edges, ["src"], "left").withColumns(rerouted).drop("lead")
+    return join_skewed(edges, leads, ["src"], "left").withColumns(rerouted).drop("lead")

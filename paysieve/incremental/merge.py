@@ -22,7 +22,7 @@ def batch_numbers(feed: DataFrame) -> list[int]:
 
 
 class MergedTable(DailyTable):
-    """The clean table with the ``first_batch`` that brought each row, null for the original ones."""
+    """The clean table with the ``first_batch`` that brought each row; null for initial rows."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _MERGED_SCHEMA)
@@ -41,8 +41,8 @@ class MergedTable(DailyTable):
         finished = set(self._finished.names())
         pending = [number for number in batch_numbers(feed) if str(number) not in finished]
         if pending:
-            arrived = usable(feed.where(F.col("batch_no").isin(pending)).select(*COLUMNS, "batch_no"))
-            earliest = arrived.groupBy(COLUMNS).agg(F.min("batch_no").alias("first_batch"))
+            arrived = feed.where(F.col("batch_no").isin(pending)).select(*COLUMNS, "batch_no")
+            earliest = usable(arrived).groupBy(COLUMNS).agg(F.min("batch_no").alias("first_batch"))
             self.append(self.unseen(earliest))
         for number in pending:
             self._finished.publish_text(str(number), "")

@@ -9,7 +9,7 @@ from paysieve.incremental.merge import MergedTable, batch_numbers
 from paysieve.reports.risk import REGION, add_up_risk, risk_totals
 from paysieve.sources.versioned_table import NO_PART, VersionedTable
 
-_REPORT_SCHEMA = (
+_SCHEMA = (
     "batch_no INT, location_region STRING, txn_count BIGINT, risk_sum DOUBLE, avg_risk_score DOUBLE"
 )
 _KEY = ["batch_no", REGION]
@@ -20,7 +20,7 @@ class RegionRiskHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.table = MergedTable(spark, f"{folder}/clean")
-        self._reports = VersionedTable(spark, f"{folder}/reports", _REPORT_SCHEMA, F.col("batch_no"))
+        self._reports = VersionedTable(spark, f"{folder}/reports", _SCHEMA, F.col("batch_no"))
 
     def create(self, clean: DataFrame) -> None:
         """Start afresh from ``clean``, whose totals are stored under a null batch number."""

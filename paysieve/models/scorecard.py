@@ -24,7 +24,6 @@ CATEGORIES = ["transaction_type", "location_region", "purchase_pattern", "age_gr
 # Rarer values get no weight of their own, which leaves at most 200 per category.
 _MIN_SHARE = 0.005
 _LARGEST_NUMBER = 1e12
-_FILE = "scorecard.json"
 
 
 @dataclass(frozen=True)
@@ -71,12 +70,17 @@ class Scorecard:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Scorecard:
-        """The card that was saved to ``path``."""
-        return cls(**json.loads(Folder(spark, path).read_text(_FILE)))
+        """The card that was last saved to ``path``."""
+        folder = Folder(spark, path)
+        version = folder.highest_number()
+        if version < 0:
+            raise FileNotFoundError(f"No model is stored at {path}")
+        return cls(**json.loads(folder.read_text(str(version))))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the card in a folder that holds none yet; a model in use is never replaced."""
-        Folder(spark, path).publish_text(_FILE, json.dumps(asdict(self), indent=2))
+        """Store the card as JSON under the folder's next number. Earlier cards are kept."""
+        folder = Folder(spark, path)
+        folder.publish_text(str(folder.highest_number() + 1), json.dumps(asdict(self), indent=2))
 
     def score(self) -> Column:
         """The sum of a transaction's weights."""

@@ -25,11 +25,13 @@ def sender_segments(clean: DataFrame, segments: int = 5, seed: int = 0) -> DataF
     largest = F.greatest("amount", F.abs("session_duration"), F.abs("risk_score"))
     senders, measured = materialize_and_measure(
         clean.where(is_finite(largest)).groupBy("sending_address").agg(*named(**features)),
-        count=F.count("*"),
+        different=F.approx_count_distinct(F.xxhash64(*features)),
         means=F.array(*map(F.avg, features)),
         spreads=F.array(*map(F.stddev_pop, features)),
     )
-    if not measured["count"]:
+    # K-means fails when it is asked for more centers than there are different points.
+    segments = min(segments, measured["different"])
+    if segments < 2:
         return senders.withColumn("segment", F.lit(0))
     scaled = [
         (F.col(name) - mean) / (spread or 1.0)

@@ -24,7 +24,7 @@ def is_positive(number: Column) -> Column:
 
 def drop_incomplete(table: DataFrame) -> DataFrame:
     """The rows without a null or NaN in any column."""
-    return table.na.drop(how="any")
+    return table.dropna(subset=[quoted(name) for name in table.columns])
 
 
 def keep_numeric(table: DataFrame, amount: str = "amount") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.sources.folder import Folder
@@ -15,22 +15,37 @@ BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
 class Lookup:
-    """A table with one row per key, written out so that its size is known before a join.
+    """A table of facts about keys, written out so that its size is known before a join.
 
     If it proves small, it is broadcast and the large side is not shuffled at all. If not, both
     sides enter the join straight from a shuffle, which is the shape in which adaptive
     execution splits a hot key among tasks; it cannot do so next to an aggregate.
+
+    ``measured`` holds the table's number of ``rows`` and any other ``aggregates`` asked for.
     """
 
-    def __init__(self, facts: DataFrame):
+    def __init__(self, facts: DataFrame, **aggregates: Column):
         spark = facts.sparkSession
         path = scratch_path(spark, "lookup")
-        self.table, measured = materialize_and_measure(facts, path, rows=F.count("*"))
+        self.table, self.measured = materialize_and_measure(
+            facts, path, rows=F.count("*"), **aggregates
+        )
         self.is_small = (
-            measured["rows"] <= BROADCAST_MAX_ROWS
+            self.measured["rows"] <= BROADCAST_MAX_ROWS
             and Folder(spark, path).size() <= BROADCAST_MAX_BYTES
         )
 
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows`` joined to their facts."""
         return rows.join(F.broadcast(self.table) if self.is_small else self.table, list(on), how)
+
+
+def join_skewed(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join freshly aggregated ``facts`` to ``rows``, where a ``Lookup`` is not worth writing.
+
+    Dealing the facts out afresh gives the join a shuffle of its own on both sides, so adaptive
+    execution can split a hot key of ``rows``, or broadcast facts that it measures as small.
+    """
+    return rows.join(facts.hint("rebalance"), list(on), how)

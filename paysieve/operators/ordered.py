@@ -16,6 +16,9 @@ from paysieve.functions.utc import micros, micros_between, period_no
 from paysieve.sources.scratch import materialize
 
 SLICE = "slice_no"
+PLACE = "place_no"
+ROWS_PER_SLICE = 2**15
+
 _HORIZONS_PER_SLICE = 3
 
 
@@ -30,12 +33,14 @@ def before_here(window: WindowSpec) -> WindowSpec:
 
 
 def in_slices(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Number consecutive ranges of ``order`` that hold about equally many rows.
+    """Number consecutive runs of at most ``ROWS_PER_SLICE`` rows in ``order``, and give each
+    row its ascending ``PLACE``.
 
     The cuts come from a sample and differ between runs, so materialize the result before
     using it twice.
     """
-    return table.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    placed = table.orderBy(*order).withColumn(PLACE, F.monotonically_increasing_id())
+    return placed.withColumn(SLICE, F.expr(f"{PLACE} div {ROWS_PER_SLICE}"))
 
 
 def with_running_totals(
@@ -45,7 +50,7 @@ def with_running_totals(
     and including the row, and ``overall_<value>``. Keys must not be null; there may be none.
     """
     sliced = materialize(in_slices(table, [*keys, *order]))
-    # This window sees one row per slice of a key, however many rows the key has.
+    # This window sees one row per slice of a key, not the key's rows.
     key = Window.partitionBy(*keys)
     offsets = (
         sliced.groupBy(SLICE, *keys)
@@ -57,39 +62,38 @@ def with_running_totals(
             *[F.sum(v).over(key).alias(f"overall_{v}") for v in values],
         )
     )
-    within = up_to_here(Window.partitionBy(SLICE, *keys).orderBy(*order))
+    within = up_to_here(Window.partitionBy(SLICE, *keys).orderBy(PLACE))
     running = {
         f"running_{value}": F.coalesce(f"before_{value}", F.lit(0)) + F.sum(value).over(within)
         for value in values
     }
     joined = sliced.join(offsets, [SLICE, *keys])
-    return joined.withColumns(running).drop(SLICE, *[f"before_{value}" for value in values])
+    return joined.withColumns(running).drop(SLICE, PLACE, *[f"before_{v}" for v in values])
 
 
-def fill_forward(
-    table: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str
+def with_latest(
+    table: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str, value: Column
 ) -> DataFrame:
-    """Replace each null in ``value`` with the nearest value before it in its key's ``order``.
+    """Add as ``name`` the last non-null ``value`` up to each row in its key's ``order``.
 
     With the rows of two tables interleaved by time, this is an as-of join. Slices can cut
-    between any two rows that ``order`` tells apart, even within one key and instant.
+    between any two rows, even within one key and instant.
     """
-    ordered = in_slices(table, [*keys, *order]).sortWithinPartitions(*keys, *order)
-    sliced = materialize(ordered.withColumn("place", F.monotonically_increasing_id()))
+    sliced = materialize(in_slices(table, [*keys, *order])).withColumn(name, value)
     closing = sliced.groupBy(SLICE, *keys).agg(
-        F.max_by(value, F.when(F.col(value).isNotNull(), F.col("place"))).alias(value)
+        F.max_by(name, F.when(F.col(name).isNotNull(), F.col(PLACE))).alias(name)
     )
-    latest = F.last(value, ignorenulls=True)
+    latest = F.last(name, ignorenulls=True)
     inherited = closing.withColumn(
-        value, latest.over(before_here(Window.partitionBy(*keys).orderBy(SLICE)))
-    ).where(F.col(value).isNotNull())
+        name, latest.over(before_here(Window.partitionBy(*keys).orderBy(SLICE)))
+    ).where(F.col(name).isNotNull())
     # An inherited value has no place, which sorts it ahead of the slice's own rows.
-    within = up_to_here(Window.partitionBy(SLICE, *keys).orderBy("place"))
+    within = up_to_here(Window.partitionBy(SLICE, *keys).orderBy(PLACE))
     return (
         sliced.unionByName(inherited, allowMissingColumns=True)
-        .withColumn(value, latest.over(within))
-        .where(F.col("place").isNotNull())
-        .drop(SLICE, "place")
+        .withColumn(name, latest.over(within))
+        .where(F.col(PLACE).isNotNull())
+        .drop(SLICE, PLACE)
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysieve.functions.columns import computed_once
 from paysieve.functions.parsing import convert, from_iso_text, is_number, to_whole_number
 from paysieve.schema import TRANSACTION_SCHEMA
 from paysieve.sources.csv_files import ORIGIN, CsvFiles, split_fields, with_declared_fields
@@ -47,15 +48,12 @@ def quarantine(csv: CsvFiles) -> DataFrame:
     misshapen = F.when(~F.col("accepted"), "refused_file").when(
         F.size("fields") != F.size("header"), "field_count"
     )
+    bad_column = F.when(misshapen.isNull(), F.coalesce(*failures))
     checked = with_declared_fields(csv.records).select(
-        *ORIGIN,
-        misshapen.alias("reason"),
-        F.when(misshapen.isNull(), F.coalesce(*failures)).alias("bad_column"),
-        "line",
+        *ORIGIN, computed_once(misshapen.alias("reason"), bad_column.alias("bad_column")), "line"
     )
-    reason = F.coalesce("reason", F.when(F.col("bad_column").isNotNull(), "bad_value"))
-    # A filter would be pushed below the projections and split the line again for every field.
-    return checked.withColumn("reason", F.explode(F.when(reason.isNotNull(), F.array(reason))))
+    faulty = checked.dropna(how="all", subset=["reason", "bad_column"])
+    return faulty.fillna({"reason": "bad_value"})
 
 
 def infer_types(csv: CsvFiles) -> DataFrame:

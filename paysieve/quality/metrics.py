@@ -27,7 +27,9 @@ def is_invalid(table: DataFrame, amount: str = "amount") -> Column:
     return F.coalesce(number < 0, null_cells([amount]) == 0)
 
 
-def conformity(valid: Column | str = "valid_records", total: Column | str = "total_records") -> Column:
+def conformity(
+    valid: Column | str = "valid_records", total: Column | str = "total_records"
+) -> Column:
     """Valid records as an unrounded percentage of all records; null if there are none."""
     return F.try_divide(valid, total) * 100
 

@@ -17,9 +17,10 @@ LABELS = ["transaction_type", "location_region", "purchase_pattern", "age_group"
 def null_profile(table: DataFrame) -> DataFrame:
     """Each column's number and percentage of nulls. NaN and empty text are not null."""
     filled = F.array(*[F.count(quoted(name)) for name in table.columns])
-    counts = table.agg(F.count("*").alias("rows"), filled.alias("filled"))
+    by_name = F.map_from_arrays(F.lit(table.columns), filled)
+    counts = table.agg(F.count("*").alias("rows"), by_name.alias("filled"))
     nulls = F.col("rows") - F.col("value")
-    return counts.select("rows", F.explode(F.map_from_arrays(F.lit(table.columns), "filled"))).select(
+    return counts.select("rows", F.explode("filled")).select(
         F.col("key").alias("column_name"),
         nulls.alias("null_count"),
         F.try_divide(nulls * 100.0, "rows").alias("null_percentage"),
@@ -63,8 +64,8 @@ def column_profile(table: DataFrame) -> DataFrame:
 def spelling_variants(raw: DataFrame, labels: Sequence[str] = tuple(LABELS)) -> DataFrame:
     """Spellings of a label that differ only in case, outer spaces or Unicode form.
 
-    ``preferred`` is the most frequent spelling of the group. Spark has no Unicode
-    normalization, so that step runs in Python, on the distinct spellings alone.
+    ``preferred`` is the most frequent spelling of the group. Rows are counted first, so only
+    the distinct spellings are normalized and compared.
     """
     spellings = (
         raw.unpivot([], list(labels), "column_name", "spelling")
@@ -72,8 +73,7 @@ def spelling_variants(raw: DataFrame, labels: Sequence[str] = tuple(LABELS)) ->
         .groupBy("column_name", "spelling")
         .agg(F.count("*").alias("row_count"))
     )
-    composed = F.pandas_udf(lambda texts: texts.str.normalize("NFC"), T.StringType())
-    plain = F.lower(composed(F.trim("spelling")))
+    plain = F.lower(_composed(F.trim("spelling")))
     group = Window.partitionBy("column_name", "plain")
     commonest = F.min(record(rarity=-F.col("row_count"), text="spelling")).over(group)
     return (
@@ -84,6 +84,11 @@ def spelling_variants(raw: DataFrame, labels: Sequence[str] = tuple(LABELS)) ->
     )
 
 
+def _composed(text: Column) -> Column:
+    """Unicode normal form C. Spark has no function for it, but ships the ICU library."""
+    return F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+
+
 def _cell(field: T.StructField) -> Column:
     """A value in a shape that all types share. ``exact`` keeps apart what a double would not."""
     value = quoted(field.name)

@@ -1,6 +1,7 @@
 """The quality checks on a data folder.
 
 Without ``output``, stored tables go to scratch space and last until the application ends.
+Without ``database``, the quality log goes to an in-memory one, which takes a local session.
 """
 
 from __future__ import annotations
@@ -8,17 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.datasets import clean_rows
+from paysieve.datasets import usable_rows
 from paysieve.functions.columns import null_cells
 from paysieve.operators.combining import summarize, union_by_name
-from paysieve.quality import csv_checks, metrics, outages, profile, rejects
+from paysieve.quality import csv_checks, history, metrics, outages, profile, rejects
 from paysieve.schema import COLUMNS
 from paysieve.sources.csv_files import CsvFiles
 from paysieve.sources.database import Database
 from paysieve.sources.parquet import read_feed, read_table, read_transactions, store
 from paysieve.sources.scratch import scratch_path
 
-QUALITY_LOG_TABLE = "data_quality_logs"
 # The other tables that are checked, each with its amount column.
 AMOUNT_COLUMNS = {
     "txn_archive": "amount",
@@ -58,7 +58,8 @@ def quality_log_append(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Append each feed delivery's metrics to a database table and return its whole history."""
-    return _logged(metrics.quality_by_delivery(read_feed(spark, data_dir)), database)
+    reports = metrics.quality_by_delivery(read_feed(spark, data_dir))
+    return history.log_quality(reports, database or Database.in_process(spark))
 
 
 def sink_jdbc_append(
@@ -66,7 +67,7 @@ def sink_jdbc_append(
 ) -> DataFrame:
     """Append the export's metrics, under no batch number, to the same database table."""
     report = metrics.quality_report(read_transactions(spark, data_dir))
-    return _logged(report.select(F.lit(None).cast("int").alias("batch_no"), "*"), database)
+    return history.log_quality(report, database or Database.in_process(spark))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def cleaning_bias_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conflicting_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that survive cleaning in several versions."""
-    return rejects.conflicting_records(clean_rows(spark, data_dir))
+    return rejects.conflicting_records(usable_rows(spark, data_dir))
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,10 +181,3 @@ def conformity_pct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _csv_files(spark: SparkSession, data_dir: str) -> CsvFiles:
     return CsvFiles.from_lines(read_table(spark, data_dir, "csv_lines"))
-
-
-def _logged(report: DataFrame, database: Database | None) -> DataFrame:
-    spark = report.sparkSession
-    database = database or Database.in_process(spark)
-    database.append(report, QUALITY_LOG_TABLE)
-    return database.read(spark, QUALITY_LOG_TABLE)

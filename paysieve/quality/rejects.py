@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import is_complete
 from paysieve.operators.cleaning import amount_value, count_copies, is_positive
+from paysieve.operators.joins import Lookup
 from paysieve.schema import PAYMENT_DETAILS, PAYMENT_KEY
 
 _COPIES_PER_BUNDLE = 10_000
@@ -53,12 +56,12 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     )
     faulty = raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
+    values = [*[field.name for field in others], number]
     # Copies are counted first, so this window holds only the spellings of one amount.
-    spellings = Window.partitionBy(*[field.name for field in others], number)
-    survivors = (F.row_number().over(spellings.orderBy("amount")) == 1).cast("int")
-    surplus = count_copies(raw.where(reason.isNull())).withColumn(
-        "copies", F.col("copies") - survivors
-    )
+    spellings = Window.partitionBy(values).orderBy("amount")
+    survivors = (F.row_number().over(spellings) == 1).cast("int")
+    suspects = _maybe_repeated(raw.where(reason.isNull()), values)
+    surplus = count_copies(suspects).withColumn("copies", F.col("copies") - survivors)
     return faulty.unionByName(_repeat(surplus, "copies").withColumn("reason", F.lit("duplicate")))
 
 
@@ -76,11 +79,16 @@ def cleaning_bias(raw: DataFrame) -> DataFrame:
     )
 
 
-def conflicting_records(clean: DataFrame) -> DataFrame:
-    """Payments that survive cleaning in several ``versions``, and the columns that disagree."""
+def conflicting_records(transactions: DataFrame) -> DataFrame:
+    """Payments that come in several ``versions``, and the columns in which these disagree.
+
+    The input may hold copies; they count as one version.
+    """
     differing = [F.when(F.min(name) != F.max(name), name) for name in PAYMENT_DETAILS]
     return (
-        clean.groupBy(PAYMENT_KEY)
+        _maybe_repeated(transactions, PAYMENT_KEY)
+        .distinct()
+        .groupBy(PAYMENT_KEY)
         .agg(
             F.count("*").alias("versions"),
             F.array_compact(F.array(*differing)).alias("differing_columns"),
@@ -89,6 +97,16 @@ def conflicting_records(clean: DataFrame) -> DataFrame:
     )
 
 
+def _maybe_repeated(table: DataFrame, values: Sequence[Column | str]) -> DataFrame:
+    """The rows whose ``values`` hash like another row's: all repeats, and next to nothing else.
+
+    Counting hashes is cheap, and leaves the exact comparison with a small part of the table.
+    """
+    hashed = table.withColumn("digest", F.xxhash64(*values))
+    repeated = hashed.groupBy("digest").count().where(F.col("count") > 1).drop("count")
+    return Lookup(repeated).attach(hashed, ["digest"], "left_semi").drop("digest")
+
+
 def _repeat(table: DataFrame, times: str) -> DataFrame:
     """Each row as often as its ``times`` column says, in bundles that tasks share evenly."""
     starts = F.sequence(F.lit(0), F.col(times) - 1, F.lit(_COPIES_PER_BUNDLE))

@@ -1,5 +1,6 @@
 WITH cells AS (
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_rows)
+    -- The extra row of nulls counts for nothing, but lists the columns of an empty table.
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM raw_rows UNION ALL BY NAME SELECT NULL AS amount)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ), counted AS (
     SELECT

@@ -37,10 +37,8 @@ def address_profile(clean: DataFrame) -> DataFrame:
     A payment yields three facts: one per party about its counterparty, and one about the
     sender's region. Two aggregations over these replace a join of three summaries.
     """
-    facts = legs(clean).select(
-        "*",
-        F.explode(F.expr("if(outgoing, array(NULL, location_region), array(NULL))")).alias("region"),
-    )
+    regions = F.expr("if(outgoing, array(NULL, location_region), array(NULL))")
+    facts = legs(clean).withColumn("region", F.explode(regions))
     # The sender's totals ride on the fact about its region.
     sent, received = F.col("region").isNotNull(), ~F.col("outgoing")
     other = F.when(~sent, F.nullif("counterparty", "address"))

@@ -25,6 +25,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._entry())]
 
+    def highest_number(self) -> int:
+        """The highest number that names an entry, or -1 if there is none."""
+        return max((int(name) for name in self.names() if name.isdigit()), default=-1)
+
     def size(self) -> int:
         """The bytes of all files in and below the folder."""
         return self._files.getContentSummary(self._entry()).getLength()

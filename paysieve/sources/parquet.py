@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql import types as T
 from paysieve.schema import COLUMNS, FEED_SCHEMA, TRANSACTION_SCHEMA, conform, require_columns
 from paysieve.sources.folder import Folder
 
+# Data files, partition folders, and the leftovers of a write that was cut short.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*\.parquet|\w+=.*|_temporary|\..*\.crc")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``, as one file or as a folder of files."""
@@ -61,9 +65,21 @@ def partitioned_writer(table: DataFrame, partition_by: Sequence[str]) -> DataFra
     return table.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
 
 
-def store(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``table`` as Parquet in place of the last run's, and return the stored rows."""
+def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``table`` as Parquet in place of the last run's.
+
+    Overwriting empties the folder, so a path that holds anything but Spark's output is refused.
+    """
+    if not is_fully_written(table.sparkSession, path):
+        for name in Folder(table.sparkSession, path).names():
+            if not _WRITTEN_BY_SPARK.fullmatch(name):
+                raise FileExistsError(f"{path} holds {name}, so it is not a table to replace")
     partitioned_writer(table, partition_by).mode("overwrite").parquet(path)
+
+
+def store(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``replace_table``, and return the stored rows."""
+    replace_table(table, path, partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

@@ -52,7 +52,7 @@ class VersionedTable:
 
     def latest(self) -> int:
         """The newest complete version, or -1, which stands for the empty table."""
-        return max((int(name) for name in self._versions.names() if name.isdigit()), default=-1)
+        return self._versions.highest_number()
 
     def parts(self, version: int | None = None) -> list[str]:
         """The parts that hold rows in ``version``, by default the latest."""

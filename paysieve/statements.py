@@ -37,7 +37,7 @@ _SHORTHANDS = {
     r"\$passes_cleaning": """COLUMNS(*) IS NOT NULL AND amount > 0
         AND NOT (isnan(amount) OR isnan(session_duration) OR isnan(risk_score))""",
     r"\$quality_metrics": """
-        count(*) AS total_records,
+        count(copy_no) AS total_records,
         coalesce(sum(null_cells), 0)::BIGINT AS null_counts,
         count(*) FILTER (copy_no > 1) AS duplicate_count,
         count(*) FILTER (invalid) AS invalid_count,
@@ -50,9 +50,12 @@ _SHORTHANDS = {
 def statement_of(query: Callable) -> str | None:
     """The self-contained statement for a query function, or ``None`` if SQL cannot state it."""
     source = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not source.is_file():
-        return None
-    body, definitions = source.read_text(), []
+    return self_contained(source.read_text()) if source.is_file() else None
+
+
+def self_contained(body: str) -> str:
+    """``body`` with the relations that it uses defined, and its shorthands written out."""
+    definitions: list[str] = []
     for name in reversed(_RELATIONS):
         if any(re.search(rf"\b{name}\b", text) for text in [body, *definitions]):
             definition = (files(__package__) / "sql" / f"{name}.sql").read_text()

@@ -34,7 +34,7 @@ class CsvCleaner(StreamJob):
         self.table = DailyTable(spark, f"{self.folder}/clean")
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        records = CsvFiles.from_text(batch).report_refusals().typed()
+        records = CsvFiles.from_text(batch).typed()
         self.table.append(self.table.unseen(clean(records.select(COLUMNS))))
 
     def result(self) -> DataFrame:

@@ -59,11 +59,12 @@ class LatestSalePerReceiver(StreamJob):
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         details = ["timestamp", "amount", "sending_address"]
-        sales = usable_transactions(batch).where(is_type(SALE)).select("receiving_address", *details)
+        sales = usable_transactions(batch).where(is_type(SALE))
         buckets = self._latest.parts_hit_by(sales, version - 1)
         preference = F.struct(-F.unix_micros("timestamp"), -F.col("amount"), "sending_address")
         latest = (
-            sales.unionByName(self._latest.read(version - 1, buckets))
+            sales.select("receiving_address", *details)
+            .unionByName(self._latest.read(version - 1, buckets))
             .groupBy("receiving_address")
             .agg(F.min_by(F.struct(*details), preference).alias("sale"))
             .select("receiving_address", "sale.*")

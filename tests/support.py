@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from paysieve.schema import COLUMNS, TRANSACTION_SCHEMA
+from paysieve.sources.folder import Folder
 
 NAN = float("nan")
 INF = float("inf")
@@ -37,6 +39,11 @@ def payment(sender="a", receiver="b", amount=10.0, timestamp=START, **changes) -
     return dict(zip(COLUMNS, [*values, "steady", "25-34", 40.0, "normal"])) | changes
 
 
+def message(number: int, batch_no: int, sender="a", receiver="b", amount="10", **changes) -> dict:
+    envelope = {"message_id": number, "batch_no": batch_no, "arrived_at": START}
+    return envelope | payment(sender, receiver, amount, **changes)
+
+
 def csv_line(columns=tuple(COLUMNS), **changes) -> str:
     row = payment(timestamp="2024-03-01 00:00:00") | changes
     return ",".join(str(row[name]) for name in columns)
@@ -114,6 +121,20 @@ def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_publication(after: int = 0) -> Iterator[None]:
+    """Stop a job as it goes to record its progress, once it has done so ``after`` times."""
+    publish, allowed = Folder.publish_text, iter(range(after))
+
+    def publish_or_fail(*arguments) -> None:
+        if next(allowed, None) is None:
+            raise OSError("made-up fault")
+        publish(*arguments)
+
+    with patch.object(Folder, "publish_text", publish_or_fail):
+        yield
+
+
 def _arrow(rows: Iterable[dict], schema: T.StructType | str) -> pa.Table:
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return pa.Table.from_pylist(list(rows), to_arrow_schema(struct))
