@@ -63,6 +63,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     if options.command == "stream" and (options.job == "alerts") != bool(options.history):
         parser.error("--history is required for the alerts job, and only for that")
+    if "input" in options and "output" in options and Path(options.input) == Path(options.output):
+        parser.error("the output would replace the input")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.getActiveSession() or build_session(f"paysieve {options.command}")
     try:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
 from paysieve.functions.payments import is_self_payment
-from paysieve.graph.network import Links, Network, both_ways, name_groups, regroup
-from paysieve.operators.joins import join_skewed
-from paysieve.sources.scratch import materialize, materialize_and_measure
+from paysieve.graph.network import Links, Network, both_ways, name_groups, relabel
+from paysieve.operators.joins import Lookup, join_skewed
+from paysieve.sources.scratch import materialize
 
 
 def communities(clean: DataFrame, sweeps_per_level: Sequence[int] = (5, 3)) -> DataFrame:
@@ -25,22 +25,21 @@ def communities(clean: DataFrame, sweeps_per_level: Sequence[int] = (5, 3)) -> D
     network = Network.of(clean.where(~is_self_payment()))
     edges = both_ways(network.edges)
     weights = edges.groupBy(*named(id="src")).agg(F.sum("rows").alias("weight"))
-    members, measured = materialize_and_measure(
-        weights.join(network.addresses, "id"), total=F.sum("weight")
-    )
+    members = materialize(weights.join(network.addresses, "id"))
     vertices = members.select("id", "weight", F.xxhash64("address").alias("seed"))
     members = members.select("address", *named(link_weight="weight", group="id"))
     for sweeps in sweeps_per_level:
-        placed = vertices.withColumn("group", F.col("id"))
+        placed = Lookup(vertices.withColumn("group", F.col("id")), total=F.sum("weight"))
+        total_weight = placed.measured["total"] or 1
         with Links(edges) as links:
             for sweep in range(sweeps):
-                placed = materialize(_sweep(placed, links, measured["total"] or 1, sweep))
-        moves = placed.select(*named(group="id", moved_to="group"))
+                placed = Lookup(_sweep(placed.table, links, total_weight, sweep))
+        moves = placed.join_side.selectExpr("id AS group", "group AS moved_to")
         members = members.join(moves, "group").drop("group").withColumnRenamed("moved_to", "group")
-        vertices = placed.groupBy(*named(id="group")).agg(
+        vertices = placed.table.groupBy(*named(id="group")).agg(
             *named(weight=F.sum("weight"), seed=F.xxhash64(F.min("seed")))
         )
-        between = regroup(links.edges, placed).where(F.col("src") != F.col("dst"))
+        between = relabel(links.edges, placed, "id", "group").where("src <> dst")
         edges = between.groupBy("src", "dst").agg(F.sum("rows").alias("rows"))
     return name_groups(members, "community", "community_size")
 

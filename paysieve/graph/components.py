@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import record
-from paysieve.graph.network import Links, Network, both_ways, name_groups, regroup
+from paysieve.graph.network import Links, Network, both_ways, name_groups, relabel
 from paysieve.graph.spreading import Rule, advance, spread
 from paysieve.operators.combining import union_by_name
-from paysieve.operators.joins import join_skewed
+from paysieve.operators.joins import Lookup, join_skewed
 from paysieve.sources.scratch import materialize, materialize_and_measure
 
 
@@ -21,19 +21,8 @@ def connected_components(transactions: DataFrame) -> DataFrame:
     shrinks by a constant factor each time, and each pass has fewer edges than the last.
     """
     network = Network.of(transactions)
-    edges, vertices, merges = both_ways(network.edges.drop("rows")), network.addresses, []
-    while True:
-        own_labels = vertices.selectExpr("id", "id AS label", "true AS improved")
-        with Links(edges) as links:
-            labels, settled = advance(own_labels, links, F.col("label"))
-        merges.append(labels.selectExpr("id", "label AS group"))
-        if settled:
-            break
-        between = regroup(links.edges, merges[-1]).where(F.col("src") != F.col("dst"))
-        edges = materialize(between.distinct())
-        vertices = edges.selectExpr("src AS id").distinct()
-    members = network.with_addresses(_follow_merges(merges))
-    return name_groups(members, "component", "component_size")
+    groups = _contract(network.addresses.select("id"), both_ways(network.edges.drop("rows")))
+    return name_groups(network.with_addresses(groups), "component", "component_size")
 
 
 def circular_flow_groups(transactions: DataFrame) -> DataFrame:
@@ -46,11 +35,11 @@ def circular_flow_groups(transactions: DataFrame) -> DataFrame:
     """
     network = Network.of(transactions)
     edges, found = network.edges_between_others().select("src", "dst"), []
+    settled = F.col("ancestor") == F.col("descendant")
     while True:
-        ends = materialize(_first_ancestor_and_descendant(edges))
-        settled = F.col("ancestor") == F.col("descendant")
-        found.append(ends.where(settled).select("id", F.col("ancestor").alias("group")))
-        unsettled = ends.where(~settled).select("id", F.struct("ancestor", "descendant"))
+        ends = Lookup(_first_ancestor_and_descendant(edges))
+        found.append(ends.table.where(settled).selectExpr("id", "ancestor AS group"))
+        unsettled = ends.join_side.where(~settled).select("id", F.struct("ancestor", "descendant"))
         agreeing = (
             edges.join(unsettled.toDF("src", "src_ends"), "src")
             .join(unsettled.toDF("dst", "dst_ends"), "dst")
@@ -64,14 +53,20 @@ def circular_flow_groups(transactions: DataFrame) -> DataFrame:
     return name_groups(members, "group_id", "group_size").where(F.col("group_size") > 1)
 
 
-def _follow_merges(merges: list[DataFrame]) -> DataFrame:
-    """Where each original vertex ends up. The small, late steps are combined first."""
-    final = merges[-1]
-    for earlier in reversed(merges[:-1]):
-        final = earlier.join(final.toDF("group", "later"), "group", "left").select(
-            "id", F.coalesce("later", "group").alias("group")
-        )
-    return final
+def _contract(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``id`` with the first id of its component as ``group``. Edges go both ways."""
+    with Links(edges) as links:
+        own_labels = vertices.selectExpr("id", "id AS label", "true AS improved")
+        merges = advance(own_labels, links, F.col("label"))
+    if not merges.measured["improved"]:
+        return merges.table.selectExpr("id", "label AS group")
+    merged = materialize(relabel(links.edges, merges, "id", "label").where("src <> dst").distinct())
+    groups = _contract(merged.selectExpr("src AS id").distinct(), merged)
+    return (
+        Lookup(groups.toDF("label", "group"))
+        .attach(merges.table, ["label"], "left")
+        .selectExpr("id", "coalesce(group, label) AS group")
+    )
 
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:

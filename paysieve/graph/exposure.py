@@ -21,9 +21,11 @@ def exposure_hops(transactions: DataFrame) -> DataFrame:
     edges = transactions.where(~is_self_payment()).select(
         *named(src="sending_address", dst="receiving_address", length=F.lit(1))
     )
+    # Shortcuts around a ring that is never reached keep doubling; those that overflow drop out.
+    hops = F.try_add("label.hops", "length")
     rule = Rule(
-        offer=F.col("label").withField("hops", F.col("label.hops") + F.col("length")),
-        shortcut={"length": F.col("lead.length") + F.col("length")},
+        offer=F.when(hops.isNotNull(), F.col("label").withField("hops", hops)),
+        shortcut={"length": F.try_add("lead.length", "length")},
     )
     return spread(seeds, edges.distinct(), rule).select(*named(address="id"), "label.*")
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named, record
-from paysieve.operators.joins import Lookup, join_skewed
-from paysieve.sources.scratch import materialize, materialize_and_measure
+from paysieve.operators.joins import Lookup
+from paysieve.sources.scratch import materialize
 
 # Iterations are planned and run this many at a time, with a written table in between.
 STEPS_PER_TABLE = 5
@@ -38,22 +38,17 @@ class Network:
     @classmethod
     def of(cls, transactions: DataFrame, **aggregates: Column) -> Network:
         """The network of ``transactions``. Edges have their ``rows`` and the ``aggregates``."""
-        ends = ["sending_address", "receiving_address"]
+        ends = named(src="sending_address", dst="receiving_address")
         pairs = materialize(transactions.groupBy(ends).agg(*named(rows=F.count("*"), **aggregates)))
-        addresses, measured = materialize_and_measure(
-            pairs.select(F.explode(F.array(*ends)).alias("address"))
+        addresses = Lookup(
+            pairs.selectExpr("explode(array(src, dst)) AS address")
             .groupBy("address")
             .count()
             .orderBy(F.desc("count"), F.xxhash64("address"), "address")
-            .select("address", F.monotonically_increasing_id().alias("id")),
-            size=F.count("*"),
+            .select("address", F.monotonically_increasing_id().alias("id"))
         )
-        edges = (
-            pairs.join(addresses.toDF("sending_address", "src"), "sending_address")
-            .join(addresses.toDF("receiving_address", "dst"), "receiving_address")
-            .select("src", "dst", "rows", *aggregates)
-        )
-        return cls(addresses, edges, measured["size"])
+        edges = relabel(pairs, addresses, "address", "id")
+        return cls(addresses.table, edges, addresses.measured["rows"])
 
     def edges_between_others(self) -> DataFrame:
         """The edges without self-payments."""
@@ -134,6 +129,8 @@ class Links:
             .sortWithinPartitions("src", "src_shard")
             .persist()
         )
+        # Fill the cache now, or each step of the first plan would set about doing so at once.
+        self._laid_out.count()
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -142,11 +139,11 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(ends), *[n for n in edges.columns if n not in ("src", "dst")])
 
 
-def regroup(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """``edges`` with each end replaced by its ``group``, as listed per ``id`` in ``groups``."""
+def relabel(edges: DataFrame, vertices: Lookup, old: str, new: str) -> DataFrame:
+    """``edges`` with both ends translated from column ``old`` of ``vertices`` to ``new``."""
     for end in ("src", "dst"):
-        group_of_end = groups.select(F.col("id").alias(end), "group")
-        edges = edges.join(group_of_end, end).drop(end).withColumnRenamed("group", end)
+        names = vertices.join_side.selectExpr(f"{old} AS {end}", f"{new} AS translated")
+        edges = edges.join(names, end).withColumn(end, F.col("translated")).select(edges.columns)
     return edges
 
 
@@ -154,4 +151,4 @@ def name_groups(members: DataFrame, name: str, size: str) -> DataFrame:
     """Replace ``group`` with the group's smallest ``address`` and its number of members."""
     members = materialize(members)
     groups = members.groupBy("group").agg(F.min("address").alias(name), F.count("*").alias(size))
-    return join_skewed(members, groups, ["group"]).drop("group")
+    return Lookup(groups).attach(members, ["group"]).drop("group")

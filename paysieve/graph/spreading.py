@@ -8,12 +8,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.columns import named
 from paysieve.graph.network import STEPS_PER_TABLE, Links
 from paysieve.operators.combining import union_by_name
-from paysieve.operators.joins import join_skewed
-from paysieve.sources.scratch import materialize, materialize_and_measure
+from paysieve.operators.joins import Lookup, join_skewed
+from paysieve.sources.scratch import materialize
 
-_SHORT_SEARCH_PASSES = 4
+SHORT_SEARCH_PASSES = 4
 
 
 @dataclass(frozen=True)
@@ -44,37 +45,37 @@ def spread(seeds: DataFrame, edges: DataFrame, rule: Rule) -> DataFrame:
                 ends = links.edges.selectExpr("explode(array(src, dst)) AS id")
                 state = state.join(ends.distinct(), "id", "left_semi")
             for _ in range(_passes_until_thinning(links, len(passes))):
-                state, settled = advance(state, links, rule.offer)
+                reached = advance(state, links, rule.offer)
+                state = reached.table
                 passes.append(state)
-                if settled:
+                if not reached.measured["improved"]:
                     return union_by_name(passes).groupBy("id").agg(F.min("label").alias("label"))
-        edges = _bypass_relays(materialize(_promising(links.edges, state, rule)), state, rule)
+        edges = _bypass_relays(materialize(_promising(links.edges, reached, rule)), state, rule)
 
 
-def advance(state: DataFrame, links: Links, offer: Column) -> tuple[DataFrame, bool]:
+def advance(state: DataFrame, links: Links, offer: Column) -> Lookup:
     """One pass of a few steps, each sending only the labels that have just ``improved``.
 
-    Returns the written state, and whether no label improved in the last step.
+    The written state measures how many labels ``improved`` in the last step.
     """
     best = "least(label, received)"
     for _ in range(STEPS_PER_TABLE):
         state = links.exchange(state, offer, "min", where="improved").selectExpr(
             "id", f"{best} AS label", f"{best} IS DISTINCT FROM label AS improved"
         )
-    state, measured = materialize_and_measure(state, improved=F.count_if("improved"))
-    return state, not measured["improved"]
+    return Lookup(state, improved=F.count_if("improved"))
 
 
 def _passes_until_thinning(links: Links, passes_done: int) -> int:
     """Thinning out few edges costs more than a pass over them, so a short search goes without."""
-    return max(1, _SHORT_SEARCH_PASSES - passes_done) if links.are_few else 1
+    return max(1, SHORT_SEARCH_PASSES - passes_done) if links.are_few else 1
 
 
-def _promising(edges: DataFrame, state: DataFrame, rule: Rule) -> DataFrame:
+def _promising(edges: DataFrame, state: Lookup, rule: Rule) -> DataFrame:
     """The edges that would improve their ``dst`` if given the best label still on the move."""
-    best_moving = state.where("improved").agg(F.min("label")).scalar()
+    best_moving = state.table.where("improved").agg(F.min("label")).scalar()
     return (
-        edges.join(state.selectExpr("id AS dst", "label AS held"), "dst", "left")
+        edges.join(state.join_side.selectExpr("id AS dst", "label AS held"), "dst", "left")
         .withColumn("label", best_moving)
         .where(~F.least(rule.offer, "held").eqNullSafe(F.col("held")))
         .select(edges.columns)
@@ -82,19 +83,23 @@ def _promising(edges: DataFrame, state: DataFrame, rule: Rule) -> DataFrame:
 
 
 def _bypass_relays(edges: DataFrame, state: DataFrame, rule: Rule) -> DataFrame:
-    """Attach the outgoing edges of each vertex with a single incoming edge to its predecessor.
+    """Let each edge that only one other edge leads to start where that one starts.
 
-    Unless such a vertex has a label yet to send, all it can ever hand on comes from there.
+    Unless the vertex between them has a label yet to send, all it can ever hand on comes from
+    there. The way back from the edge's own ``dst`` does not count, as it brings nothing new.
     """
-    leads = (
+    edge = F.struct(*edges.columns)
+    relays = (
         edges.groupBy(F.col("dst").alias("id"))
-        .agg(F.count("*").alias("ways_in"), F.first(F.struct(*edges.columns)).alias("lead"))
-        .where(F.col("ways_in") == 1)
+        .agg(*named(ways_in=F.count("*"), one=F.min(edge), other=F.max(edge)))
+        .where(F.col("ways_in") <= 2)
         .join(state.where("improved"), "id", "left_anti")
-        .selectExpr("id AS src", "lead")
+        .withColumnRenamed("id", "src")
     )
+    lead = F.expr("if(ways_in = 1 OR other.src = dst, one, if(one.src = dst, other, NULL))")
     rerouted = {
         name: F.when(F.col("lead").isNull(), F.col(name)).otherwise(value)
         for name, value in {"src": F.col("lead.src"), **rule.shortcut}.items()
     }
-    return join_skewed(edges, leads, ["src"], "left").withColumns(rerouted).drop("lead")
+    led = join_skewed(edges, relays, ["src"], "left").withColumn("lead", lead)
+    return led.withColumns(rerouted).select(edges.columns).where("src <> dst")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
 from paysieve.graph.network import Network
-from paysieve.sources.scratch import materialize
+from paysieve.operators.joins import Lookup
 
 
 def payment_circles(transactions: DataFrame) -> DataFrame:
@@ -21,12 +21,12 @@ def payment_circles(transactions: DataFrame) -> DataFrame:
     network = Network.of(transactions)
     edges = network.edges_between_others()
     src, dst = F.col("src"), F.col("dst")
-    partners = materialize(
+    partners = Lookup(
         edges.groupBy(F.greatest(src, dst).alias("id")).agg(
             F.collect_list(F.when(src < dst, src)).alias("payers"),
             F.collect_list(F.when(dst < src, dst)).alias("payees"),
         )
-    )
+    ).join_side
     payers = partners.where(F.size("payers") > 0).select(*named(src="id"), "payers")
     payees = partners.where(F.size("payees") > 0).select(*named(dst="id"), "payees")
     circles = (

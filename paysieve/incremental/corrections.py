@@ -6,45 +6,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysieve.functions.columns import is_complete
 from paysieve.functions.utc import utc_day
-from paysieve.operators.cleaning import usable
 from paysieve.operators.joins import Lookup
-from paysieve.schema import PAYMENT_DETAILS, PAYMENT_KEY, TRANSACTION_SCHEMA
+from paysieve.schema import (
+    COLUMNS,
+    FEED_SCHEMA,
+    PAYMENT_DETAILS,
+    PAYMENT_KEY,
+    TRANSACTION_SCHEMA,
+    conform,
+)
 from paysieve.sources.versioned_table import VersionedTable
 
-_SCHEMA = T.StructType([*TRANSACTION_SCHEMA, T.StructField("message_id", T.LongType())])
+# Of two messages about one payment, the one that is greater in these columns wins.
+_PRECEDENCE = ["batch_no", "arrived_at", "message_id"]
+_SCHEMA = T.StructType([*TRANSACTION_SCHEMA, *[FEED_SCHEMA[name] for name in _PRECEDENCE]])
 
 
-def last_word(feed: DataFrame) -> DataFrame:
-    """The latest message about each payment: by batch, then arrival, then message id."""
-    message = F.struct("batch_no", "arrived_at", "message_id", *PAYMENT_DETAILS)
+def last_word(messages: DataFrame) -> DataFrame:
+    """The winning message about each payment."""
     return (
-        feed.dropna(subset=PAYMENT_KEY)
-        .groupBy(PAYMENT_KEY)
-        .agg(F.max(message).alias("message"))
+        messages.groupBy(PAYMENT_KEY)
+        .agg(F.max(F.struct(*_PRECEDENCE, *PAYMENT_DETAILS)).alias("message"))
         .select(*PAYMENT_KEY, "message.*")
     )
 
 
-class CorrectedTable(VersionedTable):
-    """The clean table with the ``message_id`` that last set each row, null for untouched ones."""
+class CorrectedTable:
+    """A clean table in which each payment's ``last_word`` has replaced all its earlier rows.
+
+    A winner that fails cleaning removes its payment. It stays behind as a hidden marker, so
+    that an older message which comes again cannot bring the payment back.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, _SCHEMA, part=utc_day())
+        self._table = VersionedTable(spark, path, _SCHEMA, part=utc_day())
 
     def create(self, clean: DataFrame) -> None:
         """Start the table afresh with the rows of ``clean``."""
-        rows = clean.withColumn("message_id", F.lit(None).cast("bigint"))
-        self.commit(self.latest() + 1, rows, replacing=self.parts())
+        no_message = {name: F.lit(None).cast(_SCHEMA[name].dataType) for name in _PRECEDENCE}
+        version = self._table.latest()
+        self._table.commit(version + 1, clean.withColumns(no_message), self._table.parts(version))
 
     def apply(self, feed: DataFrame) -> None:
-        """Let each payment's ``last_word`` replace its rows, or remove them if it fails cleaning.
+        """Take in the messages of ``feed``. Feeds may come in any order, and more than once.
 
         Only the days concerned are rewritten, and readers see all of the change or none of it.
-        Feeds must be applied in the order of their delivery; repeating the last one is harmless.
         """
-        version = self.latest()
-        winners = Lookup(last_word(feed).select(_SCHEMA.names))
-        days = self.parts_hit_by(winners.table, version)
-        untouched = winners.attach(self.read(version, days), PAYMENT_KEY, "left_anti")
-        self.commit(version + 1, untouched.unionByName(usable(winners.table)), replacing=days)
+        version = self._table.latest()
+        arrived = conform(feed, _SCHEMA).dropna(subset=PAYMENT_KEY)
+        days = self._table.parts_hit_by(arrived, version)
+        stored, from_message = self._table.read(version, days), F.col("message_id").isNotNull()
+        winners = Lookup(last_word(arrived.unionByName(stored.where(from_message))))
+        untouched = winners.attach(stored.where(~from_message), PAYMENT_KEY, "left_anti")
+        self._table.commit(version + 1, untouched.unionByName(winners.table), replacing=days)
+
+    def read(self) -> DataFrame:
+        """The clean rows, each with the ``message_id`` that set it; null for initial rows."""
+        live = is_complete(TRANSACTION_SCHEMA) & (F.col("amount") > 0)
+        return self._table.read().where(live).select(*COLUMNS, "message_id")

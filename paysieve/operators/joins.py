@@ -35,9 +35,14 @@ class Lookup:
             and Folder(spark, path).size() <= BROADCAST_MAX_BYTES
         )
 
+    @property
+    def join_side(self) -> DataFrame:
+        """The table, marked for broadcast if it is small."""
+        return F.broadcast(self.table) if self.is_small else self.table
+
     def attach(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows`` joined to their facts."""
-        return rows.join(F.broadcast(self.table) if self.is_small else self.table, list(on), how)
+        return rows.join(self.join_side, list(on), how)
 
 
 def join_skewed(

@@ -19,6 +19,7 @@ from paysieve.functions.utc import (
     period_no,
     utc_day,
 )
+from paysieve.operators.joins import Lookup
 from paysieve.operators.ordered import before_here, up_to_here
 from paysieve.reports.risk import REGION, add_up_risk, risk_totals
 from paysieve.schema import FEED_SCHEMA, PAYMENT_KEY, TRANSACTION_SCHEMA
@@ -99,12 +100,12 @@ class AmountAlerts(StreamJob):
         per_sender = history.groupBy("sending_address").agg(
             F.max("amount").alias("history_max"), F.count("*").alias("history_count")
         )
-        self._history = self._table("history", per_sender.schema).commit(0, per_sender).rows
+        self._history = Lookup(self._table("history", per_sender.schema).commit(0, per_sender).rows)
         schema = T.StructType([*TRANSACTION_SCHEMA, *_HISTORY_FIELDS])
         self._alerts = self._table("alerts", schema, utc_day())
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        compared = usable_transactions(batch).join(self._history, "sending_address")
+        compared = self._history.attach(usable_transactions(batch), ["sending_address"])
         self._alerts.commit_unseen(version, compared.where(F.col("amount") > F.col("history_max")))
 
     def result(self) -> DataFrame:

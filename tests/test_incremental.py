@@ -55,7 +55,7 @@ def test_corrections_are_all_or_nothing(spark, tmp_path, awkward_dir, history, f
     with failing_publication(), pytest.raises(OSError):
         corrected.apply(feed)
     assert_same_rows(corrected.read().drop("message_id"), history)
-    for portion in [feed.where("batch_no <= 2"), feed.where("batch_no > 2")]:
+    for portion in [feed.where(f"batch_no {which}") for which in ("= 2", "> 2", "< 2")]:
         corrected.apply(portion)
     statement = statement_of(queries.feed_upsert_corrections)
     assert_matches_statement(corrected.read(), statement, awkward_dir)
