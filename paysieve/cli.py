@@ -18,19 +18,20 @@ from paysieve.catalog import analyses
 from paysieve.incremental.corrections import CorrectedTable
 from paysieve.incremental.merge import MergedTable, backfill
 from paysieve.incremental.region_risk import RegionRiskHistory
+from paysieve.operators.cleaning import clean
 from paysieve.plans import jobs
 from paysieve.plans.load import Load, LoadFailedError
 from paysieve.quality.history import log_quality
-from paysieve.quality.metrics import Mode, quality_by_delivery
+from paysieve.quality.metrics import Mode, quality_by_delivery, quality_report
 from paysieve.reports.sales import TOP_SALES, Latest
 from paysieve.schema import FEED_SCHEMA, SALE, MissingColumnsError
 from paysieve.session import build_session
-from paysieve.sources.csv_files import PREVIEW_ROWS, CsvFiles
+from paysieve.sources.csv_files import PREVIEW_ROWS, CsvFiles, read_uniform_csv
 from paysieve.sources.daily_table import DailyTable
 from paysieve.sources.database import Database
 from paysieve.sources.parquet import read_typed, store
 from paysieve.streaming.intake import CsvCleaner, QualityMonitor
-from paysieve.streaming.job import csv_stream, feed_stream
+from paysieve.streaming.job import FILES_PER_BATCH, csv_stream, feed_stream
 from paysieve.streaming.risk import AmountAlerts, HourlyRegionRisk, SenderSessions
 from paysieve.streaming.sales import LatestSalePerReceiver, LatestTopSales, RefundMatcher
 
@@ -84,8 +85,12 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _quality(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store the quality metrics of a CSV delivery."""
-    csv = CsvFiles.from_folder(spark, options.input, options.strict)
-    report = jobs.measure_quality(csv, options.output, options.mode)
+    if options.amount:
+        table = read_uniform_csv(spark, options.input)
+        report = store(quality_report(table, options.amount, options.mode), options.output)
+    else:
+        csv = CsvFiles.from_folder(spark, options.input, options.strict)
+        report = jobs.measure_quality(csv, options.output, options.mode)
     if options.jdbc_url:
         log_quality(report, _database(options))
     return report
@@ -93,8 +98,12 @@ def _quality(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store the clean table of a CSV delivery."""
-    csv = CsvFiles.from_folder(spark, options.input, options.strict)
-    return jobs.store_clean(csv, options.output).selectExpr("count(*) AS clean_rows")
+    if options.amount:
+        rows = store(clean(read_uniform_csv(spark, options.input), options.amount), options.output)
+    else:
+        csv = CsvFiles.from_folder(spark, options.input, options.strict)
+        rows = jobs.store_clean(csv, options.output)
+    return rows.selectExpr("count(*) AS clean_rows")
 
 
 def _region_risk(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -167,7 +176,13 @@ def _parser() -> argparse.ArgumentParser:
 
     quality = command("quality", _quality, "input", "output")
     quality.add_argument("--mode", choices=get_args(Mode), default="row_exact")
-    clean = command("clean", _clean, "input", "output")
+    cleaning = command("clean", _clean, "input", "output")
+    for generic in (quality, cleaning):
+        generic.add_argument(
+            "--amount",
+            metavar="COLUMN",
+            help="take files of any one layout with this amount column, and infer their types",
+        )
     command("region-risk", _region_risk, "input", "output")
 
     sales = command("latest-sales", _latest_sales, "input", "output")
@@ -178,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "input", "output")
     load.add_argument("--resume", action="store_true", help="skip what the last load finished")
     load.add_argument("--retry-delay", type=float, default=60, metavar="SECONDS")
-    for reader in (quality, clean, load):
+    for reader in (quality, cleaning, load):
         reader.add_argument("--strict", action="store_true", help="fail if a file is refused")
 
     log = command("log-quality", _log_quality, "feed")
@@ -193,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "input", "output")
     stream.add_argument("--job", choices=_STREAMS, required=True)
     stream.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; else run once")
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     stream.add_argument("--history", metavar="CLEAN_TABLE", help="what alerts compare with")
 
     analyze = command("analyze", _analyze)

@@ -15,9 +15,9 @@ from paysieve.sources.scratch import materialize
 
 
 def communities(clean: DataFrame, sweeps_per_level: Sequence[int] = (5, 3)) -> DataFrame:
-    """Each linked address with its ``link_weight`` and its ``community``, named by its smallest
-    member. Links are weighted by payments in either direction; self-payments are left out.
+    """Each linked address with its ``link_weight``, and its ``community`` by smallest member.
 
+    Links are weighted by the payments in either direction; self-payments are left out.
     In a sweep, vertices move to the neighboring community that raises modularity most. After
     each level, communities become the vertices of the next. More sweeps and levels give fewer
     and better communities. The same rows give the same split, however they are partitioned.
@@ -31,7 +31,9 @@ def communities(clean: DataFrame, sweeps_per_level: Sequence[int] = (5, 3)) -> D
     for sweeps in sweeps_per_level:
         placed = Lookup(vertices.withColumn("group", F.col("id")), total=F.sum("weight"))
         total_weight = placed.measured["total"] or 1
-        with Links(edges) as links:
+        # With its target's seed on it, an edge can be skipped while that target may not move.
+        seeded = edges.join(placed.join_side.selectExpr("id AS dst", "seed"), "dst")
+        with Links(seeded) as links:
             for sweep in range(sweeps):
                 placed = Lookup(_sweep(placed.table, links, total_weight, sweep))
         moves = placed.join_side.selectExpr("id AS group", "group AS moved_to")
@@ -48,9 +50,11 @@ def _sweep(placed: DataFrame, links: Links, total_weight: int, sweep: int) -> Da
     """Move half of the vertices, drawn by their seeds; all at once, neighbors would swap places."""
     # Two sweeps in a row draw opposite halves, so no vertex waits long.
     may_move = F.pmod(F.xxhash64("seed", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
-    ties = links.leaving(placed.select("id", "group")).selectExpr("dst AS id", "group", "rows")
     options = (
-        ties.union(placed.selectExpr("id", "group", "0"))
+        links.leaving(placed.select("id", "group"))
+        .where(may_move)
+        .selectExpr("dst AS id", "group", "rows")
+        .union(placed.selectExpr("id", "group", "0"))
         .groupBy("id", "group")
         .agg(F.sum("rows").alias("tie"))
         .join(placed.where(may_move).withColumnRenamed("group", "home"), "id")

@@ -9,6 +9,7 @@ import json
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Predictor
+from pyspark.ml.classification import Classifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ CATEGORIES = ["transaction_type", "location_region", "purchase_pattern", "age_gr
 # Rarer values get no weight of their own, which leaves at most 200 per category.
 _MIN_SHARE = 0.005
 _LARGEST_NUMBER = 1e12
+# The numbers within a cell are this close on the logarithmic scale.
+_CELL_WIDTH = 0.5
 
 
 @dataclass(frozen=True)
@@ -41,26 +44,24 @@ class Scorecard:
 
     @classmethod
     def fit(cls, clean: DataFrame, label: Column, estimator: Predictor) -> Scorecard:
-        """Fit a linear MLlib ``estimator`` to all rows of ``clean`` whose ``label`` is not null."""
-        training, measured = materialize_and_measure(
-            clean.select("timestamp", *named(**_inputs(), label=label.cast("double"))),
-            rows=F.count("label"),
-            newest=F.max(F.unix_micros("timestamp")),
+        """Fit a linear MLlib ``estimator`` to all rows of ``clean`` whose ``label`` is not null.
+
+        The estimator sees one weighted point per cell of similar transactions, so its passes
+        do not get longer as the table grows.
+        """
+        cells, measured = materialize_and_measure(
+            _cells(clean, label.cast("double")), rows=F.sum("rows"), newest=F.max("newest")
         )
         if not measured["rows"]:
             return cls(0.0, {}, {}, measured["newest"])
-        training = training.dropna()
-        common = sorted(
-            training.unpivot([], CATEGORIES, "category", "value")
-            .groupBy("category", "value")
-            .count()
-            .where(F.col("count") >= _MIN_SHARE * measured["rows"])
-            .select("category", "value")
-            .collect()
-        )
+        common = _common_values(cells, _MIN_SHARE * measured["rows"])
+        if isinstance(estimator, Classifier):
+            outcomes = "stack(2, 1D, rows * label, 0D, rows * (1 - label)) AS (label, rows)"
+            cells = cells.selectExpr(*CATEGORIES, *NUMBERS, outcomes)
         flags = F.array(*[F.col(category) == value for category, value in common])
         features = array_to_vector(F.concat(F.array(*NUMBERS), flags.cast("array<double>")))
-        model = estimator.fit(training.select(features.alias("features"), "label"))
+        training = cells.where("rows > 0").select(features.alias("features"), "label", "rows")
+        model = estimator.fit(training, {estimator.weightCol: "rows"})
 
         weights = model.coefficients.toArray().tolist()
         points: dict[str, dict[str, float]] = {}
@@ -101,3 +102,28 @@ class Scorecard:
 def _inputs() -> dict[str, Column]:
     bounded = {n: F.expr(f"log1p(least(greatest({n}, 0), {_LARGEST_NUMBER}D))") for n in NUMBERS}
     return bounded | {n: F.col(n) for n in CATEGORIES} | {"hour": hour_of_day().cast("string")}
+
+
+def _cells(clean: DataFrame, label: Column) -> DataFrame:
+    """Transactions of equal categories and near numbers: their count, mean numbers and label."""
+    bins = [F.floor(F.col(name) / _CELL_WIDTH).alias(f"{name}_bin") for name in NUMBERS]
+    return (
+        clean.select("timestamp", *named(**_inputs(), label=label))
+        .groupBy(*CATEGORIES, *bins)
+        .agg(
+            *[F.avg(name).alias(name) for name in [*NUMBERS, "label"]],
+            *named(rows=F.count("label"), newest=F.max(F.unix_micros("timestamp"))),
+        )
+    )
+
+
+def _common_values(cells: DataFrame, min_rows: float) -> list[tuple[str, str]]:
+    """Each category and value that at least ``min_rows`` transactions have."""
+    return sorted(
+        cells.unpivot(["rows"], CATEGORIES, "category", "value")
+        .groupBy("category", "value")
+        .agg(F.sum("rows").alias("rows"))
+        .where(F.col("rows") >= min_rows)
+        .drop("rows")
+        .collect()
+    )

@@ -36,7 +36,7 @@ def predict_flags(feed: DataFrame, model: Scorecard) -> DataFrame:
 
 
 def train_risk_model(clean: DataFrame) -> Scorecard:
-    """A ridge regression for the risk score, solved in one pass over the rows."""
+    """A ridge regression for the risk score, solved in one pass."""
     risk = F.col("risk_score")
     estimator = LinearRegression(solver="normal", regParam=1e-3)
     return Scorecard.fit(clean, F.when(is_finite(risk), risk), estimator)

@@ -119,7 +119,7 @@ def anomaly_share_by_risk_band(clean: DataFrame) -> DataFrame:
 
 
 def _band_shares(clean: DataFrame, side: str, *keys: Column | str) -> DataFrame:
-    counts = F.array(*[F.count_if(F.col("band") == band) for band in range(RISK_BANDS)])
+    counts = F.array(*[F.expr(f"count_if(band = {band})") for band in range(RISK_BANDS)])
     rows, shares = f"{side}_rows", f"{side}_shares"
     return (
         clean.withColumn("band", risk_band())

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
-from paysieve.functions.columns import column
+from paysieve.functions.columns import column, quoted
 from paysieve.functions.parsing import convert
 
 
@@ -79,9 +79,11 @@ def conform(
     come first, unchanged; all others outside the schema are left out.
     """
     require_columns(table, schema.names)
-    converted = [
-        convert(column(field.name), table.schema[field.name].dataType, field.dataType)
-        .alias(field.name)
-        for field in schema
-    ]
-    return table.select(*keep, *converted)
+
+    def typed(field: T.StructField) -> Column | str:
+        stored = table.schema[field.name].dataType
+        if stored == field.dataType:
+            return quoted(field.name)
+        return convert(column(field.name), stored, field.dataType).alias(field.name)
+
+    return table.select(*keep, *map(typed, schema))

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
 A copy or a late row may turn up at any time and must still be handled exactly, so no
-watermark could ever free a state store. The jobs keep their state in Parquet instead, divided
-by day, and a micro-batch reads and rewrites only the days that its rows concern.
+watermark could ever free a state store. The jobs keep their state in Parquet instead, mostly
+divided by day, and a micro-batch reads and rewrites only the parts that its rows concern.
 """

@@ -6,22 +6,26 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from paysieve.operators.cleaning import usable
 from paysieve.schema import COLUMNS, FEED_SCHEMA
 from paysieve.sources.csv_files import with_file_position
 from paysieve.sources.versioned_table import VersionedTable
 
+# Bounds the work that a restart repeats, however large the backlog.
+FILES_PER_BATCH = 10_000
 
-def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+
+def feed_stream(spark: SparkSession, path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """The feed messages in the Parquet files that land in a folder or match a pattern."""
-    return _reader(spark, files_per_batch).schema(FEED_SCHEMA).parquet(path)
+    return spark.readStream.options(maxFilesPerTrigger=max_files).schema(FEED_SCHEMA).parquet(path)
 
 
-def csv_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def csv_stream(spark: SparkSession, path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """The lines of the CSV files that land in a folder. A micro-batch holds whole files."""
-    return with_file_position(_reader(spark, files_per_batch).text(path, recursiveFileLookup=True))
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files, recursiveFileLookup=True)
+    return with_file_position(reader.text(path))
 
 
 def usable_transactions(messages: DataFrame) -> DataFrame:
@@ -68,8 +72,3 @@ class StreamJob(ABC):
         self, name: str, schema: T.StructType | str, part: Column | None = None
     ) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, part)
-
-
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -38,7 +38,7 @@ def deliver(spark, tmp_path):
 
     def drop(*messages: dict):
         write_parquet(inbox / f"{len(list(inbox.iterdir()))}.parquet", messages, FEED_SCHEMA)
-        return feed_stream(spark, str(inbox), files_per_batch=1)
+        return feed_stream(spark, str(inbox), max_files=1)
 
     return drop
 
@@ -113,7 +113,7 @@ def test_csv_files_are_cleaned_exactly_once(spark, tmp_path, caplog):
 
     inbox, folder, backwards = tmp_path / "inbox", str(tmp_path / "job"), COLUMNS[::-1]
     write_lines(inbox / "1.csv", HEADER, csv_line(amount=5), csv_line(amount=6))
-    stream = csv_stream(spark, str(inbox), files_per_batch=1)
+    stream = csv_stream(spark, str(inbox), max_files=1)
     with pytest.raises(StreamingQueryException):
         StopsAfterWriting(spark, folder).catch_up(stream)
 
