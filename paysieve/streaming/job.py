@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from paysieve.operators.cleaning import usable
 from paysieve.schema import COLUMNS, FEED_SCHEMA
@@ -19,13 +19,12 @@ FILES_PER_BATCH = 10_000
 
 def feed_stream(spark: SparkSession, path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """The feed messages in the Parquet files that land in a folder or match a pattern."""
-    return spark.readStream.options(maxFilesPerTrigger=max_files).schema(FEED_SCHEMA).parquet(path)
+    return _reader(spark, max_files).schema(FEED_SCHEMA).parquet(path)
 
 
 def csv_stream(spark: SparkSession, path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """The lines of the CSV files that land in a folder. A micro-batch holds whole files."""
-    reader = spark.readStream.options(maxFilesPerTrigger=max_files, recursiveFileLookup=True)
-    return with_file_position(reader.text(path))
+    return with_file_position(_reader(spark, max_files).text(path, recursiveFileLookup=True))
 
 
 def usable_transactions(messages: DataFrame) -> DataFrame:
@@ -72,3 +71,8 @@ class StreamJob(ABC):
         self, name: str, schema: T.StructType | str, part: Column | None = None
     ) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, part)
+
+
+def _reader(spark: SparkSession, max_files: int) -> DataStreamReader:
+    # By default, Spark silently skips a file that is dated a week before the newest one.
+    return spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge="36500d")

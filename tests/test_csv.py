@@ -99,6 +99,17 @@ def test_the_preview_passes_over_useless_files_and_leaves_later_ones_shut(spark,
     assert tuples(first) == [("02.csv", 3), ("02.csv", 4), ("03.csv", 3)]
 
 
+def test_the_preview_reads_past_any_number_of_blank_lines_and_files(spark, tmp_path):
+    write_lines(tmp_path / "00.csv", HEADER, csv_line(), *[""] * 500, csv_line())
+    for number in range(1, 20):
+        write_lines(tmp_path / f"{number:02}.csv", HEADER)
+    write_lines(tmp_path / "20.csv", HEADER, csv_line())
+    expected = [("00.csv", 2), ("00.csv", 503), ("20.csv", 2)]
+    for count in (1, 4):
+        first = first_records(spark, str(tmp_path), count).selectExpr(FILE_NAME, "line_no")
+        assert tuples(first) == expected[:count]
+
+
 def test_checks_of_a_folder(spark, tmp_path):
     lines = [csv_line(amount=""), "1,2", csv_line(login_frequency=2**31, risk_score="?"), HEADER]
     write_lines(tmp_path / "a.csv", HEADER, *lines)

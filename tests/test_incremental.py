@@ -9,7 +9,7 @@ from paysieve.incremental import queries
 from paysieve.incremental.corrections import CorrectedTable
 from paysieve.incremental.merge import MergedTable, backfill
 from paysieve.incremental.region_risk import RegionRiskHistory
-from paysieve.schema import FEED_SCHEMA
+from paysieve.schema import FEED_SCHEMA, TRANSACTION_SCHEMA
 from paysieve.sources.daily_table import DailyTable
 from paysieve.sources.parquet import read_feed
 from paysieve.statements import statement_of
@@ -23,6 +23,7 @@ from tests.support import (
     payment,
     table,
     tuples,
+    write_parquet,
 )
 
 
@@ -90,6 +91,17 @@ def test_backfilling_touches_only_days_that_gain_rows(spark, tmp_path):
     assert backfill(daily, feed).where("touched").isEmpty() and files_in(tmp_path) == files
 
 
+def test_files_left_by_a_killed_write_are_not_taken_in(spark, tmp_path):
+    daily = DailyTable(spark, str(tmp_path))
+    daily.create(table(spark, [payment()]))
+    # A task had finished when its application was killed, so nothing cleaned up after it.
+    finished_task = tmp_path / "_temporary" / "0" / "task_202403010000_0001_m_000000"
+    leftover = finished_task / "day=2024-03-01" / "part-00000.parquet"
+    write_parquet(leftover, [payment(amount=7.0)], TRANSACTION_SCHEMA)
+    backfill(daily, table(spark, [message(1, 1, amount="7")], FEED_SCHEMA))
+    assert_same_rows(daily.read().select("amount"), [(7.0,), (10.0,)])
+
+
 def test_region_reports_build_on_stored_totals(spark, tmp_path, awkward_dir, history, feed):
     reports = RegionRiskHistory(spark, str(tmp_path))
     reports.create(history)

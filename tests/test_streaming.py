@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from random import Random
 
 import pyarrow.parquet as pq
@@ -97,6 +98,14 @@ def test_a_newer_transfer_displaces_sales_for_good(spark, tmp_path, deliver):
     assert job.catch_up(deliver(message(3, 1, timestamp=at(seconds=1)))).isEmpty()
 
 
+def test_a_file_with_an_old_date_is_still_taken_in(spark, tmp_path, deliver):
+    job = LatestSalePerReceiver(spark, str(tmp_path / "job"))
+    job.catch_up(deliver(message(1, 1, receiver="first")))
+    stream = deliver(message(2, 1, receiver="copied from a backup"))
+    os.utime(tmp_path / "inbox" / "1.parquet", (1e9, 1e9))
+    assert job.catch_up(stream).count() == 2
+
+
 def test_late_messages_go_to_the_side_table(spark, tmp_path, deliver):
     job = HourlyRegionRisk(spark, str(tmp_path / "job"))
     in_time = message(1, 1) | {"arrived_at": at(hours=24)}
