@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_SLOT_BYTES = 8
+
 
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier."""
@@ -48,6 +50,23 @@ def row_hash(names: Sequence[str], seed: int = 0) -> Column:
     return F.expr(f"xxhash64({int(seed)}L, {parts})")
 
 
+def decoded_bytes(value: Column, of: T.DataType) -> Column:
+    """About how much memory ``value`` takes in a row, however well it compresses in a file."""
+    if isinstance(of, T.StructType):
+        content = sum((decoded_bytes(value[f.name], f.dataType) for f in of), F.lit(0))
+    elif isinstance(of, T.MapType):
+        content = decoded_bytes(F.map_keys(value), T.ArrayType(of.keyType))
+        content += decoded_bytes(F.map_values(value), T.ArrayType(of.valueType))
+    elif isinstance(of, T.ArrayType):
+        none = F.lit(0).cast("long")
+        content = F.aggregate(value, none, lambda sum_, x: sum_ + decoded_bytes(x, of.elementType))
+    elif isinstance(of, (T.StringType, T.BinaryType)):
+        content = F.octet_length(value)
+    else:
+        content = F.lit(0)
+    return F.coalesce(content, F.lit(0)).cast("long") + _SLOT_BYTES
+
+
 def computed_once(*columns: Column | str) -> Column:
     """The given columns, selected in a way that no later filter is pushed through.
 

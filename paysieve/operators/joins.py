@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.sources.folder import Folder
-from paysieve.sources.scratch import materialize_and_measure, scratch_path
+from paysieve.functions.columns import column, decoded_bytes
+from paysieve.sources.scratch import materialize_and_measure
 
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 32 * 1024 * 1024
@@ -21,18 +21,18 @@ class Lookup:
     sides enter the join straight from a shuffle, which is the shape in which adaptive
     execution splits a hot key among tasks; it cannot do so next to an aggregate.
 
-    ``measured`` holds the table's number of ``rows`` and any other ``aggregates`` asked for.
+    ``measured`` holds the table's number of ``rows``, its ``bytes`` once decoded, which is what
+    a broadcast costs, and any other ``aggregates`` asked for.
     """
 
     def __init__(self, facts: DataFrame, **aggregates: Column):
-        spark = facts.sparkSession
-        path = scratch_path(spark, "lookup")
+        row_bytes = sum(decoded_bytes(column(f.name), f.dataType) for f in facts.schema)
         self.table, self.measured = materialize_and_measure(
-            facts, path, rows=F.count("*"), **aggregates
+            facts, rows=F.count("*"), bytes=F.coalesce(F.sum(row_bytes), F.lit(0)), **aggregates
         )
         self.is_small = (
             self.measured["rows"] <= BROADCAST_MAX_ROWS
-            and Folder(spark, path).size() <= BROADCAST_MAX_BYTES
+            and self.measured["bytes"] <= BROADCAST_MAX_BYTES
         )
 
     @property
