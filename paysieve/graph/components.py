@@ -53,6 +53,15 @@ def circular_flow_groups(transactions: DataFrame) -> DataFrame:
     return name_groups(members, "group_id", "group_size").where(F.col("group_size") > 1)
 
 
+def component_ids(links: DataFrame) -> DataFrame:
+    """Each ``src`` and ``dst`` as ``id``, with the smallest id of its component as ``group``.
+
+    This is quickest when the order of the ids has nothing to do with the links.
+    """
+    edges = materialize(both_ways(links).distinct())
+    return _contract(edges.selectExpr("src AS id").distinct(), edges)
+
+
 def _contract(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``id`` with the first id of its component as ``group``. Edges go both ways."""
     with Links(edges) as links:
