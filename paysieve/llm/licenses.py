@@ -145,8 +145,8 @@ class NoticeFinder:
         for phrase_no, start in candidates:
             end = start + len(self._phrases[phrase_no].words)
             for edits, pattern in enumerate(self._patterns[phrase_no]):
-                if found := pattern.search(folded, max(start - edits, 0), end + edits + 1):
-                    yield _Match(sum(found.fuzzy_counts), *found.span(), phrase_no)
+                if found := pattern.search(folded, max(start - edits - 1, 0), end + edits + 1):
+                    yield _Match(edits, found.start() + 1, found.end() - 1, phrase_no)
                     break
 
 
@@ -155,8 +155,8 @@ def _words(text: str) -> list[bytes]:
 
 
 def _within(edits: int, words: str) -> regex.Pattern:
-    """Matches whole words that are at most ``edits`` insertions, deletions or changes away."""
-    return regex.compile(rf"(?<= )(?:{regex.escape(words)}){{e<={edits}}}(?= )")
+    """Matches words between spaces, at most ``edits`` insertions, deletions or changes away."""
+    return regex.compile(rf" (?:{regex.escape(words)}){{e<={edits}}} ")
 
 
 def _without_rivals(matches: set[_Match]) -> Iterator[_Match]:
