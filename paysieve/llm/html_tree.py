@@ -94,6 +94,7 @@ class _TreeBuilder(HTMLParser):
         if tag in _IMPLIED or tag in _VOID:
             if tag in ("br", "hr") and not self._open[-1].unseen:
                 self._end_run()
+                self.nodes[self._open[-1].block].tags += 1
             return
         is_block = tag not in _INLINE and tag not in _UNSEEN
         if is_block and self._depths["p"]:
