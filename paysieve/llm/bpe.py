@@ -24,7 +24,7 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from paysieve.functions.columns import column
+from paysieve.functions.columns import column, record
 from paysieve.llm.columns import per_value, text_of, with_fields
 
 # The pieces that no token crosses: contractions, letters, digits, other signs and white space.
@@ -138,7 +138,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer, ids: str = "ids") -> DataFr
     A null array decodes to no bytes, and an array with a null or unknown id to null.
     """
     decoded = per_value(lambda value: tokenizer.decode(value or []), "binary")
-    return encoded.withColumn("decoded", decoded(column(ids)))
+    return with_fields(encoded, record(decoded=decoded(column(ids))))
 
 
 def round_trip(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
