@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import column, decoded_bytes
+from paysieve.functions.columns import column, decoded_bytes, row_hash
 from paysieve.sources.scratch import materialize_and_measure
 
 BROADCAST_MAX_ROWS = 1_000_000
@@ -54,3 +54,15 @@ def join_skewed(
     execution can split a hot key of ``rows``, or broadcast facts that it measures as small.
     """
     return rows.join(facts.hint("rebalance"), list(on), how)
+
+
+def concerned(stored: DataFrame, arrivals: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows that agree in ``on`` with any of ``arrivals``; nulls equal nulls.
+
+    Few arrivals filter a large table right at its scan, so only the rows that they concern go on
+    to any shuffle. Keys are compared by hash: another key may slip in, but then with all its rows.
+    """
+    if not stored.inputFiles():
+        return stored
+    keys = Lookup(arrivals.select(row_hash(on).alias("key_hash")).distinct())
+    return stored.join(keys.join_side, row_hash(on) == F.col("key_hash"), "left_semi")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,12 @@ class Folder:
         self.path = path.rstrip("/")
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._entry().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
+
+    @property
+    def address(self) -> str:
+        """The folder's full address, in the form in which Spark names input files."""
+        return self._files.makeQualified(self._entry()).toUri().toString()
 
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry ``name`` in it, exists."""
@@ -29,9 +36,11 @@ class Folder:
         """The highest number that names an entry, or -1 if there is none."""
         return max((int(name) for name in self.names() if name.isdigit()), default=-1)
 
-    def size(self) -> int:
-        """The bytes of all files in and below the folder."""
-        return self._files.getContentSummary(self._entry()).getLength()
+    def files(self, name: str = "") -> Iterator[str]:
+        """The relative paths of all files in and below the folder, hidden ones included."""
+        for status in self._files.listStatus(self._entry(name)) if self.exists(name) else []:
+            entry = name + status.getPath().getName()
+            yield from self.files(f"{entry}/") if status.isDirectory() else [entry]
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -51,13 +60,28 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(f"{self.path}/{name} was created by another writer")
+        self._made.add(name)
+
+    def new_name(self, prefix: str) -> str:
+        """A name that no entry has had, for a subfolder that ``discard`` may later remove."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(name)
+        return name
 
     def make_temporary(self, prefix: str) -> str:
         """Create a new subfolder that goes away when the application ends; return its path."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
+        name = self.new_name(prefix)
         self._files.mkdirs(self._entry(name))
         self._files.deleteOnExit(self._entry(name))
         return f"{self.path}/{name}"
 
+    def discard(self, name: str) -> None:
+        """Remove an entry that this very object made, or something inside one. Anything else
+        is left alone, whoever wrote it.
+        """
+        if name.partition("/")[0] in self._made:
+            self._files.delete(self._entry(name), True)
+            self._made.discard(name)
+
     def _entry(self, name: str = ""):
         return self._path_type(f"{self.path}/{name}")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
@@ -11,8 +13,11 @@ from pyspark.sql import types as T
 from paysieve.schema import COLUMNS, FEED_SCHEMA, TRANSACTION_SCHEMA, conform, require_columns
 from paysieve.sources.folder import Folder
 
-# Data files, partition folders, and the leftovers of a write that was cut short.
-_WRITTEN_BY_SPARK = re.compile(r"part-.*\.parquet|\w+=.*|_temporary|\..*\.crc")
+# Parquet files with their markers, a table's notes on merged batches, and the leftovers of a
+# write that was cut short.
+_TABLE_FILE = re.compile(
+    r"(\w+=[^/]*/)*(part-[^/]*\.parquet|_SUCCESS|\.[^/]*\.crc)|(_temporary|_batches)/.*"
+)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -68,12 +73,15 @@ def partitioned_writer(table: DataFrame, partition_by: Sequence[str]) -> DataFra
 def replace_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``table`` as Parquet in place of the last run's.
 
-    Overwriting empties the folder, so a path that holds anything but Spark's output is refused.
+    Overwriting empties the folder. So a path is refused if any file at any depth is not part of
+    a table that Spark wrote, or if ``table`` is read from there.
     """
-    if not is_fully_written(table.sparkSession, path):
-        for name in Folder(table.sparkSession, path).names():
-            if not _WRITTEN_BY_SPARK.fullmatch(name):
-                raise FileExistsError(f"{path} holds {name}, so it is not a table to replace")
+    folder = Folder(table.sparkSession, path)
+    for name in folder.files():
+        if not _TABLE_FILE.fullmatch(name):
+            raise FileExistsError(f"{path} holds {name}, so it is not a table to replace")
+    if folder.exists() and any(lies_within(file, folder.address) for file in table.inputFiles()):
+        raise FileExistsError(f"{path} holds the input of the table that would replace it")
     partitioned_writer(table, partition_by).mode("overwrite").parquet(path)
 
 
@@ -83,6 +91,17 @@ def store(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Data
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def lies_within(address: str, folder: str) -> bool:
+    """Whether one full address is another, or lies below it."""
+    inner, outer = urlsplit(address), urlsplit(folder)
+    return inner[:2] == outer[:2] and PurePosixPath(inner.path).is_relative_to(outer.path)
+
+
+def is_plain_table(spark: SparkSession, path: str) -> bool:
+    """Whether Parquet files or partition folders lie right in ``path``."""
+    return any("=" in name or name.endswith(".parquet") for name in Folder(spark, path).names())
+
+
 def is_fully_written(spark: SparkSession, path: str) -> bool:
     """Whether the last ``store`` to ``path`` ran to its end."""
     return Folder(spark, path).exists("_SUCCESS")

@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +19,7 @@ from paysieve.functions.columns import named
 from paysieve.sources.folder import Folder
 
 _application_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -24,19 +28,30 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="paysieve-"))
     return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in shared storage, whose content lasts until the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        shared = Folder(spark, shared_folder(spark))
-        _application_folders[application] = shared.make_temporary("paysieve")
-    return f"{_application_folders[application]}/{purpose}-{uuid.uuid4().hex}"
+    """A new path in shared storage. Its content lasts until the application ends, or the
+    ``scratch_scope`` that it was made in.
+    """
+    return f"{_scope.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the block when the block ends."""
+    folder = Folder(spark, _application_folder(spark))
+    name = folder.new_name("scope")
+    outer = _scope.set(f"{folder.path}/{name}")
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.discard(name)
 
 
 def materialize(table: DataFrame, path: str | None = None) -> DataFrame:
@@ -54,3 +69,11 @@ def materialize_and_measure(
     observation = Observation()
     written = materialize(table.observe(observation, *named(**aggregates)), path)
     return written, observation.get
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        shared = Folder(spark, shared_folder(spark))
+        _application_folders[application] = shared.make_temporary("paysieve")
+    return _application_folders[application]

@@ -7,21 +7,26 @@ version writes a new folder and then publishes a list of the folders that make u
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from paysieve.operators.joins import concerned
 from paysieve.sources.folder import Folder
 from paysieve.sources.parquet import partitioned_writer
+from paysieve.sources.scratch import materialize
 
 # The part of rows whose label is null.
 NO_PART = "none"
-# A part that has been added to this often is rewritten as one folder.
+# This many folders of a part are merged into one, and as many of those into one again. So a row
+# is rewritten only a few times, however long the table lives.
 MAX_FOLDERS_PER_PART = 16
+# A reader has until this many newer versions are published before its files may go.
+KEPT_VERSIONS = 3
 
 _Folders = dict[str, list[str]]
 
@@ -39,6 +44,9 @@ class VersionedTable:
 
     ``part`` gives each row a short label of few distinct values, such as a day number. Parts
     are the unit of reading and replacing; a large one is still written by many tasks.
+
+    Files that this object wrote are removed once they are superseded. Those of earlier runs are
+    not, and ``unused_folders`` lists them.
     """
 
     def __init__(
@@ -49,6 +57,8 @@ class VersionedTable:
         self._schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._part = F.coalesce(F.lit(part).cast("string"), F.lit(NO_PART))
         self._versions = Folder(spark, f"{path}/versions")
+        self._data = Folder(spark, f"{path}/data")
+        self._written: dict[str, set[str]] = {}
 
     def latest(self) -> int:
         """The newest complete version, or -1, which stands for the empty table."""
@@ -78,36 +88,63 @@ class VersionedTable:
             folders = self._listing(version - 1)["folders"]
             for part in replacing:
                 folders.pop(part, None)
-            crowded = {p: f for p, f in folders.items() if len(f) >= MAX_FOLDERS_PER_PART}
-            if crowded:
-                folders |= self._write(self._scan(crowded), version)
             added = self._write(rows, version)
             folders |= {part: folders.get(part, []) + new for part, new in added.items()}
-            listing = json.dumps({"folders": folders, "added": added})
+            listing = json.dumps({"folders": self._compacted(folders, version), "added": added})
             self._versions.publish_text(str(version), listing)
+            self._discard_superseded(version)
         added = self._listing(version)["added"]
         return Written(self._scan(added), list(added))
 
     def commit_unseen(self, version: int, rows: DataFrame) -> Written:
         """Commit one copy of each of ``rows`` that the version before lacks. Rows hold no nulls."""
-        known = self.read(version - 1, self.parts_hit_by(rows, version - 1))
-        return self.commit(version, rows.distinct().join(known, rows.columns, "left_anti"))
+        distinct = materialize(rows.distinct()) if version else rows.distinct()
+        stored = self.read(version - 1, self.parts_hit_by(distinct, version - 1))
+        known = concerned(stored, distinct, rows.columns)
+        return self.commit(version, distinct.join(known, rows.columns, "left_anti"))
 
     def unused_folders(self) -> list[str]:
-        """Folders that neither of the last two versions needs, for a retention job to remove.
+        """Folders that no recent version needs, for a retention job to remove.
 
         Call this while no writer is running: a version under way is not listed yet.
         """
-        latest = self.latest()
-        listings = [self._listing(version)["folders"] for version in (latest - 1, latest)]
-        needed = {name for folders in listings for names in folders.values() for name in names}
+        needed = self._needed(self.latest())
         return [
-            f"{self.path}/data/{write}/{part}"
-            for write in Folder(self._spark, f"{self.path}/data").names()
+            f"{self._data.path}/{write}/{part}"
+            for write in self._data.names()
             for part in self._part_folders(write)
             if f"{write}/{part}" not in needed
         ]
 
+    def _compacted(self, folders: _Folders, version: int) -> _Folders:
+        for merges in count():
+            alike = {p: [n for n in names if n.count("+") == merges] for p, names in folders.items()}
+            crowded = {p: names for p, names in alike.items() if len(names) >= MAX_FOLDERS_PER_PART}
+            if not crowded:
+                return folders
+            merged = self._write(self._condensed(self._scan(crowded)), version, merges + 1)
+            for part, names in crowded.items():
+                folders[part] = [n for n in folders[part] if n not in names] + merged.get(part, [])
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _needed(self, version: int) -> set[str]:
+        recent = range(version - KEPT_VERSIONS + 1, version + 1)
+        listings = [self._listing(each) for each in recent if self._versions.exists(str(each))]
+        return {name for one in listings for kind in one.values() for name in chain(*kind.values())}
+
+    def _discard_superseded(self, version: int) -> None:
+        self._versions.discard(str(version - KEPT_VERSIONS))
+        needed = self._needed(version)
+        for write, names in list(self._written.items()):
+            for name in names - needed:
+                self._data.discard(name)
+            names &= needed
+            if not names:
+                self._data.discard(write)
+                del self._written[write]
+
     def _listing(self, version: int | None) -> dict[str, _Folders]:
         version = self.latest() if version is None else version
         if version < 0:
@@ -120,12 +157,50 @@ class VersionedTable:
         # The limit tells the optimizer that the table is empty, so it drops joins with it.
         return rows if paths else rows.limit(0)
 
-    def _write(self, rows: DataFrame, version: int) -> _Folders:
-        write = f"{version}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, version: int, merges: int = 0) -> _Folders:
+        """A folder's name has a plus sign for each time that its rows were merged."""
+        write = self._data.new_name(f"{version}{'+' * merges}")
         labelled = rows.select(*self._schema.names, self._part.alias("part"))
         partitioned_writer(labelled, ["part"]).parquet(f"{self.path}/data/{write}")
-        return {p.removeprefix("part="): [f"{write}/{p}"] for p in self._part_folders(write)}
+        folders = {p.removeprefix("part="): [f"{write}/{p}"] for p in self._part_folders(write)}
+        self._written[write] = set(chain(*folders.values()))
+        return folders
 
     def _part_folders(self, write: str) -> list[str]:
         names = Folder(self._spark, f"{self.path}/data/{write}").names()
         return [name for name in names if name.startswith("part=")]
+
+
+class ChangingTable(VersionedTable):
+    """A versioned table of distinct rows, of which each version changes only a few.
+
+    A version writes just the rows that come, with a ``sign`` of 1, and those that go, with -1.
+    They cancel out when they are read or merged, so a change costs what it changes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column | None = None):
+        super().__init__(spark, path, f"{schema}, sign BIGINT", part)
+        self._columns = self._schema.names[:-1]
+
+    def current(self) -> DataFrame:
+        """The rows that the latest version holds."""
+        return self._condensed(self.read()).drop("sign")
+
+    def concerned_by(
+        self, arrivals: DataFrame, on: Sequence[str], version: int, parts: Iterable[str] | None = None
+    ) -> DataFrame:
+        """The rows of ``version`` that ``arrivals`` may change, for agreeing with them in ``on``."""
+        stored = self.read(version, parts)
+        rows = self._condensed(concerned(stored, arrivals, on)).drop("sign")
+        return materialize(rows) if stored.inputFiles() else rows
+
+    def change(self, version: int, before: DataFrame, after: DataFrame) -> Written:
+        """Make ``version`` by putting the rows ``after`` in place of the stored rows ``before``."""
+        gone, come = (
+            rows.select(*self._columns, F.lit(sign).alias("sign"))
+            for rows, sign in ((before, -1), (after, 1))
+        )
+        return self.commit(version, self._condensed(gone.union(come)))
+
+    def _condensed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self._columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import os
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -106,6 +108,24 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0]
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards holds the rows that the block's jobs ``read``, ``shuffled`` and ``written``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {stage for job in jobs for stage in job.stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        work.update(read=stage.inputRecords(), written=stage.outputRecords())
+        work.update(shuffled=stage.shuffleWriteRecords())
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in changes}

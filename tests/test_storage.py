@@ -10,9 +10,9 @@ from paysieve.schema import MissingColumnsError
 from paysieve.sources import versioned_table
 from paysieve.sources.folder import Folder
 from paysieve.sources.parquet import read_typed, store
-from paysieve.sources.scratch import materialize, shared_folder
-from paysieve.sources.versioned_table import VersionedTable
-from tests.support import payment, table
+from paysieve.sources.scratch import materialize, scratch_scope, shared_folder
+from paysieve.sources.versioned_table import ChangingTable, VersionedTable
+from tests.support import files_in, payment, table, write_lines
 
 
 @pytest.fixture
@@ -37,6 +37,39 @@ def test_storing_never_replaces_other_files(spark, tmp_path, target):
     assert (tmp_path / "delivery.csv").read_text() == "precious"
 
 
+@pytest.mark.parametrize("name", ["a.csv", "day=1/a.csv", "day=1/_notes", "day=1.csv", ".git/HEAD"])
+def test_no_marker_or_folder_name_lets_other_files_be_replaced(spark, tmp_path, name):
+    store(spark.range(2), str(tmp_path))
+    write_lines(tmp_path / name, "precious")
+    with pytest.raises(FileExistsError, match=name):
+        store(spark.range(2), str(tmp_path))
+    assert (tmp_path / name).exists()
+
+
+def test_storing_never_replaces_its_own_input(spark, tmp_path):
+    inner = store(spark.range(2), str(tmp_path / "a b" / "day=1"))
+    with pytest.raises(FileExistsError, match="holds the input"):
+        store(inner, str(tmp_path / "a b"))
+    assert ids(inner) == [0, 1]
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    outer = materialize(spark.range(2))
+    with scratch_scope(spark):
+        inner = materialize(outer).inputFiles()[0]
+    assert ids(outer) == [0, 1] and not Folder(spark, inner).exists()
+
+
+def test_a_folder_discards_only_what_it_made(spark, tmp_path):
+    maker, other = Folder(spark, str(tmp_path)), Folder(spark, str(tmp_path))
+    maker.publish_text("note", "")
+    other.discard("note")
+    maker.discard("")
+    assert maker.names() == ["note"]
+    maker.discard("note")
+    assert maker.names() == []
+
+
 def test_a_stored_table_that_lacks_a_column_is_an_error(spark, tmp_path):
     store(table(spark, [payment()]).drop("ip_prefix"), str(tmp_path))
     with pytest.raises(MissingColumnsError, match="ip_prefix"):
@@ -91,10 +124,22 @@ def test_a_failed_write_leaves_the_last_version(spark, numbers):
 def test_crowded_parts_are_compacted(spark, numbers, monkeypatch):
     monkeypatch.setattr(versioned_table, "MAX_FOLDERS_PER_PART", 3)
     for version in range(6):
-        numbers.commit(version, spark.range(2 * version, 2 * version + 1))
+        new_run = VersionedTable(spark, numbers.path, "id BIGINT", F.col("id") % 2)
+        new_run.commit(version, spark.range(2 * version, 2 * version + 1))
     assert ids(numbers.read()) == [0, 2, 4, 6, 8, 10]
     in_use = numbers.read().inputFiles()
     assert len(in_use) <= 3
     unused = numbers.unused_folders()
     assert unused and all(Path(folder).is_dir() for folder in unused)
     assert not any(folder in path for folder in unused for path in in_use)
+
+
+def test_changes_cancel_out_and_a_long_run_leaves_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned_table, "MAX_FOLDERS_PER_PART", 2)
+    window = ChangingTable(spark, str(tmp_path), "id BIGINT")
+    window.change(0, spark.range(0), spark.range(100))
+    for version in range(1, 16):
+        written = window.change(version, window.current(), spark.range(version, version + 100))
+    assert ids(written.rows) == [14, 114] and ids(window.current()) == list(range(15, 115))
+    assert window.read().count() == 100 and not window.unused_folders()
+    assert len(files_in(tmp_path)) < 10 and len(list((tmp_path / "versions").glob("[0-9]*"))) == 3
