@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,33 +11,38 @@ from paysieve.functions.columns import named
 from paysieve.functions.payments import is_self_payment
 from paysieve.graph.network import Links, Network, both_ways, name_groups, relabel
 from paysieve.operators.joins import Lookup, join_skewed
-from paysieve.sources.scratch import materialize
+from paysieve.sources.scratch import materialize, materialize_and_measure
 
 
-def communities(clean: DataFrame, sweeps_per_level: Sequence[int] = (5, 3)) -> DataFrame:
+def communities(clean: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Each linked address with its ``link_weight``, and its ``community`` by smallest member.
 
     Links are weighted by the payments in either direction; self-payments are left out.
     In a sweep, vertices move to the neighboring community that raises modularity most. After
-    each level, communities become the vertices of the next. More sweeps and levels give fewer
-    and better communities. The same rows give the same split, however they are partitioned.
+    each level, communities become the vertices of the next. Sweeps and levels go on until one
+    gains less modularity than ``tolerance``. The same rows give the same split, however they
+    are partitioned.
     """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     network = Network.of(clean.where(~is_self_payment()))
     edges = both_ways(network.edges)
     weights = edges.groupBy(*named(id="src")).agg(F.sum("rows").alias("weight"))
-    members = materialize(weights.join(network.addresses, "id"))
+    members, whole = materialize_and_measure(
+        weights.join(network.addresses, "id"), weight=F.sum("weight")
+    )
     vertices = members.select("id", "weight", F.xxhash64("address").alias("seed"))
     members = members.select("address", *named(link_weight="weight", group="id"))
-    for sweeps in sweeps_per_level:
-        placed = Lookup(vertices.withColumn("group", F.col("id")), total=F.sum("weight"))
-        total_weight = placed.measured["total"] or 1
+    gain = tolerance
+    while whole["weight"] and gain >= tolerance:
+        placed = Lookup(vertices.withColumn("group", F.col("id")))
         # With its target's seed on it, an edge can be skipped while that target may not move.
         seeded = edges.join(placed.join_side.selectExpr("id AS dst", "seed"), "dst")
         with Links(seeded) as links:
-            for sweep in range(sweeps):
-                placed = Lookup(_sweep(placed.table, links, total_weight, sweep))
+            placed, gain = _settle(placed, links, whole["weight"], tolerance)
         moves = placed.join_side.selectExpr("id AS group", "group AS moved_to")
-        members = members.join(moves, "group").drop("group").withColumnRenamed("moved_to", "group")
+        moved = members.join(moves, "group").drop("group").withColumnRenamed("moved_to", "group")
+        members = materialize(moved)
         vertices = placed.table.groupBy(*named(id="group")).agg(
             *named(weight=F.sum("weight"), seed=F.xxhash64(F.min("seed")))
         )
@@ -46,10 +51,41 @@ def communities(clean: DataFrame, sweeps_per_level: Sequence[int] = (5, 3)) -> D
     return name_groups(members, "community", "community_size")
 
 
-def _sweep(placed: DataFrame, links: Links, total_weight: int, sweep: int) -> DataFrame:
+def _settle(
+    placed: Lookup, links: Links, total_weight: int, tolerance: float
+) -> tuple[Lookup, float]:
+    """Sweep until it no longer pays. Returns the best placement and the modularity it gained."""
+    start = best = _modularity(placed, links, total_weight)
+    for sweep in count():
+        trial = placed
+        for half in (0, 1):
+            trial = Lookup(_move_half(trial.table, links, total_weight, sweep, half))
+        gain = _modularity(trial, links, total_weight) - best
+        if gain > 0:
+            placed, best = trial, best + gain
+        if gain < tolerance:
+            return placed, best - start
+
+
+def _modularity(placed: Lookup, links: Links, total_weight: int) -> float:
+    """Without the weight inside the vertices themselves, which no move changes.
+
+    Both sums are whole numbers, so the outcome does not depend on the order of adding.
+    """
+    exact = "decimal(38, 0)"
+    inside = relabel(links.edges, placed, "id", "group").where("src = dst")
+    groups = placed.table.groupBy("group").agg(F.sum("weight").cast(exact).alias("weight"))
+    terms = inside.select((F.col("rows").cast(exact) * total_weight).alias("term")).union(
+        groups.select(-F.col("weight") * F.col("weight"))
+    )
+    return int(terms.agg(F.sum("term")).first()[0]) / total_weight**2
+
+
+def _move_half(
+    placed: DataFrame, links: Links, total_weight: int, sweep: int, half: int
+) -> DataFrame:
     """Move half of the vertices, drawn by their seeds; all at once, neighbors would swap places."""
-    # Two sweeps in a row draw opposite halves, so no vertex waits long.
-    may_move = F.pmod(F.xxhash64("seed", F.lit(sweep // 2)), F.lit(2)) == sweep % 2
+    may_move = F.pmod(F.xxhash64("seed", F.lit(sweep)), F.lit(2)) == half
     options = (
         links.leaving(placed.select("id", "group"))
         .where(may_move)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import record
 from paysieve.graph.network import Links, Network, both_ways, name_groups, relabel
-from paysieve.graph.spreading import Rule, advance, spread
+from paysieve.graph.shortcuts import Rule
+from paysieve.graph.spreading import advance, spread
 from paysieve.operators.combining import union_by_name
 from paysieve.operators.joins import Lookup, join_skewed
 from paysieve.sources.scratch import materialize, materialize_and_measure

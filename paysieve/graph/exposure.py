@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named, record
 from paysieve.functions.payments import is_flagged, is_self_payment
-from paysieve.graph.spreading import Rule, spread
+from paysieve.graph.shortcuts import Rule
+from paysieve.graph.spreading import spread
 
 
 def exposure_hops(transactions: DataFrame) -> DataFrame:
@@ -21,11 +22,10 @@ def exposure_hops(transactions: DataFrame) -> DataFrame:
     edges = transactions.where(~is_self_payment()).select(
         *named(src="sending_address", dst="receiving_address", length=F.lit(1))
     )
-    # Shortcuts around a ring that is never reached keep doubling; those that overflow drop out.
-    hops = F.try_add("label.hops", "length")
     rule = Rule(
-        offer=F.when(hops.isNotNull(), F.col("label").withField("hops", hops)),
-        shortcut={"length": F.try_add("lead.length", "length")},
+        offer=F.col("label").withField("hops", F.col("label.hops") + F.col("length")),
+        shortcut=lambda first, second: {"length": first["length"] + second["length"]},
+        beats=lambda one, other: one["length"] <= other["length"],
     )
     return spread(seeds, edges.distinct(), rule).select(*named(address="id"), "label.*")
 
@@ -45,11 +45,12 @@ def trace_flagged_funds(transactions: DataFrame) -> DataFrame:
         *named(src="sending_address", dst="receiving_address"),
         *named(leaves="timestamp", lands="timestamp"),
     )
-    leaves = F.col("leaves")
     onward = record(reached_at="lands", relayed=F.lit(True))
     rule = Rule(
-        offer=F.when(leaves > F.col("label.reached_at"), onward),
-        shortcut={"leaves": F.when(leaves > F.col("lead.lands"), F.col("lead.leaves"))},
+        offer=F.when(F.col("leaves") > F.col("label.reached_at"), onward),
+        connects=lambda first, second: second["leaves"] > first["lands"],
+        shortcut=lambda first, second: {"leaves": first["leaves"], "lands": second["lands"]},
+        beats=lambda a, b: (a["leaves"] >= b["leaves"]) & (a["lands"] <= b["lands"]),
     )
     return spread(seeds, edges.distinct(), rule).select(
         *named(address="id", reached_at="label.reached_at", direct=~F.col("label.relayed"))

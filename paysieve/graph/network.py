@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 from typing import Self
 
@@ -64,9 +65,9 @@ class Links:
     """Edges from ``src`` to ``dst``, laid out once for many joins on their source.
 
     They stay cached, partitioned and sorted, so a join shuffles only the values being sent. A
-    source with more edges than a fraction of one task's share is spread over many shards, and
-    its value is copied to each. Lost partitions are rebuilt from the written ``edges``. Edges
-    that are measured to be few are broadcast instead.
+    source with more edges than a fraction of one task's share gets shards in proportion to its
+    edges, and its value is copied to each. Lost partitions are rebuilt from the written
+    ``edges``. Edges that are measured to be few are broadcast instead.
     """
 
     def __init__(self, edges: DataFrame):
@@ -119,12 +120,18 @@ class Links:
         shards = tasks * _SHARDS_PER_TASK
         # Fewer than ``shards`` sources can be this heavy, which bounds what is collected.
         heavy = self.edges.groupBy("src").count().where(F.col("count") * shards > self.size)
-        hubs = [row.src for row in heavy.collect()]
-        drawn = F.pmod(F.hash(*self.edges.columns), F.lit(shards))
-        last_shard = F.when(F.col("id").isin(hubs), shards - 1).otherwise(0)
-        self._shards_of_id = F.explode(F.sequence(F.lit(0), last_shard))
+        hubs = defaultdict(list)
+        for hub, degree in heavy.collect():
+            hubs[2 ** (degree * shards // self.size).bit_length()].append(hub)
+
+        def shards_of(vertex: str) -> Column:
+            cases = [F.when(F.col(vertex).isin(ids), count) for count, ids in hubs.items()]
+            return F.coalesce(*cases, F.lit(1))
+
+        drawn = F.pmod(F.hash(*self.edges.columns), shards_of("src"))
+        self._shards_of_id = F.explode(F.sequence(F.lit(0), shards_of("id") - 1))
         self._laid_out = (
-            self.edges.withColumn("src_shard", F.when(F.col("src").isin(hubs), drawn).otherwise(0))
+            self.edges.withColumn("src_shard", drawn)
             .repartition(tasks, "src", "src_shard")
             .sortWithinPartitions("src", "src_shard")
             .persist()

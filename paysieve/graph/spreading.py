@@ -2,55 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import named
 from paysieve.graph.network import STEPS_PER_TABLE, Links
+from paysieve.graph.shortcuts import Rule, shorten
 from paysieve.operators.combining import union_by_name
-from paysieve.operators.joins import Lookup, join_skewed
+from paysieve.operators.joins import Lookup
 from paysieve.sources.scratch import materialize
 
 SHORT_SEARCH_PASSES = 4
 
-
-@dataclass(frozen=True)
-class Rule:
-    """How labels travel.
-
-    ``offer`` is the label that an edge hands to its ``dst``, given the ``label`` of its
-    ``src`` and the edge's own columns; null if it hands on nothing. It is never smaller than
-    ``label``, and a smaller label never makes it worse. ``shortcut`` gives the columns of an
-    edge that stands for two in a row; the first of the two is the struct ``lead``.
-    """
-
-    offer: Column
-    shortcut: Mapping[str, Column] = field(default_factory=dict)
+_TABLES_PER_FOLD = 16
 
 
 def spread(seeds: DataFrame, edges: DataFrame, rule: Rule) -> DataFrame:
     """The smallest ``label`` of each ``id`` that is among ``seeds`` or is reached from them.
 
-    Between passes, edges that can no longer matter are dropped and chains are halved. So the
-    long tail of a search runs on a sliver of the network, and a chain takes far fewer steps
-    than it has links.
+    Between passes, edges that can no longer matter are dropped, and vertices without edges are
+    settled. So the long tail of a search runs on a sliver of the network. A search that proves
+    deep also gets shortcuts, and then takes far fewer steps than its paths have links.
     """
-    state, passes = seeds.withColumn("improved", F.lit(True)), []
+    state, settled, passes = seeds.withColumn("improved", F.lit(True)), [], 0
     while True:
         with Links(edges) as links:
             if passes:
-                ends = links.edges.selectExpr("explode(array(src, dst)) AS id")
-                state = state.join(ends.distinct(), "id", "left_semi")
-            for _ in range(_passes_until_thinning(links, len(passes))):
+                ends = links.edges.selectExpr("explode(array(src, dst)) AS id").distinct()
+                settled.append(state.join(ends, "id", "left_anti"))
+                state = state.join(ends, "id", "left_semi")
+            for _ in range(_passes_until_thinning(links, passes)):
                 reached = advance(state, links, rule.offer)
-                state = reached.table
-                passes.append(state)
+                state, passes = reached.table, passes + 1
                 if not reached.measured["improved"]:
-                    return union_by_name(passes).groupBy("id").agg(F.min("label").alias("label"))
-        edges = _bypass_relays(materialize(_promising(links.edges, reached, rule)), state, rule)
+                    return union_by_name([*settled, state]).select("id", "label")
+        edges = _promising(links.edges, reached, rule)
+        if passes >= SHORT_SEARCH_PASSES:
+            edges = shorten(materialize(edges), state.where("improved").select("id"), rule)
+        if len(settled) >= _TABLES_PER_FOLD:
+            settled = [materialize(union_by_name(settled))]
 
 
 def advance(state: DataFrame, links: Links, offer: Column) -> Lookup:
@@ -80,26 +69,3 @@ def _promising(edges: DataFrame, state: Lookup, rule: Rule) -> DataFrame:
         .where(~F.least(rule.offer, "held").eqNullSafe(F.col("held")))
         .select(edges.columns)
     )
-
-
-def _bypass_relays(edges: DataFrame, state: DataFrame, rule: Rule) -> DataFrame:
-    """Let each edge that only one other edge leads to start where that one starts.
-
-    Unless the vertex between them has a label yet to send, all it can ever hand on comes from
-    there. The way back from the edge's own ``dst`` does not count, as it brings nothing new.
-    """
-    edge = F.struct(*edges.columns)
-    relays = (
-        edges.groupBy(F.col("dst").alias("id"))
-        .agg(*named(ways_in=F.count("*"), one=F.min(edge), other=F.max(edge)))
-        .where(F.col("ways_in") <= 2)
-        .join(state.where("improved"), "id", "left_anti")
-        .withColumnRenamed("id", "src")
-    )
-    lead = F.expr("if(ways_in = 1 OR other.src = dst, one, if(one.src = dst, other, NULL))")
-    rerouted = {
-        name: F.when(F.col("lead").isNull(), F.col(name)).otherwise(value)
-        for name, value in {"src": F.col("lead.src"), **rule.shortcut}.items()
-    }
-    led = join_skewed(edges, relays, ["src"], "left").withColumn("lead", lead)
-    return led.withColumns(rerouted).select(edges.columns).where("src <> dst")
