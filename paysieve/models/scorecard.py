@@ -1,4 +1,4 @@
-"""Linear models of a transaction, fitted by MLlib and stored as a readable list of weights.
+"""Linear models of a transaction, fitted by MLlib and stored as a plain list of weights.
 
 Scoring is a plain column expression, so it also works on streams and needs no ML runtime.
 """
@@ -9,8 +9,7 @@ import json
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Predictor
-from pyspark.ml.classification import Classifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,19 +21,19 @@ from paysieve.sources.scratch import materialize_and_measure
 NUMBERS = ["amount", "login_frequency", "session_duration"]
 CATEGORIES = ["transaction_type", "location_region", "purchase_pattern", "age_group", "hour"]
 
-# Rarer values get no weight of their own, which leaves at most 200 per category.
-_MIN_SHARE = 0.005
-_LARGEST_NUMBER = 1e12
-# The numbers within a cell are this close on the logarithmic scale.
-_CELL_WIDTH = 0.5
+# Values are hashed into this many buckets per category. That bounds the model's size however
+# many values there are, within the 4096 features that the one-pass solver takes.
+BUCKETS = 811
+# Numbers are clamped from 0 to this, so that negative and infinite ones have a logarithm.
+LARGEST_NUMBER = 1e12
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """A weight for the logarithm of each of ``NUMBERS`` and for common values of ``CATEGORIES``.
+    """A weight for the logarithm of each of ``NUMBERS`` and for each bucket of ``CATEGORIES``.
 
-    Unseen values weigh nothing. ``trained_until`` is the newest training row's time, in epoch
-    microseconds; it is ``None`` for the blank card that no training rows give.
+    Buckets without training rows weigh nothing. ``trained_until`` is the newest training row's
+    time, in epoch microseconds; it is ``None`` for the blank card that no training rows give.
     """
 
     intercept: float
@@ -44,29 +43,26 @@ class Scorecard:
 
     @classmethod
     def fit(cls, clean: DataFrame, label: Column, estimator: Predictor) -> Scorecard:
-        """Fit a linear MLlib ``estimator`` to all rows of ``clean`` whose ``label`` is not null.
-
-        The estimator sees one weighted point per cell of similar transactions, so its passes
-        do not get longer as the table grows.
-        """
-        cells, measured = materialize_and_measure(
-            _cells(clean, label.cast("double")), rows=F.sum("rows"), newest=F.max("newest")
+        """Fit a linear MLlib ``estimator`` to every row of ``clean`` whose ``label`` is not null."""
+        flags = {name: F.concat_ws(" ", F.lit(name), _bucket(name)) for name in CATEGORIES}
+        rows, measured = materialize_and_measure(
+            clean.select("timestamp", *named(**_logarithms(), **flags, label=label.cast("double"))),
+            rows=F.count("label"),
+            newest=F.max(F.unix_micros("timestamp")),
+            flags=F.concat(*map(F.collect_set, CATEGORIES)),
         )
         if not measured["rows"]:
             return cls(0.0, {}, {}, measured["newest"])
-        common = _common_values(cells, _MIN_SHARE * measured["rows"])
-        if isinstance(estimator, Classifier):
-            outcomes = "stack(2, 1D, rows * label, 0D, rows * (1 - label)) AS (label, rows)"
-            cells = cells.selectExpr(*CATEGORIES, *NUMBERS, outcomes)
-        flags = F.array(*[F.col(category) == value for category, value in common])
-        features = array_to_vector(F.concat(F.array(*NUMBERS), flags.cast("array<double>")))
-        training = cells.where("rows > 0").select(features.alias("features"), "label", "rows")
-        model = estimator.fit(training, {estimator.weightCol: "rows"})
+        used = sorted(measured["flags"])
+        labelled = rows.where("label IS NOT NULL").withColumn("flags", F.array(*CATEGORIES))
+        flagged = CountVectorizerModel.from_vocabulary(used, "flags", "ones").transform(labelled)
+        assembler = VectorAssembler(inputCols=[*NUMBERS, "ones"], outputCol="features")
+        model = estimator.fit(assembler.transform(flagged))
 
         weights = model.coefficients.toArray().tolist()
         points: dict[str, dict[str, float]] = {}
-        for (category, value), weight in zip(common, weights[len(NUMBERS) :]):
-            points.setdefault(category, {})[value] = weight
+        for (category, bucket), weight in zip(map(str.split, used), weights[len(NUMBERS) :]):
+            points.setdefault(category, {})[bucket] = weight
         return cls(model.intercept, dict(zip(NUMBERS, weights)), points, measured["newest"])
 
     @classmethod
@@ -85,11 +81,11 @@ class Scorecard:
 
     def score(self) -> Column:
         """The sum of a transaction's weights."""
-        inputs = _inputs()
-        terms = [inputs[name] * slope for name, slope in self.slopes.items()]
+        logarithms = _logarithms()
+        terms = [logarithms[name] * slope for name, slope in self.slopes.items()]
         for category, points in self.points.items():
             table = F.from_json(F.lit(json.dumps(points)), "map<string, double>")
-            terms.append(F.coalesce(F.try_element_at(table, inputs[category]), F.lit(0.0)))
+            terms.append(F.coalesce(F.try_element_at(table, _bucket(category)), F.lit(0.0)))
         return sum(terms, F.lit(self.intercept))
 
     def is_after_training(self) -> Column:
@@ -99,31 +95,10 @@ class Scorecard:
         return F.unix_micros("timestamp") > self.trained_until
 
 
-def _inputs() -> dict[str, Column]:
-    bounded = {n: F.expr(f"log1p(least(greatest({n}, 0), {_LARGEST_NUMBER}D))") for n in NUMBERS}
-    return bounded | {n: F.col(n) for n in CATEGORIES} | {"hour": hour_of_day().cast("string")}
+def _logarithms() -> dict[str, Column]:
+    return {n: F.expr(f"log1p(least(greatest({n}, 0), {LARGEST_NUMBER}D))") for n in NUMBERS}
 
 
-def _cells(clean: DataFrame, label: Column) -> DataFrame:
-    """Transactions of equal categories and near numbers: their count, mean numbers and label."""
-    bins = [F.floor(F.col(name) / _CELL_WIDTH).alias(f"{name}_bin") for name in NUMBERS]
-    return (
-        clean.select("timestamp", *named(**_inputs(), label=label))
-        .groupBy(*CATEGORIES, *bins)
-        .agg(
-            *[F.avg(name).alias(name) for name in [*NUMBERS, "label"]],
-            *named(rows=F.count("label"), newest=F.max(F.unix_micros("timestamp"))),
-        )
-    )
-
-
-def _common_values(cells: DataFrame, min_rows: float) -> list[tuple[str, str]]:
-    """Each category and value that at least ``min_rows`` transactions have."""
-    return sorted(
-        cells.unpivot(["rows"], CATEGORIES, "category", "value")
-        .groupBy("category", "value")
-        .agg(F.sum("rows").alias("rows"))
-        .where(F.col("rows") >= min_rows)
-        .drop("rows")
-        .collect()
-    )
+def _bucket(category: str) -> Column:
+    number = hour_of_day() if category == "hour" else F.pmod(F.xxhash64(category), F.lit(BUCKETS))
+    return number.cast("string")

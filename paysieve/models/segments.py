@@ -30,7 +30,8 @@ def sender_segments(clean: DataFrame, segments: int = 5, seed: int = 0) -> DataF
         spreads=F.array(*map(F.stddev_pop, features)),
     )
     # K-means fails when it is asked for more centers than there are different points.
-    segments = min(segments, measured["different"])
+    if measured["different"] < 2 * segments:
+        segments = min(segments, senders.select(*features).distinct().count())
     if segments < 2:
         return senders.withColumn("segment", F.lit(0))
     scaled = [

@@ -65,6 +65,21 @@ def test_risk_scores_of_the_feed_are_predicted(spark):
     assert error**0.5 < 0.5 * ((predicted.given_risk - mean) ** 2).mean() ** 0.5
 
 
+def test_a_category_of_one_row_in_a_thousand_gets_its_weight(spark):
+    rows = [
+        payment(amount=1.0 + no % 97, age_group="rare", risk_score=95.0, anomaly="flagged")
+        if no % 1000 == 0
+        else payment(amount=1.0 + no % 97, anomaly="flagged" if no % 50 == 1 else "normal")
+        for no in range(20_000)
+    ]
+    probes = [message(1, 1, timestamp=LATER), message(2, 1, timestamp=LATER, age_group="rare")]
+    clean, feed = table(spark, rows), table(spark, probes, FEED_SCHEMA)
+    usual, rare = sorted(tuples(supervised.predict_flags(feed, supervised.train_flag_model(clean))))
+    assert usual[2] < 0.03 and rare[2] > 0.8
+    usual, rare = sorted(tuples(supervised.predict_risk(feed, supervised.train_risk_model(clean))))
+    assert (usual[2], rare[2]) == pytest.approx((40, 95), abs=0.5)
+
+
 @pytest.mark.parametrize("history", [ODD_HISTORY, ODD_HISTORY[:1], ODD_HISTORY[2:3]])
 def test_odd_rows_get_usable_predictions(spark, tmp_path, history):
     clean, feed = table(spark, history), table(spark, ODD_FEED, FEED_SCHEMA)
