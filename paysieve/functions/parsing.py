@@ -10,10 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_NUMBER = r"\A *(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)|NaN) *\z"
+_NUMBER = r"\A *(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|-?Infinity|NaN) *\z"
 _WHOLE_NUMBER = r"\A[+-]?\d+\z"
 _EPOCH_SECONDS = r"\A\d+\z"
-_DATE_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
+_TO_THE_MINUTE = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_DATE_TIME = _TO_THE_MINUTE + r":\d\d(?:\.\d+)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59.
@@ -42,9 +43,14 @@ def from_epoch_seconds(seconds: Column) -> Column:
 
 
 def from_iso_text(text: Column) -> Column:
-    """ISO date-time text as an instant. Text without a zone is UTC."""
-    zoned = F.when(text.rlike(_DATE_TIME + r"\z"), F.concat(text, F.lit("Z")))
-    return zoned.when(text.rlike(_DATE_TIME + _ZONE + r"\z"), text).try_cast("timestamp")
+    """ISO date-time text as an instant. Seconds may be left out; text without a zone is UTC."""
+    zoned = (
+        F.when(text.rlike(_DATE_TIME + r"\z"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(_DATE_TIME + _ZONE + r"\z"), text)
+        .when(text.rlike(_TO_THE_MINUTE + r"\z"), F.concat(text, F.lit(":00Z")))
+        .when(text.rlike(_TO_THE_MINUTE + _ZONE + r"\z"), F.overlay(text, F.lit(":00"), 17, 0))
+    )
+    return zoned.try_cast("timestamp")
 
 
 def to_instant(text: Column) -> Column:

@@ -9,8 +9,9 @@ WITH names AS (
         *,
         CASE WHEN regexp_full_match(cell, '[+-]?\d+') THEN cell END AS digits,
         CASE WHEN regexp_full_match(
-            cell, '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?'
-        ) THEN cell END AS iso_text
+            $with_seconds(cell),
+            '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?'
+        ) THEN $with_seconds(cell) END AS iso_text
     FROM cells
 )
 SELECT

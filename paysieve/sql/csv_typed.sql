@@ -15,4 +15,4 @@ SELECT * REPLACE (
     $number(session_duration) AS session_duration,
     $number(risk_score) AS risk_score
 )
-FROM csv_text
+FROM (SELECT * REPLACE ($with_seconds(timestamp) AS timestamp) FROM csv_text)

@@ -6,9 +6,11 @@ the relations defined in this package's own ``sql`` folder, and the ``$`` shorth
 
 from __future__ import annotations
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 # Each relation may use those before it.
 _RELATIONS = [
@@ -32,8 +34,11 @@ _RELATIONS = [
 ]
 _SHORTHANDS = {
     r"\$number\((\w+)\)": r"""CASE WHEN regexp_full_match(
-        \1, ' *([+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|Infinity)|NaN) *'
+        \1, ' *([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|-?Infinity|NaN) *'
     ) THEN try_cast(trim(\1) AS DOUBLE) END""",
+    r"\$with_seconds\((\w+)\)": r"""if(
+        regexp_matches(\1, '^.{10}[T ][0-9]{2}:[0-9]{2}($|[Z+-])'), \1[:16] || ':00' || \1[17:], \1
+    )""",
     r"\$passes_cleaning": """COLUMNS(*) IS NOT NULL AND amount > 0
         AND NOT (isnan(amount) OR isnan(session_duration) OR isnan(risk_score))""",
     r"\$quality_metrics": """
@@ -49,7 +54,7 @@ _SHORTHANDS = {
 
 def statement_of(query: Callable) -> str | None:
     """The self-contained statement for a query function, or ``None`` if SQL cannot state it."""
-    source = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    source = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return self_contained(source.read_text()) if source.is_file() else None
 
 
