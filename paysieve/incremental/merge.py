@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,14 +13,36 @@ from paysieve.operators.cleaning import clean, usable
 from paysieve.schema import COLUMNS, TRANSACTION_SCHEMA
 from paysieve.sources.daily_table import DailyTable
 from paysieve.sources.folder import Folder
-from paysieve.sources.scratch import materialize
+from paysieve.sources.scratch import materialize, materialize_and_measure
 
 _MERGED_SCHEMA = T.StructType([*TRANSACTION_SCHEMA, T.StructField("first_batch", T.IntegerType())])
 
 
-def batch_numbers(feed: DataFrame) -> list[int]:
-    """The deliveries that ``feed`` holds, in ascending order."""
-    return sorted(batch_no for (batch_no,) in feed.select("batch_no").distinct().collect())
+class BatchOrderError(ValueError):
+    """A batch came too late to be taken in as if it had come in its turn."""
+
+
+class BatchLedger:
+    """Notes which batches a job has finished, and with exactly which messages.
+
+    A batch that comes with other messages than before, such as a second file, is pending again.
+    """
+
+    def __init__(self, spark: SparkSession, table_path: str, job: str):
+        self._notes = Folder(spark, f"{table_path}/_batches/{job}")
+
+    def pending(self, feed: DataFrame) -> dict[int, str]:
+        """The unfinished batches of ``feed`` in ascending order, each with its note."""
+        checksum = F.sum(F.xxhash64("message_id").cast("decimal(38, 0)"))
+        note = F.concat_ws("_", "batch_no", F.count("*"), checksum)
+        finished = set(self._notes.names())
+        batches = sorted(feed.groupBy("batch_no").agg(note).collect())
+        return {number: note for number, note in batches if note not in finished}
+
+    def finish(self, batches: Mapping[int, str]) -> None:
+        """Note ``pending`` batches as finished."""
+        for note in batches.values():
+            self._notes.publish_text(note, "")
 
 
 class MergedTable(DailyTable):
@@ -26,27 +50,40 @@ class MergedTable(DailyTable):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _MERGED_SCHEMA)
-        self._finished = Folder(spark, f"{path}/_merged_batches")
+        self._ledger = BatchLedger(spark, path, "merged")
 
     def create(self, clean: DataFrame) -> None:
         """Start the table afresh with the rows of ``clean`` and no merged batches."""
         super().create(clean.withColumn("first_batch", F.lit(None).cast("int")))
 
     def merge(self, feed: DataFrame) -> list[int]:
-        """Merge the feed's unfinished batches, each delivered in full; return their numbers.
+        """Merge the feed's new and changed batches, and return their numbers.
 
         They go in one pass, with the same outcome as one by one in ascending order. A batch is
         marked finished only once its rows are stored, and a retry adds just the missing ones.
+        Stored rows never change, so if a late batch has a row that a higher one has brought
+        since, nothing is written and ``BatchOrderError`` is raised.
         """
-        finished = set(self._finished.names())
-        pending = [number for number in batch_numbers(feed) if str(number) not in finished]
+        pending = self._ledger.pending(feed)
         if pending:
-            arrived = feed.where(F.col("batch_no").isin(pending)).select(*COLUMNS, "batch_no")
-            earliest = usable(arrived).groupBy(COLUMNS).agg(F.min("batch_no").alias("first_batch"))
-            self.append(self.unseen(earliest))
-        for number in pending:
-            self._finished.publish_text(str(number), "")
-        return pending
+            arrived = feed.where(F.col("batch_no").isin(*pending)).select(*COLUMNS, "batch_no")
+            earliest = materialize(
+                usable(arrived).groupBy(COLUMNS).agg(F.min("batch_no").alias("first_batch"))
+            )
+            held = self.held(earliest).select(*COLUMNS, F.struct("first_batch").alias("held"))
+            is_late = F.col("first_batch") < F.col("held.first_batch")
+            compared, late = materialize_and_measure(
+                earliest.join(held, COLUMNS, "left"),
+                batch=F.min(F.when(is_late, F.col("first_batch"))),
+            )
+            if late["batch"] is not None:
+                raise BatchOrderError(
+                    f"Batch {late['batch']} has rows that {self.path} credits to a later batch; "
+                    "start the table afresh and merge the batches together"
+                )
+            self.append(compared.where("held IS NULL"))
+        self._ledger.finish(pending)
+        return list(pending)
 
 
 def backfill(table: DailyTable, feed: DataFrame) -> DataFrame:

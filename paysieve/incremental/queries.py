@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.datasets import clean_rows, usable_rows
+from paysieve.incremental.attributes import AttributeHistory
 from paysieve.incremental.corrections import CorrectedTable
 from paysieve.incremental.merge import MergedTable, backfill
 from paysieve.incremental.reconcile import reconcile
@@ -55,3 +56,13 @@ def region_risk_incremental(
     history.create(clean_rows(spark, data_dir))
     history.update(read_feed(spark, data_dir))
     return history.read()
+
+
+def sender_attribute_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the versions of each sender's attributes, and bring them up to date with the feed."""
+    history = AttributeHistory(spark, output or scratch_path(spark, "attributes"))
+    history.create(usable_rows(spark, data_dir))
+    history.update(read_feed(spark, data_dir))
+    return history.read()

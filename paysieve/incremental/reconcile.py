@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import record
-from paysieve.functions.utc import utc_day
+from paysieve.functions.utc import DAY, micros, period_no, utc_day
 from paysieve.operators.cleaning import usable
-from paysieve.operators.joins import Lookup
+from paysieve.operators.joins import concerned
 from paysieve.schema import COLUMNS, PAYMENT_KEY
 
+_SKIPPED_GAPS = 32
+
 
 def reconcile(history: DataFrame, feed: DataFrame) -> DataFrame:
     """Per day, the number and amount of distinct clean feed rows of each ``status``.
 
     A row is ``known`` if ``history`` has it, ``changed`` if that has another version of the
     payment, and ``new`` otherwise. Copies in ``history`` do not matter. Both sides are grouped
-    together instead of joined, so many versions of a payment never multiply.
+    together instead of joined, so many versions of a payment never multiply. Only the feed's
+    days of ``history`` are scanned, and only versions of the feed's payments are shuffled.
     """
-    arrived = usable(feed.select(COLUMNS)).withColumn("day", utc_day())
-    days = Lookup(arrived.select("day").distinct())
-    stored = days.attach(history.withColumn("day", utc_day()), ["day"], "left_semi")
+    arrived = usable(feed.select(COLUMNS))
+    days = [day for (day,) in arrived.select(period_no("timestamp", DAY)).distinct().collect()]
+    stored = concerned(history.where(_around(days)), arrived, PAYMENT_KEY)
     rows = (
         arrived.withColumn("from_feed", F.lit(True))
         .unionByName(stored.withColumn("from_feed", F.lit(False)))
@@ -43,3 +48,22 @@ def reconcile(history: DataFrame, feed: DataFrame) -> DataFrame:
         .groupBy("day", "status")
         .agg(F.sum("rows").alias("row_count"), F.sum("amount").alias("total_amount"))
     )
+
+
+def _around(days: list[int]) -> Column:
+    """Plain ranges of ``timestamp``, which a scan can use, that hold all the numbered ``days``.
+
+    They leave out the longest gaps between those days.
+    """
+
+    def start(day: int) -> Column:
+        return F.timestamp_micros(F.lit(day * micros(DAY)))
+
+    if not days:
+        return F.lit(False)
+    time = F.col("timestamp")
+    within = (time >= start(min(days))) & (time < start(max(days) + 1))
+    gaps = [(day + 1, following) for day, following in pairwise(sorted(days)) if following > day + 1]
+    for first, end in sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_SKIPPED_GAPS]:
+        within &= (time < start(first)) | (time >= start(end))
+    return within

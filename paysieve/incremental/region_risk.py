@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.incremental.merge import MergedTable, batch_numbers
+from paysieve.incremental.merge import BatchLedger, BatchOrderError, MergedTable
 from paysieve.reports.risk import REGION, add_up_risk, risk_totals
 from paysieve.sources.versioned_table import NO_PART, VersionedTable
 
@@ -21,6 +21,7 @@ class RegionRiskHistory:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = MergedTable(spark, f"{folder}/clean")
         self._reports = VersionedTable(spark, f"{folder}/reports", _SCHEMA, F.col("batch_no"))
+        self._ledger = BatchLedger(spark, self.table.path, "reported")
 
     def create(self, clean: DataFrame) -> None:
         """Start afresh from ``clean``, whose totals are stored under a null batch number."""
@@ -29,25 +30,34 @@ class RegionRiskHistory:
         self._reports.commit(self._reports.latest() + 1, opening, replacing=self._reports.parts())
 
     def update(self, feed: DataFrame) -> None:
-        """Store the report for each new batch: the last stored totals plus its unseen rows."""
-        version = self._reports.latest()
-        reported = {int(part) for part in self._reports.parts(version) if part != NO_PART}
-        pending = [number for number in batch_numbers(feed) if number not in reported]
+        """Store the report for each new batch: the last stored totals plus its unseen rows.
+
+        If a reported batch comes with further messages, its report and all later ones are redone.
+        A batch that first comes after a higher one was reported raises ``BatchOrderError``.
+        """
+        pending = self._ledger.pending(feed)
         if not pending:
             return
-        if reported and pending[0] < max(reported):
-            raise ValueError(f"Batch {pending[0]} comes after batch {max(reported)} was reported")
-
-        arrived = feed.where(F.col("batch_no").isin(pending))
-        self.table.merge(arrived)
-        added = self.table.read_days_of(arrived).where(F.col("first_batch").isin(pending))
-        carried = self._reports.read(version, [str(max(reported, default=NO_PART))])
-        steps = _totals_by_batch(added).unionByName(
-            carried.drop("avg_risk_score").withColumn("batch_no", F.lit(pending[0]))
+        version, first = self._reports.latest(), min(pending)
+        reported = {int(part) for part in self._reports.parts(version) if part != NO_PART}
+        for number in pending.keys() - reported:
+            if number < max(reported, default=number):
+                raise BatchOrderError(f"Batch {number} comes after batch {max(reported)} was reported")
+
+        arrived = feed.where(F.col("batch_no").isin(*pending))
+        # Rows that earlier runs merged may lie on any day; file statistics skip the other rows.
+        is_all_new = self.table.merge(arrived) == list(pending) and first not in reported
+        rows = self.table.read_days_of(arrived) if is_all_new else self.table.read()
+        before = max((number for number in reported if number < first), default=NO_PART)
+        carried = self._reports.read(version, [str(before)]).drop("avg_risk_score")
+        steps = _totals_by_batch(rows.where(F.col("first_batch") >= first)).unionByName(
+            carried.withColumn("batch_no", F.lit(first))
         )
-        from_then_on = F.filter(F.lit(pending), lambda number: number >= F.col("batch_no"))
+        due = [number for number in reported | pending.keys() if number >= first]
+        from_then_on = F.filter(F.lit(due), lambda number: number >= F.col("batch_no"))
         reports = add_up_risk(steps.withColumn("batch_no", F.explode(from_then_on)), *_KEY)
-        self._reports.commit(version + 1, reports)
+        self._reports.commit(version + 1, reports, replacing=map(str, due))
+        self._ledger.finish(pending)
 
     def read(self) -> DataFrame:
         """Each region's number of rows and mean risk as of each batch."""

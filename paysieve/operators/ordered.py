@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from paysieve.functions.columns import null_cells
 from paysieve.functions.utc import micros, micros_between, period_no
 from paysieve.sources.scratch import materialize
 
@@ -79,19 +80,27 @@ def with_latest(
     With the rows of two tables interleaved by time, this is an as-of join. Slices can cut
     between any two rows, even within one key and instant.
     """
-    sliced = materialize(in_slices(table, [*keys, *order])).withColumn(name, value)
+    return with_latest_values(table, keys, order, {name: value})
+
+
+def with_latest_values(
+    table: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: dict[str, Column]
+) -> DataFrame:
+    """``with_latest`` for several values, each on its own, in the same passes."""
+
+    def latest(frame: WindowSpec) -> dict[str, Column]:
+        return {name: F.last(name, ignorenulls=True).over(frame) for name in values}
+
+    sliced = materialize(in_slices(table, [*keys, *order])).withColumns(values)
     closing = sliced.groupBy(SLICE, *keys).agg(
-        F.max_by(name, F.when(F.col(name).isNotNull(), F.col(PLACE))).alias(name)
+        *[F.max_by(n, F.when(F.col(n).isNotNull(), F.col(PLACE))).alias(n) for n in values]
     )
-    latest = F.last(name, ignorenulls=True)
-    inherited = closing.withColumn(
-        name, latest.over(before_here(Window.partitionBy(*keys).orderBy(SLICE)))
-    ).where(F.col(name).isNotNull())
+    inherited = closing.withColumns(latest(before_here(Window.partitionBy(*keys).orderBy(SLICE))))
+    is_blank = null_cells(values) == len(values)
     # An inherited value has no place, which sorts it ahead of the slice's own rows.
-    within = up_to_here(Window.partitionBy(SLICE, *keys).orderBy(PLACE))
     return (
-        sliced.unionByName(inherited, allowMissingColumns=True)
-        .withColumn(name, latest.over(within))
+        sliced.unionByName(inherited.where(~is_blank), allowMissingColumns=True)
+        .withColumns(latest(up_to_here(Window.partitionBy(SLICE, *keys).orderBy(PLACE))))
         .where(F.col(PLACE).isNotNull())
         .drop(SLICE, PLACE)
     )

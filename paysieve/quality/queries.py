@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from paysieve.datasets import usable_rows
 from paysieve.functions.columns import null_cells
 from paysieve.operators.combining import summarize, union_by_name
-from paysieve.quality import csv_checks, history, metrics, outages, profile, rejects
+from paysieve.quality import csv_checks, history, metrics, outages, profile, rejects, repair
 from paysieve.schema import COLUMNS
 from paysieve.sources.csv_files import CsvFiles
 from paysieve.sources.database import Database
@@ -179,5 +179,11 @@ def conformity_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.quality_report(raw).select("conformity_percentage")
 
 
+def repair_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the clean rows after unifying spellings and filling gaps from the sender's history."""
+    repaired = repair.repair(read_transactions(spark, data_dir))
+    return store(repaired, output or scratch_path(spark, "repaired"))
+
+
 def _csv_files(spark: SparkSession, data_dir: str) -> CsvFiles:
     return CsvFiles.from_lines(read_table(spark, data_dir, "csv_lines"))

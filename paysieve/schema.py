@@ -48,6 +48,8 @@ FEED_SCHEMA = _struct(_ENVELOPE_TYPES | _RAW_TYPES)
 # Rows that agree in these columns are versions of one payment.
 PAYMENT_KEY = ["timestamp", "sending_address", "receiving_address"]
 PAYMENT_DETAILS = [name for name in COLUMNS if name not in PAYMENT_KEY]
+# What a transaction says about its sender rather than about the payment.
+SENDER_ATTRIBUTES = ["location_region", "ip_prefix", "purchase_pattern", "age_group"]
 
 SALE = "sale"
 REFUND = "refund"

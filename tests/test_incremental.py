@@ -6,8 +6,9 @@ import pytest
 
 from paysieve.datasets import clean_rows
 from paysieve.incremental import queries
+from paysieve.incremental.attributes import AttributeHistory
 from paysieve.incremental.corrections import CorrectedTable
-from paysieve.incremental.merge import MergedTable, backfill
+from paysieve.incremental.merge import BatchOrderError, MergedTable, backfill
 from paysieve.incremental.region_risk import RegionRiskHistory
 from paysieve.schema import FEED_SCHEMA, TRANSACTION_SCHEMA
 from paysieve.sources.daily_table import DailyTable
@@ -122,3 +123,48 @@ def test_a_batch_without_clean_rows_still_gets_its_report(spark, tmp_path):
     reports.create(table(spark, [payment()]))
     reports.update(table(spark, [message(1, 4, timestamp=None)], FEED_SCHEMA))
     assert tuples(reports.read()) == [(4, "north", 1, 40.0)]
+
+
+def test_the_second_file_of_a_batch_is_merged_and_reported(spark, tmp_path):
+    reports = RegionRiskHistory(spark, str(tmp_path))
+    reports.create(table(spark, [payment(risk_score=0.0)]))
+    for number, (batch_no, score) in enumerate([(1, 10.0), (2, 70.0), (1, 20.0)], 1):
+        delivered = message(number, batch_no, timestamp=at(days=number), risk_score=score)
+        reports.update(table(spark, [delivered], FEED_SCHEMA))
+    assert_same_rows(reports.table.read().select("first_batch"), [(None,), (1,), (1,), (2,)])
+    assert_same_rows(reports.read(), [(1, "north", 3, 10.0), (2, "north", 4, 25.0)])
+
+
+def test_a_late_batch_is_refused_if_a_later_one_has_its_rows(spark, tmp_path):
+    merged = MergedTable(spark, str(tmp_path))
+    merged.create(table(spark, [payment()]))
+    merged.merge(table(spark, [message(1, 3, amount="7")], FEED_SCHEMA))
+    late, files = [message(2, 2), message(3, 2, amount="8")], files_in(tmp_path)
+    with pytest.raises(BatchOrderError, match="Batch 2"):
+        merged.merge(table(spark, [*late, message(4, 2, amount="7")], FEED_SCHEMA))
+    assert files_in(tmp_path) == files
+    assert merged.merge(table(spark, late, FEED_SCHEMA)) == [2]
+    credited = merged.read().select("amount", "first_batch")
+    assert_same_rows(credited, [(10.0, None), (7.0, 3), (8.0, 2)])
+
+
+@pytest.mark.parametrize(("kind", "update"), [(MergedTable, MergedTable.merge), (DailyTable, backfill)])
+def test_a_table_without_day_folders_is_refused(spark, tmp_path, kind, update):
+    write_parquet(tmp_path / "part-0.parquet", [payment()], TRANSACTION_SCHEMA)
+    with pytest.raises(FileExistsError, match="not stored by day"):
+        update(kind(spark, str(tmp_path)), table(spark, [message(1, 1, amount="7")], FEED_SCHEMA))
+    assert [path.name for path in tmp_path.iterdir()] == ["part-0.parquet"]
+
+
+def test_attribute_history_takes_feeds_in_any_order(spark, tmp_path, awkward_dir, history, feed):
+    attributes = AttributeHistory(spark, str(tmp_path))
+    attributes.create(history)
+    with failing_publication(after=1), pytest.raises(OSError):
+        attributes.update(feed.where("batch_no = 1"))
+    for portion in (feed.where("batch_no > 1"), feed.where("batch_no = 1")):
+        attributes.update(portion)
+    files = files_in(tmp_path)
+    attributes.update(feed)
+    assert files_in(tmp_path) == files
+    statement = statement_of(queries.sender_attribute_history)
+    assert_matches_statement(attributes.read(), statement, awkward_dir)
