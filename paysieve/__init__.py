@@ -7,10 +7,11 @@ from paysieve.quality.metrics import quality_report
 from paysieve.reports.sales import latest_top
 from paysieve.schema import TRANSACTION_SCHEMA, MissingColumnsError, conform
 from paysieve.session import build_session
-from paysieve.sources.csv_files import CsvFiles
+from paysieve.sources.csv_files import CsvDelivery, CsvFiles
 
 __all__ = [
     "TRANSACTION_SCHEMA",
+    "CsvDelivery",
     "CsvFiles",
     "Load",
     "MissingColumnsError",

@@ -15,32 +15,38 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.catalog import analyses
+from paysieve.incremental.attributes import AttributeHistory
 from paysieve.incremental.corrections import CorrectedTable
-from paysieve.incremental.merge import MergedTable, backfill
+from paysieve.incremental.merge import BatchOrderError, MergedTable, backfill
 from paysieve.incremental.region_risk import RegionRiskHistory
 from paysieve.operators.cleaning import clean
 from paysieve.plans import jobs
 from paysieve.plans.load import Load, LoadFailedError
+from paysieve.quality.csv_checks import header_check
 from paysieve.quality.history import log_quality
 from paysieve.quality.metrics import Mode, quality_by_delivery, quality_report
 from paysieve.reports.sales import TOP_SALES, Latest
 from paysieve.schema import FEED_SCHEMA, SALE, MissingColumnsError
 from paysieve.session import build_session
-from paysieve.sources.csv_files import PREVIEW_ROWS, CsvFiles, read_uniform_csv
+from paysieve.sources.csv_files import PREVIEW_ROWS, CsvDelivery, read_uniform_csv
 from paysieve.sources.daily_table import DailyTable
 from paysieve.sources.database import Database
-from paysieve.sources.parquet import read_typed, store
+from paysieve.sources.folder import Folder
+from paysieve.sources.parquet import is_plain_table, lies_within, read_typed, store
+from paysieve.sources.text_files import naming_unreadable_files
 from paysieve.streaming.intake import CsvCleaner, QualityMonitor
 from paysieve.streaming.job import FILES_PER_BATCH, csv_stream, feed_stream
 from paysieve.streaming.risk import AmountAlerts, HourlyRegionRisk, SenderSessions
 from paysieve.streaming.sales import LatestSalePerReceiver, LatestTopSales, RefundMatcher
 
+_USER_ERRORS = (AnalysisException, OSError, BatchOrderError, LoadFailedError, MissingColumnsError)
 # Each way of taking in a feed: the kind of table, and the step that updates it.
 _UPDATES = {
     "merge": (MergedTable, MergedTable.merge),
     "correct": (CorrectedTable, CorrectedTable.apply),
     "backfill": (DailyTable, backfill),
     "region-risk": (RegionRiskHistory, RegionRiskHistory.update),
+    "attributes": (AttributeHistory, AttributeHistory.update),
 }
 _STREAMS = {
     "csv-clean": CsvCleaner,
@@ -64,13 +70,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     if options.command == "stream" and (options.job == "alerts") != bool(options.history):
         parser.error("--history is required for the alerts job, and only for that")
-    if "input" in options and "output" in options and Path(options.input) == Path(options.output):
-        parser.error("the output would replace the input")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     spark = SparkSession.getActiveSession() or build_session(f"paysieve {options.command}")
+    if "input" in options and "output" in options:
+        read, written = (Folder(spark, path).address for path in (options.input, options.output))
+        if lies_within(read, written) or lies_within(written, read):
+            parser.error("neither the input nor the output may lie within the other")
     try:
-        report = options.run(spark, options)
-    except (AnalysisException, OSError, LoadFailedError, MissingColumnsError) as error:
+        with naming_unreadable_files():
+            report = options.run(spark, options)
+    except _USER_ERRORS as error:
         print(f"paysieve: {error}", file=sys.stderr)
         return 1
     if report is not None:
@@ -79,8 +88,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Print the first records of a CSV delivery."""
-    jobs.preview(spark, options.input, options.rows)
+    """Read every file of a CSV delivery to its end, and print the first records."""
+    csv = CsvDelivery(spark, options.input)
+    if options.any_layout:
+        jobs.inspect_files(csv, options.rows)
+    else:
+        jobs.preview(csv.screen(options.strict), options.rows)
+
+
+def _check_headers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store each CSV file's missing and extra columns, and its number of ragged records."""
+    checked = store(header_check(CsvDelivery(spark, options.input)), options.output)
+    return checked.groupBy("accepted", "missing_columns", "extra_columns").count()
 
 
 def _quality(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -89,8 +108,7 @@ def _quality(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         table = read_uniform_csv(spark, options.input)
         report = store(quality_report(table, options.amount, options.mode), options.output)
     else:
-        csv = CsvFiles.from_folder(spark, options.input, options.strict)
-        report = jobs.measure_quality(csv, options.output, options.mode)
+        report = jobs.measure_quality(_delivery(spark, options), options.output, options.mode)
     if options.jdbc_url:
         log_quality(report, _database(options))
     return report
@@ -101,8 +119,7 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.amount:
         rows = store(clean(read_uniform_csv(spark, options.input), options.amount), options.output)
     else:
-        csv = CsvFiles.from_folder(spark, options.input, options.strict)
-        rows = jobs.store_clean(csv, options.output)
+        rows = jobs.store_clean(_delivery(spark, options), options.output)
     return rows.selectExpr("count(*) AS clean_rows")
 
 
@@ -121,7 +138,8 @@ def _latest_sales(spark: SparkSession, options: argparse.Namespace) -> DataFrame
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Take a CSV delivery to quality metrics, a clean table and both reports."""
     delay = timedelta(seconds=options.retry_delay)
-    load = Load(spark, options.input, options.output, options.strict, delay)
+    database = _database(options) if options.jdbc_url else None
+    load = Load(spark, options.input, options.output, options.strict, delay, database=database)
     return load.run(options.resume).summary()
 
 
@@ -135,6 +153,8 @@ def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     """Take the Parquet files of a feed into a stored table."""
     kind, update = _UPDATES[options.how]
     table = kind(spark, options.table)
+    if not isinstance(table, DailyTable) and is_plain_table(spark, options.table):
+        raise FileExistsError(f"--how {options.how} needs a folder of its own, not a Parquet table")
     if options.start_from:
         table.create(read_typed(spark, options.start_from))
     update(table, read_typed(spark, options.feed, FEED_SCHEMA))
@@ -155,6 +175,12 @@ def _analyze(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return store(result, options.output) if options.output else result
 
 
+def _delivery(spark: SparkSession, options: argparse.Namespace) -> CsvDelivery:
+    csv = CsvDelivery(spark, options.input)
+    jobs.store_refusals(csv, f"{options.output.rstrip('/')}_refused_files")
+    return csv.screen(options.strict)
+
+
 def _database(options: argparse.Namespace) -> Database:
     properties = json.loads(options.properties.read_text()) if options.properties else {}
     return Database(options.jdbc_url, properties)
@@ -173,6 +199,10 @@ def _parser() -> argparse.ArgumentParser:
 
     preview = command("preview", _preview, "input")
     preview.add_argument("--rows", type=int, default=PREVIEW_ROWS)
+    preview.add_argument(
+        "--any-layout", action="store_true", help="show each file under its own header"
+    )
+    command("check-headers", _check_headers, "input", "output")
 
     quality = command("quality", _quality, "input", "output")
     quality.add_argument("--mode", choices=get_args(Mode), default="row_exact")
@@ -193,11 +223,11 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "input", "output")
     load.add_argument("--resume", action="store_true", help="skip what the last load finished")
     load.add_argument("--retry-delay", type=float, default=60, metavar="SECONDS")
-    for reader in (quality, cleaning, load):
+    for reader in (preview, quality, cleaning, load):
         reader.add_argument("--strict", action="store_true", help="fail if a file is refused")
 
     log = command("log-quality", _log_quality, "feed")
-    for logger in (quality, log):
+    for logger in (quality, load, log):
         logger.add_argument("--jdbc-url", required=logger is log, help="append the metrics here")
         logger.add_argument("--properties", type=Path, help="a JSON file of connection properties")
 

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.datasets import clean_rows
 from paysieve.plans import jobs
-from paysieve.sources.parquet import store
 from paysieve.sources.scratch import scratch_path
 
 
 def clean_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the distinct, complete transactions with a positive amount."""
-    return store(clean_rows(spark, data_dir), output or scratch_path(spark, "clean"))
+    output = output or scratch_path(spark, "clean")
+    return jobs.store_clean_table(clean_rows(spark, data_dir), output)
 
 
 def region_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

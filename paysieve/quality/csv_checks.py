@@ -9,28 +9,34 @@ from pyspark.sql import types as T
 from paysieve.functions.columns import computed_once
 from paysieve.functions.parsing import convert, from_iso_text, is_number, to_whole_number
 from paysieve.schema import TRANSACTION_SCHEMA
-from paysieve.sources.csv_files import ORIGIN, CsvFiles, split_fields, with_declared_fields
+from paysieve.sources.csv_files import (
+    ORIGIN,
+    CsvFiles,
+    CsvLines,
+    split_fields,
+    with_declared_fields,
+)
 
 # Each of the first three types holds every value of the types before it.
 _TYPES = ["int", "bigint", "double", "timestamp", "string"]
 _INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = range(len(_TYPES))
 
 
-def header_check(csv: CsvFiles) -> DataFrame:
+def header_check(csv: CsvLines) -> DataFrame:
     """Each file's missing and extra columns, its records, and how many have a wrong width."""
-    ragged = (
-        csv.records.where(F.size(split_fields(F.col("line"))) != F.size("header"))
-        .groupBy("file_id")
-        .agg(F.count("*").alias("ragged_count"))
+    is_ragged = F.size(split_fields(F.col("line"))) != F.col("width")
+    counts = csv.lines.groupBy("file_id").agg(
+        F.count("*").alias("filled"), F.count_if(is_ragged).alias("ragged_count")
     )
     extra = F.filter("header", lambda name: ~name.isin(TRANSACTION_SCHEMA.names))
-    return csv.files.join(ragged, "file_id", "left").select(
+    files = csv.files.join(counts, "file_id", "left").fillna(0, ["filled", "ragged_count"])
+    return files.select(
         "file_id",
         "accepted",
         "missing_columns",
         extra.alias("extra_columns"),
-        "record_count",
-        F.coalesce("ragged_count", F.lit(0)).alias("ragged_count"),
+        (F.col("filled") - (F.size("header") > 0).cast("int")).alias("record_count"),
+        "ragged_count",
     )
 
 
@@ -46,7 +52,7 @@ def quarantine(csv: CsvFiles) -> DataFrame:
         if not isinstance(field.dataType, T.StringType)
     ]
     misshapen = F.when(~F.col("accepted"), "refused_file").when(
-        F.size("fields") != F.size("header"), "field_count"
+        F.size("fields") != F.col("width"), "field_count"
     )
     bad_column = F.when(misshapen.isNull(), F.coalesce(*failures))
     checked = with_declared_fields(csv.records).select(

@@ -51,10 +51,21 @@ def quality_report(
     Everything comes from one scan and one large shuffle: equal rows are collapsed, and each
     metric is a sum weighted by the number of copies.
     """
+    return counted_quality_report(count_copies(table, _COPIES), _COPIES, amount, mode, by)
+
+
+def counted_quality_report(
+    table: DataFrame,
+    count: str = "copies",
+    amount: str = "amount",
+    mode: Mode = "row_exact",
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """``quality_report`` of distinct rows that have their number of copies in ``count``."""
     if mode not in get_args(Mode):
         raise ValueError(f"mode must be one of {get_args(Mode)}, not {mode!r}")
-    copies = F.col(_COPIES)
-    nulls = null_cells(name for name in table.columns if name not in by)
+    copies = F.col(count)
+    nulls = null_cells(name for name in table.columns if name not in [*by, count])
     total, null_count, duplicates = _total(copies), _total(copies * nulls), _total(copies - 1)
     if mode == "row_exact":
         broken = is_invalid(table, amount)
@@ -65,7 +76,7 @@ def quality_report(
         invalid = _total(copies * ((number < 0).cast("int") + 1))
         valid = total - null_count - duplicates - invalid
     values = [total, null_count, duplicates, invalid, valid, conformity(valid, total)]
-    return count_copies(table, _COPIES).groupBy(*by).agg(*named(**dict(zip(METRICS, values))))
+    return table.groupBy(*by).agg(*named(**dict(zip(METRICS, values))))
 
 
 def quality_by_delivery(feed: DataFrame) -> DataFrame:

@@ -10,25 +10,40 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from paysieve import CsvFiles, MissingColumnsError
+from paysieve import CsvDelivery, CsvFiles, MissingColumnsError
+from paysieve.operators import joins
+from paysieve.plans import jobs
 from paysieve.quality.csv_checks import header_check, infer_types, quarantine
 from paysieve.schema import COLUMNS
-from paysieve.sources.csv_files import first_records, read_uniform_csv, split_fields
+from paysieve.sources import text_files
+from paysieve.sources.csv_files import read_uniform_csv, split_fields
 from tests.support import (
     HEADER,
     assert_same_rows,
     csv_line,
     dicts,
+    executed_plan,
     payment,
     settings,
     table,
     tuples,
+    work_done,
     write_lines,
 )
 
 FILE_NAME = "substring_index(file_id, '/', -1)"
 
 
+@pytest.fixture(params=["small", "large"])
+def any_file_size(request, monkeypatch):
+    if request.param == "large":
+        monkeypatch.setattr(text_files, "SMALL_FILE_BYTES", 0)
+
+
+def first_records(spark, path: str, count: int = 20):
+    return CsvDelivery(spark, path).first_records(count)
+
+
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_splitting_undoes_a_csv_writer(spark, quoting):
     values = ["", " ", "a", ",", '"', '""', '","', "a\\", "$1", 'é,"' * 5000]
@@ -39,7 +54,7 @@ def test_splitting_undoes_a_csv_writer(spark, quoting):
     assert [fields for (fields,) in tuples(lines.select(split_fields(F.col("line"))))] == records
 
 
-def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, any_file_size):
     backwards = COLUMNS[::-1]
     write_lines(tmp_path / "plain.csv", HEADER, csv_line())
     awkward_path = tmp_path / "sub folder" / "back[wards].csv"
@@ -62,15 +77,34 @@ def test_line_numbers_run_on_across_file_splits(spark, tmp_path):
         numbers = tuples(files.typed().select("line_no", "amount"))
     assert len(numbers) == 319 + 5 + 71
     assert all(line_no == amount for line_no, amount in numbers)
-    assert_same_rows(files.files.select("record_count"), [(319,), (5,), (71,)])
+    assert_same_rows(header_check(files).select("record_count"), [(319,), (5,), (71,)])
 
 
-def test_lines_are_never_misnumbered_when_the_splits_change(spark, tmp_path):
-    write_lines(tmp_path / "a.csv", HEADER, *[csv_line()] * 100)
-    files = CsvFiles.from_folder(spark, str(tmp_path))
+def test_no_result_depends_on_the_splits_and_no_setting_changes(spark, tmp_path, any_file_size):
+    write_lines(tmp_path / "a.csv", HEADER, *[csv_line(amount=no) for no in range(2, 102)], HEADER)
+    before = spark.conf.getAll
+    files, delivery = CsvFiles.from_folder(spark, str(tmp_path)), CsvDelivery(spark, str(tmp_path))
+    assert spark.conf.getAll == before
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        with pytest.raises(Exception, match="changed while they were being read"):
-            files.typed().collect()
+        assert files.typed().where("line_no = amount").count() == delivery.clean().count() == 100
+        assert tuples(delivery.counted_text().groupBy().sum("copies")) == [(101,)]
+
+
+@pytest.mark.parametrize("job", [jobs.store_clean, jobs.measure_quality])
+def test_a_job_reads_each_record_once(spark, tmp_path, job):
+    write_lines(tmp_path / "a.csv", HEADER, *map(f"{csv_line()},{{}}".format, range(500_000)))
+    with work_done(spark) as work:
+        job(CsvDelivery(spark, str(tmp_path / "a.csv")), str(tmp_path / "out"))
+    assert 500_000 < work["read"] < 600_000
+
+
+def test_lines_are_not_shuffled_when_the_files_are_many(spark, tmp_path, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 3)
+    for number, columns in enumerate([COLUMNS] * 4 + [COLUMNS[::-1], COLUMNS[1:]], 1):
+        write_lines(tmp_path / f"{number}.csv", ",".join(columns), csv_line(columns, amount=number))
+    cleaned = CsvDelivery(spark, str(tmp_path)).clean()
+    assert_same_rows(cleaned.select("amount"), [(1.0,), (2.0,), (3.0,), (4.0,), (5.0,)])
+    assert "SortMergeJoin" not in executed_plan(cleaned)
 
 
 def test_a_file_that_lacks_a_column_is_refused_by_name(spark, tmp_path, caplog):
@@ -87,16 +121,34 @@ def test_a_file_that_lacks_a_column_is_refused_by_name(spark, tmp_path, caplog):
 def test_missing_input_is_an_error(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError, match="Cannot read CSV input"):
         CsvFiles.from_folder(spark, str(tmp_path / name))
+    with pytest.raises(FileNotFoundError, match="Cannot read CSV input"):
+        CsvDelivery(spark, str(tmp_path / name))
 
 
-def test_the_preview_passes_over_useless_files_and_leaves_later_ones_shut(spark, tmp_path):
+def test_the_preview_passes_over_useless_files_but_not_over_unreadable_ones(spark, tmp_path):
     write_lines(tmp_path / "00.csv", "other,columns", "1,2")
     write_lines(tmp_path / "01.csv", HEADER)
     for number in range(2, 20):
         write_lines(tmp_path / f"{number:02}.csv", HEADER, "", csv_line(), csv_line())
-    (tmp_path / "99.csv.gz").write_bytes(b"not gzip")
     first = first_records(spark, str(tmp_path), 3).selectExpr(FILE_NAME, "line_no")
     assert tuples(first) == [("02.csv", 3), ("02.csv", 4), ("03.csv", 3)]
+    (tmp_path / "99.csv.gz").write_bytes(b"not gzip")
+    with pytest.raises(OSError, match=r"Cannot read \S+99.csv.gz: .*EOFException"):
+        first_records(spark, str(tmp_path), 3)
+
+
+def test_files_of_any_layout_are_shown_under_their_own_headers(spark, tmp_path, capsys):
+    write_lines(tmp_path / "a.csv", 'x,"y",x', "", '1,""', "1,2,3,4", "not shown")
+    write_lines(tmp_path / "b.csv", "only,header")
+    write_lines(tmp_path / "c.csv", " ", "1,2")
+    shown = jobs.inspect_files(CsvDelivery(spark, str(tmp_path)), 2)
+    assert tuples(shown.orderBy("file_id", "line_no").drop("file_id")) == [
+        (3, ["x", "y", "x"], ["1", None, None], 3),
+        (4, ["x", "y", "x"], ["1", "2", "3"], 3),
+        (None, ["only", "header"], None, 0),
+        (2, [], [], 1),
+    ]
+    assert "a.csv: 3 records\nline | x | y | x\n3 | 1 | NULL | NULL\n" in capsys.readouterr().out
 
 
 def test_the_preview_reads_past_any_number_of_blank_lines_and_files(spark, tmp_path):
@@ -119,6 +171,7 @@ def test_checks_of_a_folder(spark, tmp_path):
         header_check(files).drop("file_id"),
         [(True, [], [], 4, 1), (False, COLUMNS, ["n", "big", "x", "when", "none"], 1, 0)],
     )
+    assert_same_rows(header_check(CsvDelivery(spark, str(tmp_path))), header_check(files))
     assert_same_rows(
         quarantine(files).select("line_no", "reason", "bad_column"),
         [
