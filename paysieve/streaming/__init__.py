@@ -2,5 +2,6 @@
 
 A copy or a late row may turn up at any time and must still be handled exactly, so no
 watermark could ever free a state store. The jobs keep their state in Parquet instead, mostly
-divided by day, and a micro-batch reads and rewrites only the parts that its rows concern.
+divided by day, and a micro-batch scans only the parts that its rows fall in. Of those it
+shuffles only the rows that share a key with its own, and it writes only what changes.
 """

@@ -8,12 +8,14 @@ from pyspark.sql import types as T
 
 from paysieve.functions.columns import named, null_cells
 from paysieve.functions.utc import utc_day
-from paysieve.operators.cleaning import clean
 from paysieve.operators.combining import union_by_name
+from paysieve.operators.joins import concerned
+from paysieve.plans.jobs import store_refusals
 from paysieve.quality.metrics import COUNTS, conformity, is_invalid
 from paysieve.schema import COLUMNS, RAW_SCHEMA
-from paysieve.sources.csv_files import CsvFiles
+from paysieve.sources.csv_files import CsvDelivery, EmptyDeliveryError
 from paysieve.sources.daily_table import DailyTable
+from paysieve.sources.text_files import literal_path
 from paysieve.streaming.job import StreamJob
 
 _ORIGINALS_SCHEMA = T.StructType([*RAW_SCHEMA]).add("batch_no", "integer").add("ousted", "integer")
@@ -25,8 +27,8 @@ _METRICS_SCHEMA = ", ".join(
 class CsvCleaner(StreamJob):
     """Adds the clean records of arriving CSV files to a Parquet table, each one once.
 
-    A file that lacks a declared column is logged and skipped. The table is its own state: a
-    replayed micro-batch finds its rows stored and adds only those that are missing.
+    A file that lacks a declared column is skipped and listed in ``refused_files``. The table is
+    its own state: a replayed micro-batch finds its rows stored and adds only the missing ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -34,8 +36,14 @@ class CsvCleaner(StreamJob):
         self.table = DailyTable(spark, f"{self.folder}/clean")
 
     def absorb(self, batch: DataFrame, version: int) -> None:
-        records = CsvFiles.from_text(batch).typed()
-        self.table.append(self.table.unseen(clean(records.select(COLUMNS))))
+        # A micro-batch has one row per file, and the stream bounds the number of its files.
+        paths = [literal_path(file_id) for (file_id,) in batch.collect()]
+        try:
+            csv = CsvDelivery(self.spark, paths).screen()
+        except EmptyDeliveryError:
+            return
+        self.table.append(self.table.unseen(csv.clean()))
+        store_refusals(csv, f"{self.folder}/refused_files/batch={version}")
 
     def result(self) -> DataFrame:
         return self.table.read().select(COLUMNS)
@@ -82,7 +90,8 @@ class QualityMonitor(StreamJob):
     def _new_originals(self, batch: DataFrame, version: int) -> DataFrame:
         """Rows first seen in ``batch``, or seen in a lower batch than the ``ousted`` one."""
         days = self._originals.parts_hit_by(batch, version - 1)
-        known = self._originals.read(version - 1, days).select(*COLUMNS, *named(ousted="batch_no"))
+        stored = concerned(self._originals.read(version - 1, days), batch, COLUMNS)
+        known = stored.select(*COLUMNS, *named(ousted="batch_no"))
         return (
             union_by_name([batch.select(*COLUMNS, "batch_no"), known])
             .groupBy(COLUMNS)

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from paysieve.operators.cleaning import usable
 from paysieve.schema import COLUMNS, FEED_SCHEMA
-from paysieve.sources.csv_files import with_file_position
-from paysieve.sources.versioned_table import VersionedTable
+from paysieve.sources.scratch import scratch_scope
+from paysieve.sources.versioned_table import ChangingTable, VersionedTable
 
 # Bounds the work that a restart repeats, however large the backlog.
 FILES_PER_BATCH = 10_000
@@ -23,8 +23,10 @@ def feed_stream(spark: SparkSession, path: str, max_files: int = FILES_PER_BATCH
 
 
 def csv_stream(spark: SparkSession, path: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
-    """The lines of the CSV files that land in a folder. A micro-batch holds whole files."""
-    return with_file_position(_reader(spark, max_files).text(path, recursiveFileLookup=True))
+    """The ``file_id`` of each file with content that lands in a folder. No file is opened yet."""
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    files = _reader(spark, max_files).load(path, "binaryFile", schema, recursiveFileLookup=True)
+    return files.where("length > 0").selectExpr("_metadata.file_path AS file_id")
 
 
 def usable_transactions(messages: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ class StreamJob(ABC):
         """Run a micro-batch every ``interval``; without one, stop once nothing is waiting."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(self.absorb)
+            stream.writeStream.foreachBatch(self._absorb_and_tidy_up)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -67,6 +69,13 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def _absorb_and_tidy_up(self, batch: DataFrame, version: int) -> None:
+        with scratch_scope(self.spark):
+            self.absorb(batch, version)
+
+    def _changing_table(self, name: str, schema: str, part: Column | None = None) -> ChangingTable:
+        return ChangingTable(self.spark, f"{self.folder}/{name}", schema, part)
+
     def _table(
         self, name: str, schema: T.StructType | str, part: Column | None = None
     ) -> VersionedTable:

@@ -49,43 +49,45 @@ class HourlyRegionRisk(StreamJob):
         super().__init__(spark, folder)
         self.late_messages = self._table("late_messages", FEED_SCHEMA, utc_day("arrived_at"))
         self._seen = self._table("seen", TRANSACTION_SCHEMA, utc_day())
-        self._hours = self._table("hours", _HOURS_SCHEMA, utc_day("hour_start"))
+        self._hours = self._changing_table("hours", _HOURS_SCHEMA, utc_day("hour_start"))
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         late = micros_between("timestamp", "arrived_at") > micros(ALLOWED_DELAY)
         self.late_messages.commit(version, batch.where(late))
         fresh = self._seen.commit_unseen(version, usable_transactions(batch.where(~late)))
-        stored = self._hours.read(version - 1, fresh.parts).drop("avg_risk_score")
+        key = ["hour_start", REGION]
         added = risk_totals(fresh.rows, hour_start().alias("hour_start"), REGION)
-        hours = add_up_risk(added.unionByName(stored), "hour_start", REGION)
-        self._hours.commit(version, hours, replacing=fresh.parts)
+        stored = self._hours.concerned_by(added, key, version - 1, fresh.parts)
+        hours = add_up_risk(added.unionByName(stored.drop("avg_risk_score")), *key)
+        self._hours.change(version, stored, hours)
 
     def result(self) -> DataFrame:
-        return self._hours.read().drop("risk_sum")
+        return self._hours.current().drop("risk_sum")
 
 
 class SenderSessions(StreamJob):
     """Keeps each sender's bursts of payments; a gap of more than 30 minutes ends a burst.
 
-    Sessions are stored by their first and last day, so a late row reopens only those that
-    reach its own or a neighboring day, and can join two of them.
+    Sessions are stored by their first and last day, so a late row reopens only those of its
+    sender that reach its own or a neighboring day, and can join two of them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         days = F.concat_ws("_", period_no("first_at", DAY), period_no("last_at", DAY))
         self._seen = self._table("seen", TRANSACTION_SCHEMA, period_no("timestamp", DAY))
-        self._sessions = self._table("sessions", _SESSIONS_SCHEMA, days)
+        self._sessions = self._changing_table("sessions", _SESSIONS_SCHEMA, days)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         fresh = self._seen.commit_unseen(version, usable_transactions(batch))
         days = sorted(map(int, fresh.parts))
-        reopened = [span for span in self._sessions.parts(version - 1) if _borders(span, days)]
-        pieces = _session_pieces(fresh.rows).unionByName(self._sessions.read(version - 1, reopened))
-        self._sessions.commit(version, _join_pieces(pieces), replacing=reopened)
+        spans = [span for span in self._sessions.parts(version - 1) if _borders(span, days)]
+        reopened = self._sessions.concerned_by(fresh.rows, ["sending_address"], version - 1, spans)
+        pieces = _session_pieces(fresh.rows).unionByName(reopened)
+        self._sessions.change(version, reopened, _join_pieces(pieces))
 
     def result(self) -> DataFrame:
-        return self._sessions.read()
+        return self._sessions.current()
 
 
 class AmountAlerts(StreamJob):

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import named
 from paysieve.functions.payments import is_type
 from paysieve.functions.utc import DAY, micros, micros_between, period_no
+from paysieve.operators.joins import concerned
 from paysieve.operators.ranking import rows_at_max, top
 from paysieve.reports.sales import TOP_SALES, sale_lines
 from paysieve.schema import REFUND, SALE, TRANSACTION_SCHEMA
+from paysieve.sources.scratch import materialize
 from paysieve.streaming.job import StreamJob, usable_transactions
 
 _REPORT_SCHEMA = "data DATE, amount DOUBLE, receiving_address STRING"
@@ -46,33 +48,28 @@ class LatestTopSales(StreamJob):
 
 
 class LatestSalePerReceiver(StreamJob):
-    """Keeps each address's most recent sale: the largest of its instant, then by first sender.
+    """Keeps each address's most recent sale: the largest of its instant, then by first sender."""
 
-    Addresses are hashed into ``buckets``, and only those that receive a sale are rewritten.
-    The number must stay the same for the life of the folder.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        bucket = F.pmod(F.xxhash64("receiving_address"), F.lit(buckets))
-        self._latest = self._table("latest_sales", _LATEST_SCHEMA, bucket)
+        self._latest = self._changing_table("latest_sales", _LATEST_SCHEMA)
 
     def absorb(self, batch: DataFrame, version: int) -> None:
         details = ["timestamp", "amount", "sending_address"]
         sales = usable_transactions(batch).where(is_type(SALE))
-        buckets = self._latest.parts_hit_by(sales, version - 1)
+        stored = self._latest.concerned_by(sales, ["receiving_address"], version - 1)
         preference = F.struct(-F.unix_micros("timestamp"), -F.col("amount"), "sending_address")
         latest = (
             sales.select("receiving_address", *details)
-            .unionByName(self._latest.read(version - 1, buckets))
+            .unionByName(stored)
             .groupBy("receiving_address")
             .agg(F.min_by(F.struct(*details), preference).alias("sale"))
             .select("receiving_address", "sale.*")
         )
-        self._latest.commit(version, latest, replacing=buckets)
+        self._latest.change(version, stored, latest)
 
     def result(self) -> DataFrame:
-        return self._latest.read()
+        return self._latest.current()
 
 
 class RefundMatcher(StreamJob):
@@ -89,7 +86,7 @@ class RefundMatcher(StreamJob):
             f"{_DEAL_SCHEMA}, is_refund BOOLEAN, timestamp TIMESTAMP",
             period_no("timestamp", DAY),
         )
-        self._pairs = self._table(
+        self._pairs = self._changing_table(
             "pairs",
             f"{_DEAL_SCHEMA}, refund_at TIMESTAMP, sale_at TIMESTAMP",
             period_no("refund_at", DAY),
@@ -99,12 +96,14 @@ class RefundMatcher(StreamJob):
         fresh = self._events.commit_unseen(version, _deal_events(usable_transactions(batch)))
         refund_days = {int(day) + later for day in fresh.parts for later in (0, 1)}
         sale_days = {day - earlier for day in refund_days for earlier in (0, 1)}
-        refunds = self._events.read(version, map(str, refund_days)).where("is_refund")
-        sales = self._events.read(version, map(str, sale_days)).where("NOT is_refund")
-        self._pairs.commit(version, _match(refunds, sales), replacing=map(str, refund_days))
+        events = self._events.read(version, map(str, sale_days))
+        deals = materialize(concerned(events, fresh.rows, _DEAL))
+        refunds = deals.where(F.col("is_refund") & period_no("timestamp", DAY).isin(refund_days))
+        stored = self._pairs.concerned_by(fresh.rows, _DEAL, version - 1, map(str, refund_days))
+        self._pairs.change(version, stored, _match(refunds, deals.where("NOT is_refund")))
 
     def result(self) -> DataFrame:
-        return self._pairs.read()
+        return self._pairs.current()
 
 
 def _deal_events(transactions: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 
 from paysieve.datasets import clean_rows
 from paysieve.schema import COLUMNS, FEED_SCHEMA
+from paysieve.sources.folder import Folder
+from paysieve.sources.scratch import scratch_path
 from paysieve.statements import statement_of
 from paysieve.streaming import queries
 from paysieve.streaming.intake import CsvCleaner, QualityMonitor
@@ -25,7 +27,9 @@ from tests.support import (
     csv_line,
     failing_publication,
     message,
+    table,
     tuples,
+    work_done,
     write_lines,
     write_parquet,
 )
@@ -139,3 +143,38 @@ def test_csv_files_are_cleaned_exactly_once(spark, tmp_path, caplog):
         running.stop()
     assert_same_rows(job.catch_up(stream).select("amount"), [(5.0,), (6.0,), (7.0,)])
     assert "2.csv lacks required columns: timestamp" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "kind", [QualityMonitor, HourlyRegionRisk, LatestSalePerReceiver, SenderSessions, RefundMatcher]
+)
+def test_a_micro_batch_shuffles_and_writes_only_what_it_concerns(spark, tmp_path, like_a_cluster, kind):
+    def messages(deals: range, minutes: int):
+        rows = []
+        for no in deals:
+            details = {"timestamp": at(minutes=minutes), "location_region": f"region {no}"}
+            rows.append(message(no, 1, f"buyer {no}", f"shop {no}", **details))
+            refund = message(no, 1, f"shop {no}", f"buyer {no}", **details)
+            rows.append(refund | {"transaction_type": "refund"})
+        return table(spark, rows, FEED_SCHEMA)
+
+    job = kind(spark, str(tmp_path))
+    job.absorb(messages(range(20_000), 0), 0)
+    with work_done(spark) as work:
+        job.absorb(messages(range(0, 20_000, 200), 1), 1)
+    assert 0 < work["written"] < 2_000 and work["shuffled"] < 4_000
+
+
+def test_the_csv_cleaner_shuffles_no_history_and_leaves_no_scratch(spark, tmp_path, like_a_cluster):
+    job, inbox = CsvCleaner(spark, str(tmp_path / "job")), tmp_path / "in"
+    write_lines(inbox / "odd [name] 100%.csv", HEADER, *[csv_line(amount=no) for no in range(20_000)])
+    write_lines(inbox / "empty.csv")
+    scratch = Folder(spark, scratch_path(spark, "probe").rpartition("/")[0])
+    before = scratch.names()
+    assert job.catch_up(csv_stream(spark, str(inbox), max_files=1)).count() == 19_999
+    assert sorted(scratch.names()) == sorted(before)
+
+    write_lines(inbox / "new.csv", HEADER, *[csv_line(amount=no) for no in range(19_900, 20_100)])
+    with work_done(spark) as work:
+        job.absorb(table(spark, [{"file_id": (inbox / "new.csv").as_uri()}], "file_id STRING"), 1)
+    assert job.result().count() == 20_099 and work["written"] + work["shuffled"] < 2_000
