@@ -50,9 +50,8 @@ class AttributeHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         sightings = f"{_SENDER} STRING, timestamp TIMESTAMP, {_STATE}"
-        versions = (
-            f"{_SENDER} STRING, version_no BIGINT, {_STATE}, valid_from TIMESTAMP, valid_to TIMESTAMP"
-        )
+        validity = "valid_from TIMESTAMP, valid_to TIMESTAMP"
+        versions = f"{_SENDER} STRING, version_no BIGINT, {_STATE}, {validity}"
         self._sightings = VersionedTable(spark, f"{folder}/sightings", sightings)
         self._versions = ChangingTable(spark, f"{folder}/history", versions)
 

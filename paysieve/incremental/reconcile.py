@@ -63,7 +63,7 @@ def _around(days: list[int]) -> Column:
         return F.lit(False)
     time = F.col("timestamp")
     within = (time >= start(min(days))) & (time < start(max(days) + 1))
-    gaps = [(day + 1, following) for day, following in pairwise(sorted(days)) if following > day + 1]
+    gaps = [(day + 1, later) for day, later in pairwise(sorted(days)) if later > day + 1]
     for first, end in sorted(gaps, key=lambda gap: gap[0] - gap[1])[:_SKIPPED_GAPS]:
         within &= (time < start(first)) | (time >= start(end))
     return within

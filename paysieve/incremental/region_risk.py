@@ -42,7 +42,7 @@ class RegionRiskHistory:
         reported = {int(part) for part in self._reports.parts(version) if part != NO_PART}
         for number in pending.keys() - reported:
             if number < max(reported, default=number):
-                raise BatchOrderError(f"Batch {number} comes after batch {max(reported)} was reported")
+                raise BatchOrderError(f"Batch {number} comes after the report on {max(reported)}")
 
         arrived = feed.where(F.col("batch_no").isin(*pending))
         # Rows that earlier runs merged may lie on any day; file statistics skip the other rows.

@@ -43,7 +43,7 @@ class Scorecard:
 
     @classmethod
     def fit(cls, clean: DataFrame, label: Column, estimator: Predictor) -> Scorecard:
-        """Fit a linear MLlib ``estimator`` to every row of ``clean`` whose ``label`` is not null."""
+        """Fit a linear MLlib ``estimator`` to every row of ``clean`` that has a ``label``."""
         flags = {name: F.concat_ws(" ", F.lit(name), _bucket(name)) for name in CATEGORIES}
         rows, measured = materialize_and_measure(
             clean.select("timestamp", *named(**_logarithms(), **flags, label=label.cast("double"))),

@@ -19,6 +19,8 @@ from paysieve.sources.scratch import materialize
 SLICE = "slice_no"
 PLACE = "place_no"
 ROWS_PER_SLICE = 2**15
+# Spark's increasing ids hold the partition above this many bits of row number.
+ROW_NUMBER_BITS = 33
 
 _HORIZONS_PER_SLICE = 3
 

@@ -8,19 +8,18 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import islice
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark import RDD
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
 from paysieve.operators.joins import Lookup
-from paysieve.operators.ordered import before_here
-from paysieve.sources.scratch import materialize
+from paysieve.operators.ordered import ROW_NUMBER_BITS, before_here
+from paysieve.sources.scratch import materialize, scratch_path
 
 Paths = str | list[str]
 
@@ -83,15 +82,12 @@ class TextFiles:
         )
         if self.lines.where(wanted & ~is_small).isEmpty():
             return of_small_files
-
-        def top(rows: Iterator[Row]) -> list[tuple]:
-            numbered = enumerate(islice(rows, count), 1)
-            return [(row.file_id, no, row.line) for no, row in numbered if row.split_start == 0]
-
-        # Only an RDD can stop reading each of its partitions early.
         large = _scan(_with_one_file_per_task(self._spark), self._paths).where(wanted & ~is_small)
-        schema = "file_id STRING, line_no BIGINT, line STRING"
-        return of_small_files.union(self._spark.createDataFrame(large.rdd.mapPartitions(top), schema))
+        line_no = F.monotonically_increasing_id() % 2**ROW_NUMBER_BITS + 1
+        tops = _top_of_each_partition(large, count).withColumn("line_no", line_no)
+        path = scratch_path(self._spark, "tops")
+        tops.where("split_start = 0").hint("rebalance").write.parquet(path)
+        return of_small_files.union(self._spark.read.schema(of_small_files.schema).parquet(path))
 
     def numbered(self) -> DataFrame:
         """All lines with their ``line_no``, at the price of a copy in scratch space.
@@ -133,6 +129,17 @@ def _with_one_file_per_task(spark: SparkSession) -> SparkSession:
     to_frame, side = RDD.toDF, spark.newSession()
     # Each new session claims this method, which should stay with the caller's.
     RDD.toDF = to_frame
-    for key, value in [*spark.conf.getAll.items() - side.conf.getAll.items(), *_WHOLE_FILES.items()]:
+    inherited = dict(spark.conf.getAll.items() - side.conf.getAll.items())
+    for key, value in (inherited | _WHOLE_FILES).items():
         side.conf.set(key, value)
     return side
+
+
+def _top_of_each_partition(rows: DataFrame, count: int) -> DataFrame:
+    """The half of ``limit`` that stops each task early. DataFrames have no method for it, and
+    Spark feeds a Python function its whole partition even after it has returned.
+    """
+    spark = rows.sparkSession
+    per_task = rows.limit(count)._jdf.queryExecution().analyzed().child()
+    dataset = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(dataset.ofRows(spark._jsparkSession, per_task), spark)

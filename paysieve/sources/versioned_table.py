@@ -118,7 +118,7 @@ class VersionedTable:
 
     def _compacted(self, folders: _Folders, version: int) -> _Folders:
         for merges in count():
-            alike = {p: [n for n in names if n.count("+") == merges] for p, names in folders.items()}
+            alike = {p: [name for name in folders[p] if name.count("+") == merges] for p in folders}
             crowded = {p: names for p, names in alike.items() if len(names) >= MAX_FOLDERS_PER_PART}
             if not crowded:
                 return folders
@@ -187,9 +187,13 @@ class ChangingTable(VersionedTable):
         return self._condensed(self.read()).drop("sign")
 
     def concerned_by(
-        self, arrivals: DataFrame, on: Sequence[str], version: int, parts: Iterable[str] | None = None
+        self,
+        arrivals: DataFrame,
+        on: Sequence[str],
+        version: int,
+        parts: Iterable[str] | None = None,
     ) -> DataFrame:
-        """The rows of ``version`` that ``arrivals`` may change, for agreeing with them in ``on``."""
+        """The rows of ``version`` that agree in ``on`` with any of ``arrivals``."""
         stored = self.read(version, parts)
         rows = self._condensed(concerned(stored, arrivals, on)).drop("sign")
         return materialize(rows) if stored.inputFiles() else rows

@@ -92,13 +92,13 @@ def test_no_result_depends_on_the_splits_and_no_setting_changes(spark, tmp_path,
 
 @pytest.mark.parametrize("job", [jobs.store_clean, jobs.measure_quality])
 def test_a_job_reads_each_record_once(spark, tmp_path, job):
-    write_lines(tmp_path / "a.csv", HEADER, *map(f"{csv_line()},{{}}".format, range(500_000)))
+    write_lines(tmp_path / "a.csv", HEADER, *[csv_line()] * 100_000)
     with work_done(spark) as work:
         job(CsvDelivery(spark, str(tmp_path / "a.csv")), str(tmp_path / "out"))
-    assert 500_000 < work["read"] < 600_000
+    assert 100_000 < work["read"] < 100_100
 
 
-def test_lines_are_not_shuffled_when_the_files_are_many(spark, tmp_path, like_a_cluster, monkeypatch):
+def test_many_files_do_not_make_lines_shuffle(spark, tmp_path, like_a_cluster, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 3)
     for number, columns in enumerate([COLUMNS] * 4 + [COLUMNS[::-1], COLUMNS[1:]], 1):
         write_lines(tmp_path / f"{number}.csv", ",".join(columns), csv_line(columns, amount=number))

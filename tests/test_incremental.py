@@ -148,7 +148,9 @@ def test_a_late_batch_is_refused_if_a_later_one_has_its_rows(spark, tmp_path):
     assert_same_rows(credited, [(10.0, None), (7.0, 3), (8.0, 2)])
 
 
-@pytest.mark.parametrize(("kind", "update"), [(MergedTable, MergedTable.merge), (DailyTable, backfill)])
+@pytest.mark.parametrize(
+    ("kind", "update"), [(MergedTable, MergedTable.merge), (DailyTable, backfill)]
+)
 def test_a_table_without_day_folders_is_refused(spark, tmp_path, kind, update):
     write_parquet(tmp_path / "part-0.parquet", [payment()], TRANSACTION_SCHEMA)
     with pytest.raises(FileExistsError, match="not stored by day"):

@@ -148,7 +148,7 @@ def test_csv_files_are_cleaned_exactly_once(spark, tmp_path, caplog):
 @pytest.mark.parametrize(
     "kind", [QualityMonitor, HourlyRegionRisk, LatestSalePerReceiver, SenderSessions, RefundMatcher]
 )
-def test_a_micro_batch_shuffles_and_writes_only_what_it_concerns(spark, tmp_path, like_a_cluster, kind):
+def test_a_micro_batch_moves_only_what_it_concerns(spark, tmp_path, like_a_cluster, kind):
     def messages(deals: range, minutes: int):
         rows = []
         for no in deals:
@@ -167,7 +167,8 @@ def test_a_micro_batch_shuffles_and_writes_only_what_it_concerns(spark, tmp_path
 
 def test_the_csv_cleaner_shuffles_no_history_and_leaves_no_scratch(spark, tmp_path, like_a_cluster):
     job, inbox = CsvCleaner(spark, str(tmp_path / "job")), tmp_path / "in"
-    write_lines(inbox / "odd [name] 100%.csv", HEADER, *[csv_line(amount=no) for no in range(20_000)])
+    history = [csv_line(amount=no) for no in range(20_000)]
+    write_lines(inbox / "odd [name] 100%.csv", HEADER, *history)
     write_lines(inbox / "empty.csv")
     scratch = Folder(spark, scratch_path(spark, "probe").rpartition("/")[0])
     before = scratch.names()

@@ -41,7 +41,8 @@ def test_a_trailing_hour_leaves_out_its_start_and_the_first_peak_wins(run):
     sent = [("a", 1.0, at()), ("a", 2.0, at(hours=1)), ("c", 1.0, at())]
     sent += [("c", 2.0, almost), ("c", 4.0, almost), ("c", 8.0, at(hours=1))]
     rows = [payment(sender, "b", amount, time) for sender, amount, time in sent]
-    assert_same_rows(run(timing.sender_velocity, rows), [("a", 1, at(), 1.0), ("c", 3, almost, 7.0)])
+    expected = [("a", 1, at(), 1.0), ("c", 3, almost, 7.0)]
+    assert_same_rows(run(timing.sender_velocity, rows), expected)
 
 
 def test_hops_at_one_instant_and_after_exactly_an_hour(run):
@@ -69,7 +70,8 @@ def test_money_is_passed_on_strictly_later_and_within_the_hour(run):
 def test_outliers_lie_strictly_above_a_finite_fence(run):
     # Ranks 2 and 6 of eight give the fence 6 + 3 * (6 - 2) = 18.
     rows = [payment(amount=float(amount)) for amount in (1, 2, 3, 4, 5, 6, 18, 18.01)]
-    rows += [payment(str(no), amount=a, location_region="south") for no, a in enumerate([1, INF, INF])]
+    southern = {"x": 1.0, "y": INF, "z": INF}
+    rows += [payment(who, "b", amount, location_region="south") for who, amount in southern.items()]
     expected = [(START, "a", "b", "north", "sale", 18.01, 18.0)]
     assert_same_rows(run(outliers.amount_outliers, rows), expected)
 
