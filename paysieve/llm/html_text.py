@@ -168,14 +168,16 @@ def _marks(node: Node) -> set[str]:
     marks = {node.tag} & _FURNITURE_TAGS
     if node.attributes:
         marks |= _FURNITURE_ROLES.intersection(node.attributes.get("role", "").split())
-        marks |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", _QUALIFIER.sub("", _names(node))))
+        words = re.findall("[a-z]+", _QUALIFIER.sub("", _names(node)))
+        marks |= _FURNITURE_WORDS.intersection(words)
     return marks
 
 
 def _names(node: Node) -> str:
     """The class names and id, in lower case. A heading's id only repeats its words."""
     own_id = "" if node.tag in HEADINGS else node.attributes.get("id", "")
-    return re.sub("(?<=[a-z])(?=[A-Z])", "-", f"{node.attributes.get('class', '')} {own_id}").lower()
+    names = f"{node.attributes.get('class', '')} {own_id}"
+    return re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower()
 
 
 def _is_main(node: Node) -> bool:

@@ -54,7 +54,7 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes of a page, the body first. Any string parses, however deep or broken."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("﻿"))
+    builder.feed(html.removeprefix("\ufeff"))
     builder.close()
     nodes = builder.nodes
     for place in reversed(range(len(nodes))):

@@ -68,7 +68,7 @@ class Condition:
 
 @dataclass(frozen=True)
 class DecisionList:
-    """Rules in order. The first whose conditions all hold rejects a text; if none does, it stays."""
+    """Rules in order. The first whose conditions all hold rejects a text."""
 
     rules: tuple[tuple[Condition, ...], ...] = ()
 

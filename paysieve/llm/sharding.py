@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import column, named, quoted, record
 from paysieve.llm.columns import bind
 from paysieve.operators.joins import Lookup
-from paysieve.operators.ordered import before_here
+from paysieve.operators.ordered import ROW_NUMBER_BITS, before_here
 from paysieve.sources.parquet import store
 from paysieve.sources.scratch import materialize
 
 # A number of equal shards, counted from 0, or the weight of each shard by its number.
 Shards = int | Mapping[int, float]
 
-# Spark's increasing ids hold the partition above this many bits of row number.
-_ROW_BITS = 33
-
 
 def shard_of(key: Column, shards: Shards) -> Column:
     """The shard of a key; each gets keys in proportion to its weight.
@@ -69,7 +66,7 @@ def assign_shards(records: DataFrame, shards: Shards, key: str = "doc_id") -> Da
         materialize(records.select(*named(row=F.struct("*"), **order)))
         .orderBy(*order)
         .select("row", "shard", F.monotonically_increasing_id().alias("place"))
-    ).withColumn("range", F.shiftright("place", _ROW_BITS))
+    ).withColumn("range", F.shiftright("place", ROW_NUMBER_BITS))
     earlier = F.sum("rows").over(before_here(Window.partitionBy("shard").orderBy("range")))
     offsets = Lookup(
         placed.groupBy("shard", "range")

@@ -23,7 +23,8 @@ ASKED, ANSWERED = ({"role": role, "content": text} for role, text in EXCHANGE)
 
 def converted(spark, records, **options) -> list[dict]:
     texts = [json.dumps(value) if isinstance(value, dict) else value for value in records]
-    rows = table(spark, [{"no": n, "record": t} for n, t in enumerate(texts)], "no INT, record STRING")
+    numbered = [{"no": no, "record": text} for no, text in enumerate(texts)]
+    rows = table(spark, numbered, "no INT, record STRING")
     return dicts(to_turns(with_extras(rows, "turns", "layout"), **options).orderBy("no"))
 
 
@@ -69,7 +70,9 @@ def test_records_without_a_mapping_are_kept_until_one_is_declared(spark):
     assert pairs(converted(spark, records, layouts=[tickets])[0]["turns"]) == EXCHANGE[:1]
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[a]", "[b]", "$c", escape="\\")])
+@pytest.mark.parametrize(
+    "template", [ChatTemplate(), ChatTemplate("[a]", "[b]", "$c", escape="\\")]
+)
 def test_hostile_texts_cannot_forge_turns(spark, template):
     markers = [template.start, template.separator, template.end]
     pieces = [*markers, *template.reserved, template.escape, *"<[$\\\n\U0001f600", "|end|>", "a]"]

@@ -66,7 +66,8 @@ def test_attention_finds_the_one_bad_passage(spark):
 
 def test_held_out_documents_of_the_sample(spark):
     folder = data_dir("sf0.01")
-    rows = dicts(queries.quality_scores(spark, folder).join(corpus.read_labels(spark, folder), "doc_id"))
+    scores = queries.quality_scores(spark, folder)
+    rows = dicts(scores.join(corpus.read_labels(spark, folder), "doc_id"))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 4 == 2) for row in rows)
     for label in (0, 1):
         own = [row for row in rows if row["held_out"] and row["quality"] == label]

@@ -35,7 +35,8 @@ def test_each_decision_takes_effect_on_the_sample(spark):
     unique = after["simhash_near_dedup"]
     assert unique.select("text").distinct().count() == unique.count() < len(by_rules & by_score)
     assert ids(after["source_mixing"]) < ids(unique)
-    assert_same_rows(docs.where("round_trips").select("doc_id"), after["source_mixing"].select("doc_id"))
+    intact = docs.where("round_trips").select("doc_id")
+    assert_same_rows(intact, after["source_mixing"].select("doc_id"))
 
 
 @pytest.mark.parametrize("name", STAGES)
@@ -46,7 +47,8 @@ def test_a_stage_takes_odd_rows(spark, name):
     texts = [*ODD_TEXTS, prose(Random(1), 100_000)]
     rows = [{"doc_id": no, "text": text} for no, text in enumerate(texts)]
     rows += [{"doc_id": None, "text": clean, "source": "web"}] * 2
-    docs = with_extras(table(spark, rows, DOCUMENTS), "score", "kept", "epoch", "document", "decoded")
+    clashing = ["score", "kept", "epoch", "document", "decoded"]
+    docs = with_extras(table(spark, rows, DOCUMENTS), *clashing)
 
     result = materialize(STAGES[name](spark, docs, folder))
     assert result.columns == docs.columns or name == "bpe_encoding"

@@ -21,7 +21,8 @@ CODES = "vec_id BIGINT, code ARRAY<BIGINT>"
 def plain_neighbors(codes: dict[int, int], asked, k: int) -> list[tuple]:
     rows = []
     for query in asked:
-        others = sorted(((codes[query] ^ c).bit_count(), no) for no, c in codes.items() if no != query)
+        distances = {no: (codes[query] ^ code).bit_count() for no, code in codes.items()}
+        others = sorted((distance, no) for no, distance in distances.items() if no != query)
         rows += [(query, rank, no, distance) for rank, (distance, no) in enumerate(others[:k], 1)]
     return rows
 

@@ -49,7 +49,8 @@ def test_the_article_and_nothing_else(layout):
 
 
 def test_blocks_references_and_white_space():
-    page = """<article><h2> A &amp;lt;\n\tB </h2><p>un<b>bro</b>ken <a href=/>link</a>&nbsp;&#x1F600;
+    page = """<article><h2> A &amp;lt;\n\tB </h2>
+    <p>un<b>bro</b>ken <a href=/>link</a>&nbsp;&#x1F600;
     <script>x</script>tail <span hidden>secret</span></p><ul><li>one<li>two</ul>
     <p><a href=/>only a link</a></p><table><tr><td>left<td>right</table>loose</article>"""
     blocks = ["A &lt; B", "unbroken link \U0001f600 tail", "one", "two", "only a link"]
@@ -58,7 +59,8 @@ def test_blocks_references_and_white_space():
 
 def test_a_long_list_does_not_displace_its_article():
     items = "".join(f"<li>{text}" for text in TEXTS * 5)
-    assert main_text(f"{LINKS}<div><p>Intro<ol>{items}</ol></div>").split("\n") == ["Intro", *TEXTS * 5]
+    page = f"{LINKS}<div><p>Intro<ol>{items}</ol></div>"
+    assert main_text(page).split("\n") == ["Intro", *TEXTS * 5]
 
 
 @pytest.mark.parametrize("page", ["", "<", LINKS, f"<nav>{LINKS}</nav><footer>{NOTICE}</footer>"])

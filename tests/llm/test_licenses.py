@@ -12,7 +12,11 @@ from paysieve.llm.licenses import PHRASES, NoticeFinder, Phrase, scan_licenses
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, ascii_lower, documents, prose, with_extras
 from tests.support import data_dir, dicts, tuples, write_parquet
 
-BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+BASE = {
+    "under the mit license": "mit",
+    "apache license version 2": "apache-2",
+    "cc by nc": "cc-by-nc",
+}
 FINDER = NoticeFinder(PHRASES)
 
 

@@ -102,7 +102,8 @@ def test_the_first_rule_that_holds_is_the_reason(spark):
         ("too short",),
     ]
     kept = rules.filter(docs.union(docs))
-    assert kept.columns == docs.columns and tuples(kept.select("doc_id", "kept")) == [(2, "extra")] * 2
+    assert kept.columns == docs.columns
+    assert tuples(kept.select("doc_id", "kept")) == [(2, "extra")] * 2
     assert rules.filter(docs.limit(0)).isEmpty()
     assert_runs_no_python(judged)
 
