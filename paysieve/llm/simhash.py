@@ -4,8 +4,9 @@ Cut 64 bits into ``d + k`` blocks, and two fingerprints within ``d`` bits agree
 whole blocks (Manku, Jain and Das Sarma, 2007). Every choice of ``k`` blocks therefore gives a
 bucket key, and only fingerprints that share a bucket have their distance verified.
 
-Copies collapse into one fingerprint before any of this. A crowded bucket is cut into cells that
-are joined with one another, so no task holds it whole and no link is lost.
+Copies collapse into one fingerprint before any of this. A huge bucket is split again by the
+same principle, on the bits in which its members differ. A crowded one is cut into a few cells that
+are joined with one another. So no task holds a hot bucket, and no link is lost.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import column, named, record
 from paysieve.graph.components import component_ids
 from paysieve.llm.columns import per_value, text_of
+from paysieve.operators.combining import union_by_name
 from paysieve.operators.joins import Lookup, join_skewed
 from paysieve.sources.scratch import materialize, materialize_and_measure
 
@@ -30,6 +32,8 @@ BITS = 64
 HASH_SEED = 42
 # A bucket with more fingerprints than this is cut into cells of about this size.
 CELL_SIZE = 1024
+# A bucket that would have more cells than this is split into smaller buckets instead.
+MAX_CELLS = 32
 
 _PENDING_LINKS = 500_000
 
@@ -120,19 +124,22 @@ def close_links(fingerprints: DataFrame, count: int, max_distance: int) -> DataF
     keyed = fingerprints.select("bits", F.explode(masks).alias("mask")).selectExpr(
         "bits", "xxhash64(mask, bits & mask) AS bucket"
     )
-    crowded = Lookup(
-        keyed.groupBy("bucket")
-        .agg(F.ceil(F.count("*") / CELL_SIZE).alias("cells"))
-        .where("cells > 1")
-    )
-    cells = materialize(
-        crowded.attach(keyed, ["bucket"], "left")
-        .groupBy("bucket", "cells", F.pmod(F.xxhash64("bits"), "cells").alias("cell"))
-        .agg(F.collect_list("bits").alias("members"))
-        .where("size(members) > 1 OR cells > 1")
-    )
+    levels, any_crowded = [], False
+    is_huge = F.col("blocks").isNotNull()
+    while True:
+        crowded = Lookup(_crowded_buckets(keyed, max_distance), huge=F.count("blocks"))
+        marked = crowded.attach(keyed, ["bucket"], "left")
+        levels.append(materialize(_cells(marked.where(~is_huge))))
+        any_crowded |= crowded.measured["rows"] > 0
+        if not crowded.measured["huge"]:
+            break
+        in_blocks = marked.select("bits", "bucket", F.explode("blocks").alias("mask"))
+        keyed = materialize(
+            in_blocks.selectExpr("bits", "xxhash64(bucket, mask, bits & mask) AS bucket")
+        )
+    cells = union_by_name(levels)
     meetings = cells.selectExpr("members AS these", "members AS those")
-    if crowded.measured["rows"]:
+    if any_crowded:
         lower = cells.where("cell < cells - 1").selectExpr(
             "bucket", "cell AS low", "explode(sequence(cell + 1, cells - 1)) AS high", "members"
         )
@@ -144,6 +151,34 @@ def close_links(fingerprints: DataFrame, count: int, max_distance: int) -> DataF
     return meetings.mapInArrow(partial(_verify, max_distance=max_distance), "src long, dst long")
 
 
+def _crowded_buckets(keyed: DataFrame, max_distance: int) -> DataFrame:
+    """The buckets that need several ``cells``. A huge one also gets the masks of ``blocks``,
+    which share out its varying bits so that close members agree in at least one block.
+    """
+    varying = F.bit_or("bits").bitwiseXOR(F.bit_and("bits"))
+    blocks = f"""transform(sequence(0, {max_distance}), block -> aggregate(
+        filter(single_bits, (bit, place) -> place % {max_distance + 1} = block), 0L, (a, b) -> a | b
+    ))"""
+    single_bits = f"transform(sequence(0, {BITS - 1}), place -> varying & shiftleft(1L, place))"
+    is_huge = (F.col("cells") > MAX_CELLS) & (F.size("single_bits") > max_distance)
+    return (
+        keyed.groupBy("bucket")
+        .agg(*named(cells=F.ceil(F.count("*") / CELL_SIZE), varying=varying))
+        .where("cells > 1")
+        .withColumn("single_bits", F.array_remove(F.expr(single_bits), 0))
+        .select("bucket", "cells", F.when(is_huge, F.expr(blocks)).alias("blocks"))
+    )
+
+
+def _cells(marked: DataFrame) -> DataFrame:
+    """The ``members`` of each cell that has anything to compare."""
+    return (
+        marked.groupBy("bucket", "cells", F.pmod(F.xxhash64("bits"), "cells").alias("cell"))
+        .agg(F.collect_list("bits").alias("members"))
+        .where("size(members) > 1 OR cells > 1")
+    )
+
+
 def _shared_groups(rows: DataFrame, max_distance: int) -> DataFrame:
     """The ``bits`` in groups of two or more rows, each with the ``first`` id of its group."""
     distinct, measured = materialize_and_measure(

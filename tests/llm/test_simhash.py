@@ -60,9 +60,12 @@ def test_close_fingerprints_always_share_a_bucket(count):
         assert any(not difference & mask for mask in masks)
 
 
-@pytest.mark.parametrize(("cell_size", "distance"), [(1024, 4), (16, 4), (16, 2)])
-def test_links_connect_what_all_close_pairs_do(spark, monkeypatch, cell_size, distance):
+@pytest.mark.parametrize(
+    ("cell_size", "cells", "distance"), [(1024, 32, 4), (16, 32, 4), (8, 3, 4), (4, 2, 2)]
+)
+def test_links_connect_what_all_close_pairs_do(spark, monkeypatch, cell_size, cells, distance):
     monkeypatch.setattr(simhash, "CELL_SIZE", cell_size)
+    monkeypatch.setattr(simhash, "MAX_CELLS", cells)
     random, prints = Random(2), set()
     for _ in range(300):
         prints.add(sum(1 << bit for bit in random.sample(range(30), random.randint(2, 7))))
