@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import column, named, record
 from paysieve.llm.columns import bind, with_fields
 from paysieve.llm.text_statistics import text_statistics
-from paysieve.sources.scratch import materialize
+from paysieve.sources.scratch import materialize_and_measure
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -101,14 +101,19 @@ class DecisionList:
 
 
 def learn_rules(
-    examples: DataFrame, statistics: Column, label: str = "quality", min_precision: float = 0.8
+    examples: DataFrame,
+    statistics: Column,
+    label: str = "quality",
+    min_precision: float = 0.8,
+    min_recall: float = 0.005,
 ) -> DecisionList:
     """Rules that reject the ``examples`` of label 0, given their ``text_statistics``.
 
     Examples with a null label, and those that the base rules reject anyway, are left out.
     Copies count once. Learning ends when the next rule's precision, smoothed by one more
-    example of each label, is under ``min_precision``; so without bad examples there is no rule.
-    Between equally good conditions, the one with the widest gap around its threshold wins.
+    example of each label, is under ``min_precision``, or when it covers less than the share
+    ``min_recall`` of all bad examples. So without bad examples there is no rule. Between equally
+    good conditions, the one with the widest gap around its threshold wins.
     """
     measured = with_fields(
         examples.where(column(label).isNotNull()),
@@ -116,17 +121,19 @@ def learn_rules(
     )
     counts = F.col("counts")
     part = F.when(F.pmod(F.xxhash64(counts), F.lit(3)) == 0, "prune").otherwise("grow")
-    remaining = materialize(
+    levels = {name: _level(counts, name) for name in FEATURES}
+    remaining, whole = materialize_and_measure(
         measured.where(DecisionList().verdict(counts)["kept"])
         .select("counts", "is_bad")
         .distinct()
-        .select("is_bad", *named(part=part, **{name: _level(counts, name) for name in FEATURES}))
+        .select("is_bad", *named(part=part, **levels)),
+        bad=F.count_if("is_bad"),
     )
     rules = []
     while steps := list(_grow(remaining)):
         rule, covered = _prune(steps)
         bad = covered["grow", True] + covered["prune", True]
-        if (bad + 1) / (covered.total() + 2) < min_precision:
+        if (bad + 1) / (covered.total() + 2) < min_precision or bad < min_recall * whole["bad"]:
             break
         rules.append(rule)
         remaining = remaining.where(~_all([condition.on_levels() for condition in rule]))
