@@ -5,13 +5,15 @@ whose children's densities sum highest holds the article. The lowest density on
 up to the body is the threshold that other parts of the page must reach.
 
 Density cannot tell an article from a long comment or notice. So what a page itself marks as
-navigation, advert, comment or the like is never chosen, and a marked article is taken whole.
+navigation, advert, comment or the like is never chosen, a marked article is taken whole, and
+text that stands right under the headline counts for more.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -43,7 +45,8 @@ _TEXT_PARTS = HEADINGS | frozenset(
 # On a page without links, the density would otherwise not grow with the length of a text.
 _MIN_PAGE_LINK_SHARE = 0.1
 _MAX_LINK_SHARE = 2 / 3
-_MIN_SUM_SHARE = 0.5
+_MIN_SUM_SHARE = 0.4
+_HEADLINED_WEIGHT = 4
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -87,9 +90,17 @@ class _Page:
         self.furniture = _furniture(nodes)
         self.density = [composite_density(node, nodes[0]) for node in nodes]
         self.density_sum = [0.0] * len(nodes)
-        for place in range(1, len(nodes)):
+        self.headlines = [
+            place
+            for place, node in enumerate(nodes)
+            if node.tag == "h1" and not node.link_chars and not self.furniture[place]
+        ]
+        headlined = {nodes[place].parent for place in self.headlines}
+        for place, node in enumerate(nodes[1:], 1):
             if not self.furniture[place]:
-                self.density_sum[nodes[place].parent] += self.density[place]
+                favored = node.parent in headlined and (not node.tag or node.tag in _TEXT_PARTS)
+                weight = _HEADLINED_WEIGHT if favored and node.tag not in HEADINGS else 1
+                self.density_sum[node.parent] += weight * self.density[place]
 
     def content_roots(self) -> list[int]:
         """The subtrees that make up the article, in page order."""
@@ -115,29 +126,31 @@ class _Page:
             place += 1
 
     def _further_parts(self, core: int, path: list[int]) -> Iterator[int]:
-        """Subtrees beside the core that are dense all the way down, and large or of its kind."""
+        """Subtrees beside the core that are dense all the way down, and either of its kind or
+        large and under the same headline.
+        """
         threshold = min(self.density[place] for place in path)
+        story = next(filter(self._has_headline, path), 0)
         above, place = set(path), 1
         while place < len(self.nodes):
             node = self.nodes[place]
             skipped = place == core or self.furniture[place] or self.density[place] < threshold
             is_large = self.density_sum[place] >= _MIN_SUM_SHARE * self.density_sum[path[0]]
-            continues = _is_same_kind(node, self.nodes[core]) or (is_large and node.tags > 1)
+            is_section = node.tags > 1 and node.parent in above and node.parent >= story
+            continues = _is_same_kind(node, self.nodes[core]) or (is_large and is_section)
             taken = not skipped and place not in above and continues
             if taken:
                 yield place
             place = node.end if skipped or taken else place + 1
 
+    def _has_headline(self, root: int) -> bool:
+        return bisect_left(self.headlines, root) < bisect_left(self.headlines, self.nodes[root].end)
+
     def _headline(self, roots: list[int]) -> list[int]:
         """A headline is too short to be dense. If the article has none, the last before it is."""
-        if any(node.tag == "h1" for r in roots for node in self.nodes[r : self.nodes[r].end]):
+        if any(map(self._has_headline, roots)):
             return []
-        return [
-            place
-            for place, node in enumerate(self.nodes[: roots[0]])
-            if node.tag == "h1" and node.end <= roots[0]
-            if not self.furniture[place] and not node.link_chars
-        ][-1:]
+        return [place for place in self.headlines if self.nodes[place].end <= roots[0]][-1:]
 
 
 def _furniture(nodes: list[Node]) -> list[bool]:

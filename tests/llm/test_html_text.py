@@ -30,6 +30,9 @@ LAYOUTS = {
     f"</div><div><p>{NOTICE}</p></div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{NOTICE}</table>",
     "long comments": f"<div class=post>{STORY}</div><div id=readerComments>{COMMENTS}</div>",
+    "unmarked comments": f"{LINKS}<div><div class=q1>{STORY}</div><div>{COMMENTS}</div></div>",
+    "unlike parts": f"{LINKS}<div><h1>Title</h1><div class=q1>{''.join(PARAGRAPHS[:2])}</div>"
+    f"<div class=q2>{''.join(PARAGRAPHS[2:])}</div></div><div>{''.join(PARAGRAPHS[:2])}</div>",
     "comments inside": f"<article>{STORY}<section class=comments>{COMMENTS}</section></article>",
     "split": f"{LINKS}<h1>Title</h1><div class=part>{''.join(PARAGRAPHS[:3])}</div>"
     f"<div class=ad-slot>{NOTICE}</div><div class=part>{PARAGRAPHS[3]}</div>",
