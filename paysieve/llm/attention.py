@@ -1,7 +1,8 @@
-"""A network that scores a bag of instances through gated attention (Ilse and others, 2018).
+"""A network that scores a bag of passages through gated attention (Ilse and others, 2018).
 
-Each instance is encoded, a gate decides how much attention it gets, and a logistic unit scores
-the weighted mean of the encodings. Only bags have labels.
+Each passage is encoded from its shares and the learned embeddings of its words. A gate decides how
+much attention it gets, and a logistic unit scores the weighted mean of the encodings. Only bags
+have labels.
 """
 
 from __future__ import annotations
@@ -12,6 +13,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+from paysieve.llm.passages import PASSAGE_WORDS, SHARES, WORD_BUCKETS
+
+# One scale for all shares keeps rare ones from being blown up into noise.
+_SHARE_SCALE = 5.0
+_WORD_SCALE = PASSAGE_WORDS**-0.5
+_EMBEDDING_WIDTH = 4
 _ENCODING_WIDTH = 32
 _ATTENTION_WIDTH = 16
 _BAGS_PER_STEP = 64
@@ -20,8 +27,9 @@ _WEIGHT_DECAY = 3e-4
 
 
 class Pass(NamedTuple):
-    """What the network computes: the first four by instance, the last two by bag."""
+    """What the network computes: the first five by passage, the last two by bag."""
 
+    inputs: np.ndarray
     encoded: np.ndarray
     proposed: np.ndarray
     gates: np.ndarray
@@ -32,8 +40,10 @@ class Pass(NamedTuple):
 
 @dataclass
 class AttentionNetwork:
-    """The weights. Bags are given as their instances, one per row, and their ``sizes``."""
+    """The usual shares and the weights. Bags are given as all their passages and their sizes."""
 
+    center: np.ndarray
+    embeddings: np.ndarray
     encoder: np.ndarray
     encoder_bias: np.ndarray
     proposal: np.ndarray
@@ -43,12 +53,14 @@ class AttentionNetwork:
     scorer_bias: np.ndarray
 
     @classmethod
-    def untrained(cls, features: int, random: np.random.Generator) -> AttentionNetwork:
+    def untrained(cls, center: np.ndarray, random: np.random.Generator) -> AttentionNetwork:
         def drawn(*shape: int) -> np.ndarray:
             return random.normal(0, shape[0] ** -0.5, shape).astype(np.float32)
 
         return cls(
-            encoder=drawn(features, _ENCODING_WIDTH),
+            center=center,
+            embeddings=np.zeros((_EMBEDDING_WIDTH, WORD_BUCKETS), np.float32),
+            encoder=drawn(SHARES + _EMBEDDING_WIDTH, _ENCODING_WIDTH),
             encoder_bias=np.zeros(_ENCODING_WIDTH, np.float32),
             proposal=drawn(_ENCODING_WIDTH, _ATTENTION_WIDTH),
             gate=drawn(_ENCODING_WIDTH, _ATTENTION_WIDTH),
@@ -57,22 +69,24 @@ class AttentionNetwork:
             scorer_bias=np.zeros(1, np.float32),
         )
 
-    def forward(self, instances: np.ndarray, sizes: np.ndarray) -> Pass:
+    def forward(self, passages: np.ndarray, sizes: np.ndarray) -> Pass:
         starts = sizes.cumsum() - sizes
-        encoded = np.tanh(instances @ self.encoder + self.encoder_bias)
+        words = self.embeddings.take(passages["words"], axis=1).sum(axis=2).T
+        inputs = np.hstack([(passages["shares"] - self.center) * _SHARE_SCALE, words * _WORD_SCALE])
+        encoded = np.tanh(inputs @ self.encoder + self.encoder_bias)
         proposed, gates = np.tanh(encoded @ self.proposal), _sigmoid(encoded @ self.gate)
         relevance = (proposed * gates) @ self.relevance
         weights = np.exp(relevance - np.maximum.reduceat(relevance, starts).repeat(sizes))
         attention = weights / np.add.reduceat(weights, starts).repeat(sizes)
         pooled = np.add.reduceat(attention[:, None] * encoded, starts)
         scores = _sigmoid(pooled @ self.scorer + self.scorer_bias)
-        return Pass(encoded, proposed, gates, attention, pooled, scores)
+        return Pass(inputs, encoded, proposed, gates, attention, pooled, scores)
 
     def gradients(
-        self, instances: np.ndarray, sizes: np.ndarray, labels: np.ndarray
+        self, passages: np.ndarray, sizes: np.ndarray, labels: np.ndarray
     ) -> dict[str, np.ndarray]:
         """The gradient of the bags' mean cross-entropy, by the name of each weight."""
-        encoded, proposed, gates, attention, pooled, scores = self.forward(instances, sizes)
+        inputs, encoded, proposed, gates, attention, pooled, scores = self.forward(passages, sizes)
         to_logit = (scores - labels) / len(labels)
         to_pooled = np.outer(to_logit.repeat(sizes), self.scorer)
         to_relevance = attention * (to_pooled * (encoded - pooled.repeat(sizes, 0))).sum(axis=1)
@@ -83,8 +97,11 @@ class AttentionNetwork:
             attention[:, None] * to_pooled + to_proposal @ self.proposal.T + to_gate @ self.gate.T
         )
         to_encoder = to_encoded * (1 - encoded**2)
+        to_words = (self.encoder[SHARES:] @ to_encoder.T * _WORD_SCALE).repeat(PASSAGE_WORDS, 1)
+        buckets = passages["words"].ravel()
         return {
-            "encoder": instances.T @ to_encoder,
+            "embeddings": np.stack([np.bincount(buckets, row, WORD_BUCKETS) for row in to_words]),
+            "encoder": inputs.T @ to_encoder,
             "encoder_bias": to_encoder.sum(axis=0),
             "proposal": encoded.T @ to_proposal,
             "gate": encoded.T @ to_gate,
@@ -95,13 +112,14 @@ class AttentionNetwork:
 
 
 def fit_network(
-    bags: Sequence[np.ndarray], labels: np.ndarray, features: int, steps: int, seed: int
+    bags: Sequence[np.ndarray], labels: np.ndarray, steps: int, seed: int
 ) -> AttentionNetwork:
     """Fit by Adam on random batches. If all labels are equal, that label is every bag's score;
     without any label, every score is 1.
     """
     random = np.random.default_rng(seed)
-    network = AttentionNetwork.untrained(features, random)
+    total = sum((bag["shares"].mean(axis=0) for bag in bags), np.zeros(SHARES, np.float32))
+    network = AttentionNetwork.untrained(total / max(len(bags), 1), random)
     if labels.all() or not labels.any():
         network.scorer_bias[:] = np.inf if labels.all() else -np.inf
         return network
@@ -109,11 +127,11 @@ def fit_network(
     mean, square = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
     for step in range(1, steps + 1):
         batch = random.integers(len(bags), size=_BAGS_PER_STEP)
-        instances = np.concatenate([bags[bag] for bag in batch])
+        passages = np.concatenate([bags[bag] for bag in batch])
         sizes = np.array([len(bags[bag]) for bag in batch])
         rate = _LEARNING_RATE * (1 - step / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for name, gradient in network.gradients(instances, sizes, labels[batch]).items():
-            gradient += _WEIGHT_DECAY * weights[name]
+        for name, gradient in network.gradients(passages, sizes, labels[batch]).items():
+            gradient = gradient.astype(np.float32) + _WEIGHT_DECAY * weights[name]
             mean[name] = 0.9 * mean[name] + 0.1 * gradient
             square[name] = 0.999 * square[name] + 0.001 * gradient**2
             weights[name] -= rate * mean[name] / (np.sqrt(square[name]) + 1e-6)

@@ -17,20 +17,15 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import column, named
 from paysieve.llm.attention import AttentionNetwork, fit_network
 from paysieve.llm.columns import per_value, text_of, with_fields
-from paysieve.llm.passages import FEATURES, passage_features
+from paysieve.llm.passages import PASSAGE, passages_of
 from paysieve.sources.scratch import materialize
 
-# Features lie from 0 to 1. One scale for all keeps rare ones from being blown up into noise.
-_FEATURE_SCALE = 5.0
-
 
 @dataclass(frozen=True)
 class QualityClassifier:
     """A fitted model. A score depends on the text alone."""
 
     network: AttentionNetwork
-    center: np.ndarray
-    passage_words: int
 
     def assess(self, text: Column | str) -> Column:
         """A struct of the ``score`` from 0 to 1, ``n_passages``, and the ``top_passage`` (from
@@ -38,7 +33,7 @@ class QualityClassifier:
         """
 
         def assessed(value: bytes) -> tuple:
-            bag = (passage_features(value, self.passage_words) - self.center) * _FEATURE_SCALE
+            bag = passages_of(value)
             result = self.network.forward(bag, np.array([len(bag)]))
             top = int(result.attention.argmax())
             return float(result.scores[0]), len(bag), top, float(result.attention[top])
@@ -65,7 +60,6 @@ def fit_classifier(
     key: str = "doc_id",
     text: str = "text",
     label: str = "quality",
-    passage_words: int = 64,
     max_documents: int = 8_000,
     max_passages: int = 100_000,
     steps: int = 800,
@@ -75,7 +69,7 @@ def fit_classifier(
 
     The sample is drawn by a hash of the key, so it is the same however the rows are laid out.
     It has at most ``max_documents`` whole documents with ``max_passages`` passages in all, of
-    400 bytes each. Null keys and labels teach nothing, and a key with both labels counts as 0.
+    270 bytes each. Null keys and labels teach nothing, and a key with both labels counts as 0.
     If the sample has no label 0, every score is 1; if it has only label 0, every score is 0.
     """
     drawn = (
@@ -88,7 +82,7 @@ def fit_classifier(
         .limit(max_documents)
     )
     texts = docs.select(*named(id=column(key), text=column(text))).join(F.broadcast(drawn), "id")
-    featurize = per_value(lambda value: passage_features(value, passage_words).tobytes(), "binary")
+    featurize = per_value(lambda value: passages_of(value).tobytes(), "binary")
     sample = materialize(
         texts.select(
             "label",
@@ -97,16 +91,14 @@ def fit_classifier(
         ).dropDuplicates(["draw"])
     )
     bags, marks = _fetch(sample, max_documents, max_passages)
-    center = sum((bag.mean(axis=0) for bag in bags), np.float32(0)) / max(len(bags), 1)
-    bags = [(bag - center) * _FEATURE_SCALE for bag in bags]
-    return QualityClassifier(fit_network(bags, marks, FEATURES, steps, seed), center, passage_words)
+    return QualityClassifier(fit_network(bags, marks, steps, seed))
 
 
 def _fetch(
     sample: DataFrame, max_documents: int, max_passages: int
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """The bags that fit into both bounds, in the order of their draws, and their labels."""
-    passages = F.octet_length("bag") / (FEATURES * np.float32().itemsize)
+    passages = F.octet_length("bag") / PASSAGE.itemsize
     chosen, room = [], max_passages
     for draw, size in sample.select("draw", passages).orderBy("draw").take(max_documents):
         if size <= room:
@@ -114,5 +106,5 @@ def _fetch(
             room -= size
     wanted = sample.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
     rows = sorted(sample.join(F.broadcast(wanted), "draw").collect(), key=lambda row: row.draw)
-    bags = [np.frombuffer(row.bag, np.float32).reshape(-1, FEATURES) for row in rows]
+    bags = [np.frombuffer(row.bag, PASSAGE) for row in rows]
     return bags, np.array([row.label != 0 for row in rows], np.float32)

@@ -35,24 +35,25 @@ _KIND_OF_BYTE = np.array(
     np.uint8,
 )
 _WORD_LENGTHS = 16
-_WORD_BUCKETS = 64
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15 - 2**64
 
-FEATURES = _KINDS + _WORD_LENGTHS + _WORD_BUCKETS + 3
+PASSAGE_WORDS = 64
+SHARES = _KINDS + _WORD_LENGTHS + 3
+WORD_BUCKETS = 2**15
+PASSAGE = np.dtype([("shares", "<f4", SHARES), ("words", "<u2", PASSAGE_WORDS)])
 
 
-def passage_features(text: bytes, passage_words: int) -> np.ndarray:
-    """One row of numbers from 0 to 1 for each passage. The passages cover the whole text, are
-    about equally long and have at most ``passage_words`` words. No words give one row of zeros.
+def passages_of(text: bytes) -> np.ndarray:
+    """Passages that cover the whole text and are about equally long. No words give one of zeros.
 
-    A row holds the shares of each kind of byte, of each word length and of each bucket of hashed
-    words; the shares of distinct words and of word triples that the text has used before; and
-    how full the passage is.
+    A passage's ``words`` are hashed to buckets from 1 up, and padded with 0. Its ``shares`` lie
+    from 0 to 1: those of each kind of byte and of each word length, of distinct words and of
+    word triples that the text has used before, and how full the passage is.
     """
     words = text.lower().split()
     if not words:
-        return np.zeros((1, FEATURES), np.float32)
-    count = -(-len(words) // passage_words)
+        return np.zeros(1, PASSAGE)
+    count = -(-len(words) // PASSAGE_WORDS)
     passage = np.arange(len(words)) * count // len(words)
     sizes = np.bincount(passage)[:, None]
     hashes = np.fromiter(map(zlib.crc32, words), np.int64, len(words))
@@ -74,9 +75,11 @@ def passage_features(text: bytes, passage_words: int) -> np.ndarray:
     shares = [
         tally(np.arange(count).repeat(lengths), kinds[1:-1], _KINDS) / lengths[:, None],
         tally(passage, np.minimum(ends - starts, _WORD_LENGTHS) - 1, _WORD_LENGTHS) / sizes,
-        tally(passage, hashes % _WORD_BUCKETS, _WORD_BUCKETS) / sizes,
         1 - tally(repeats, 0, 1) / sizes,
         tally(passage[2:][used_before], 0, 1) / sizes,
-        sizes / passage_words,
+        sizes / PASSAGE_WORDS,
     ]
-    return np.sqrt(np.concatenate(shares, axis=1, dtype=np.float32))
+    passages = np.zeros(count, PASSAGE)
+    passages["shares"] = np.sqrt(np.concatenate(shares, axis=1))
+    passages["words"][np.arange(PASSAGE_WORDS) < sizes] = 1 + hashes % (WORD_BUCKETS - 1)
+    return passages

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.llm import classifier, corpus, queries
-from paysieve.llm.attention import AttentionNetwork
+from paysieve.llm.attention import AttentionNetwork, fit_network
 from paysieve.llm.classifier import fit_classifier
-from paysieve.llm.passages import FEATURES, passage_features
+from paysieve.llm.passages import SHARES, passages_of
 from tests.llm.support import ODD_TEXTS, documents, prose, with_extras
 from tests.support import assert_same_rows, data_dir, dicts, table, tuples
 
@@ -29,17 +29,19 @@ def spoiled(random: Random, bad_passage: int | None) -> str:
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
-    drawn = vars(AttentionNetwork.untrained(5, random))
+    drawn = vars(AttentionNetwork.untrained(np.zeros(SHARES), random))
     network = AttentionNetwork(**{name: value.astype(float) for name, value in drawn.items()})
-    instances, sizes, labels = random.normal(size=(8, 5)), np.array([1, 4, 3]), np.array([1, 0, 1])
+    network.embeddings += random.normal(size=network.embeddings.shape)
+    passages = passages_of(prose(Random(0), 500).encode())
+    sizes, labels = np.array([1, 4, 3]), np.array([1, 0, 1])
 
     def loss_after(weight: np.ndarray, change: np.ndarray) -> float:
         weight += change
-        scores = network.forward(instances, sizes).scores
+        scores = network.forward(passages, sizes).scores
         weight -= change
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
-    for name, gradient in network.gradients(instances, sizes, labels).items():
+    for name, gradient in network.gradients(passages, sizes, labels).items():
         weight, change = getattr(network, name), 1e-6 * random.normal(size=gradient.shape)
         slope = (loss_after(weight, change) - loss_after(weight, -change)) / 2
         assert slope == pytest.approx((gradient * change).sum(), rel=1e-4)
@@ -47,9 +49,24 @@ def test_gradients_equal_finite_differences():
 
 def test_passages_cover_the_text_to_its_end():
     text = prose(Random(1), 1000).encode()
-    plain, changed = passage_features(text, 64), passage_features(text + b"###", 64)
-    assert plain.shape == (16, FEATURES) and ((0 <= plain) & (plain <= 1)).all()
-    assert (plain != changed).any(axis=1).tolist() == [False] * 15 + [True]
+    plain, changed = passages_of(text), passages_of(text + b"###")
+    assert np.count_nonzero(plain["words"]) == 1000
+    assert ((0 <= plain["shares"]) & (plain["shares"] <= 1)).all()
+    assert (plain != changed).tolist() == [False] * 15 + [True]
+
+
+def test_words_that_look_like_any_other_are_learned():
+    random, telling = Random(4), ["thanen", "erorhe", "tiesnd", "hareon"]
+
+    def bag(is_good: bool) -> np.ndarray:
+        planted = [] if is_good else random.choices(telling, k=4)
+        return passages_of(" ".join([prose(random, 150), *planted, prose(random, 150)]).encode())
+
+    labels = np.array([no % 3 > 0 for no in range(1200)], np.float32)
+    bags = list(map(bag, labels))
+    network = fit_network(bags[:1000], labels[:1000], steps=400, seed=0)
+    scores = network.forward(np.concatenate(bags[1000:]), np.array(list(map(len, bags[1000:]))))
+    assert np.mean((scores.scores >= 0.7) == labels[1000:]) > 0.95
 
 
 def test_attention_finds_the_one_bad_passage(spark):
