@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named, record
 from paysieve.functions.payments import is_self_payment
-from paysieve.functions.utc import HOUR, MINUTE, micros, micros_between, period_no
-from paysieve.operators.ordered import up_to_here, with_latest, with_recent_predecessor
+from paysieve.functions.utc import HOUR, MINUTE, micros, micros_between
+from paysieve.operators.joins import join_skewed
+from paysieve.operators.ordered import with_latest, with_previous, with_running_totals
 from paysieve.reports.addresses import legs
+from paysieve.sources.scratch import materialize
 
 
 def repeated_payments(transactions: DataFrame, within: timedelta = MINUTE) -> DataFrame:
@@ -21,7 +23,7 @@ def repeated_payments(transactions: DataFrame, within: timedelta = MINUTE) -> Da
     """
     same = ["sending_address", "receiving_address", "amount"]
     payments = transactions.select(*same, "timestamp").distinct()
-    return with_recent_predecessor(payments, same, ["timestamp"], within).select(
+    return _following_closely(payments, same, ["timestamp"], within).select(
         *same, "timestamp", F.col("previous.timestamp").alias("previous_at")
     )
 
@@ -40,7 +42,7 @@ def region_hops(transactions: DataFrame, within: timedelta = HOUR) -> DataFrame:
         to_at="timestamp",
     )
     return (
-        with_recent_predecessor(sightings, ["sending_address"], order, within)
+        _following_closely(sightings, ["sending_address"], order, within)
         .select("sending_address", *hop)
         .where(F.col("from_region") != F.col("to_region"))
     )
@@ -49,36 +51,27 @@ def region_hops(transactions: DataFrame, within: timedelta = HOUR) -> DataFrame:
 def sender_velocity(clean: DataFrame, span: timedelta = HOUR) -> DataFrame:
     """Each sender's busiest trailing ``span``: its payments, its earliest end and its amount.
 
-    A sliding frame would add up a busy sender's whole span again for every row. Instead, time
-    is cut into periods of one span. The span that ends some way into a period consists of
-    that period up to there and of the period before from there on: two running sums.
+    A sliding frame would add up a busy sender's whole span again for every row. Instead, a
+    payment enters a running count at its instant and leaves it one span later. That count is
+    kept in slices, so even a burst within one second is shared among tasks.
     """
-    instants = clean.groupBy("sending_address", "timestamp").agg(
-        F.count("*").alias("rows"), F.sum("amount").alias("amount")
+    sender, time, length = ["sending_address"], F.unix_micros("timestamp"), micros(span)
+    instants = materialize(
+        clean.groupBy(*sender, "timestamp").agg(*named(rows=F.count("*"), amount=F.sum("amount")))
     )
-    placed = instants.select("*", F.explode(F.lit([0, 1])).alias("periods_back")).withColumns(
-        {
-            "period": period_no("timestamp", span) + F.col("periods_back"),
-            "offset": F.pmod(F.unix_micros("timestamp"), F.lit(micros(span))),
-        }
+    moves = F.array(record(at=time, change="rows"), record(at=time + length, change=-F.col("rows")))
+    changes = instants.select(*sender, F.inline(moves))
+    peaks = (
+        with_running_totals(changes, sender, ["at", "change"], ["change"])
+        .groupBy(sender)
+        .agg(F.min(record(negated=-F.col("running_change"), at="at")).alias("peak"))
     )
-    own = F.col("periods_back") == 0
-    period = Window.partitionBy("sending_address", "period")
-    forward = up_to_here(period.orderBy("offset"))
-    backward = up_to_here(period.orderBy(F.desc("offset"), "periods_back"))
-
-    def trailing(name: str) -> Column:
-        this_period = F.sum(F.when(own, F.col(name)).otherwise(0)).over(forward)
-        return this_period + F.sum(F.when(own, 0).otherwise(F.col(name))).over(backward)
-
-    peak = record(peak_count=trailing("rows"), peak_at="timestamp", peak_amount=trailing("amount"))
-    busiest_first = F.struct(-F.col("peak.peak_count"), "timestamp")
+    count, end = -F.col("peak.negated"), F.col("peak.at")
     return (
-        placed.withColumn("peak", peak)
-        .where(own)
-        .groupBy("sending_address")
-        .agg(F.min_by("peak", busiest_first).alias("peak"))
-        .select("sending_address", "peak.*")
+        join_skewed(instants, peaks, sender)
+        .where((time > end - length) & (time <= end))
+        .groupBy(*sender, *named(peak_count=count, peak_at=F.timestamp_micros(end)))
+        .agg(F.sum("amount").alias("peak_amount"))
     )
 
 
@@ -106,3 +99,11 @@ def pass_through_payments(clean: DataFrame, within: timedelta = HOUR) -> DataFra
             (F.col("amount") / F.col("receipt.in_amount")).alias("forwarded_ratio"),
         )
     )
+
+
+def _following_closely(
+    rows: DataFrame, keys: list[str], order: list[str], within: timedelta
+) -> DataFrame:
+    """The rows that follow the ``previous`` one of their key by at most ``within``."""
+    linked = with_previous(rows, keys, order, F.struct(*order))
+    return linked.where(micros_between("previous.timestamp", "timestamp") <= micros(within))

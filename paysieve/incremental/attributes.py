@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import named
 from paysieve.operators.cleaning import usable
 from paysieve.operators.joins import concerned
-from paysieve.operators.ordered import with_latest, with_running_totals
+from paysieve.operators.ordered import with_previous, with_running_totals
 from paysieve.schema import COLUMNS, SENDER_ATTRIBUTES
 from paysieve.sources.scratch import materialize_and_measure
 from paysieve.sources.versioned_table import ChangingTable, VersionedTable
@@ -27,12 +27,9 @@ def attribute_versions(transactions: DataFrame) -> DataFrame:
     states = transactions.groupBy(_SENDER, "timestamp").agg(
         F.min(F.struct(*SENDER_ATTRIBUTES)).alias("state")
     )
-    # Each instant first asks for the state before it, and then tells its own.
-    steps = states.withColumn("tells", F.explode(F.lit([False, True])))
-    told = F.when(F.col("tells"), F.col("state"))
     starts = (
-        with_latest(steps, [_SENDER], ["timestamp", "tells"], "before", told)
-        .where("NOT tells AND before IS DISTINCT FROM state")
+        with_previous(states, [_SENDER], ["timestamp"], F.col("state"))
+        .where("previous IS DISTINCT FROM state")
         .select(_SENDER, "state", *named(valid_from="timestamp", runs=F.lit(1)))
     )
     runs = with_running_totals(starts, [_SENDER], ["valid_from"], ["runs"]).select(

@@ -6,14 +6,12 @@ into slices, run the window within each slice, and pass only a summary across th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import null_cells
-from paysieve.functions.utc import micros, micros_between, period_no
 from paysieve.sources.scratch import materialize
 
 SLICE = "slice_no"
@@ -22,8 +20,6 @@ ROWS_PER_SLICE = 2**15
 # Spark's increasing ids hold the partition above this many bits of row number.
 ROW_NUMBER_BITS = 33
 
-_HORIZONS_PER_SLICE = 3
-
 
 def up_to_here(window: WindowSpec) -> WindowSpec:
     """The frame of all earlier rows and the current one."""
@@ -85,13 +81,24 @@ def with_latest(
     return with_latest_values(table, keys, order, {name: value})
 
 
+def with_previous(
+    table: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column
+) -> DataFrame:
+    """Add as ``previous`` the ``value`` of the row before, in its key's ``order``."""
+    return with_latest_values(table, keys, order, {"previous": value}, frame=before_here)
+
+
 def with_latest_values(
-    table: DataFrame, keys: Sequence[str], order: Sequence[Column | str], values: dict[str, Column]
+    table: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    values: dict[str, Column],
+    frame: Callable[[WindowSpec], WindowSpec] = up_to_here,
 ) -> DataFrame:
     """``with_latest`` for several values, each on its own, in the same passes."""
 
-    def latest(frame: WindowSpec) -> dict[str, Column]:
-        return {name: F.last(name, ignorenulls=True).over(frame) for name in values}
+    def latest(rows: WindowSpec) -> dict[str, Column]:
+        return {name: F.last(name, ignorenulls=True).over(rows) for name in values}
 
     sliced = materialize(in_slices(table, [*keys, *order])).withColumns(values)
     closing = sliced.groupBy(SLICE, *keys).agg(
@@ -102,29 +109,7 @@ def with_latest_values(
     # An inherited value has no place, which sorts it ahead of the slice's own rows.
     return (
         sliced.unionByName(inherited.where(~is_blank), allowMissingColumns=True)
-        .withColumns(latest(up_to_here(Window.partitionBy(SLICE, *keys).orderBy(PLACE))))
+        .withColumns(latest(frame(Window.partitionBy(SLICE, *keys).orderBy(PLACE))))
         .where(F.col(PLACE).isNotNull())
         .drop(SLICE, PLACE)
     )
-
-
-def with_recent_predecessor(
-    table: DataFrame, keys: Sequence[str], order: Sequence[str], horizon: timedelta
-) -> DataFrame:
-    """The rows that follow another row of their key by at most ``horizon``.
-
-    ``order`` starts with the time column and must tell a key's rows apart. The struct
-    ``previous`` holds the predecessor's ``order`` columns. Slices are fixed periods, each lent
-    the rows of the horizon before it, so this takes one shuffle and no second pass.
-    """
-    time, length = order[0], horizon * _HORIZONS_PER_SLICE
-    own_slice = period_no(time, length)
-    reached_slice = period_no(F.timestamp_micros(F.unix_micros(time) + micros(horizon)), length)
-    within = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    return (
-        table.withColumn(SLICE, F.explode(F.sequence(own_slice, reached_slice)))
-        .withColumn("previous", F.lag(F.struct(*order)).over(within))
-        .where(F.col(SLICE) == own_slice)
-        .where(micros_between(F.col("previous")[time], time) <= micros(horizon))
-        .drop(SLICE)
-    )
