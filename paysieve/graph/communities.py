@@ -11,7 +11,7 @@ from paysieve.functions.columns import named
 from paysieve.functions.payments import is_self_payment
 from paysieve.graph.network import Links, Network, both_ways, name_groups, relabel
 from paysieve.operators.joins import Lookup, join_skewed
-from paysieve.sources.scratch import materialize, materialize_and_measure
+from paysieve.sources.scratch import materialize, materialize_and_measure, release
 
 
 def communities(clean: DataFrame, tolerance: float = 0.002) -> DataFrame:
@@ -57,12 +57,12 @@ def _settle(
     """Sweep until it no longer pays. Returns the best placement and the modularity it gained."""
     start = best = _modularity(placed, links, total_weight)
     for sweep in count():
-        trial = placed
-        for half in (0, 1):
-            trial = Lookup(_move_half(trial.table, links, total_weight, sweep, half))
+        halfway = materialize(_move_half(placed.table, links, total_weight, sweep, 0))
+        trial = Lookup(_move_half(halfway, links, total_weight, sweep, 1))
         gain = _modularity(trial, links, total_weight) - best
         if gain > 0:
-            placed, best = trial, best + gain
+            placed, trial, best = trial, placed, best + gain
+        release(halfway, trial.table)
         if gain < tolerance:
             return placed, best - start
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import named, record
 from paysieve.operators.combining import union_by_name
 from paysieve.operators.joins import Lookup, join_skewed
-from paysieve.sources.scratch import materialize, materialize_and_measure
+from paysieve.sources.scratch import materialize, materialize_and_measure, release
 
 # Busier vertices are not bridged, since they would need more shortcuts than they have edges.
 # They take part in the search as before.
@@ -47,19 +47,25 @@ class Rule:
 
 
 def shorten(edges: DataFrame, pending: DataFrame, rule: Rule) -> DataFrame:
-    """Edges that take the labels of the ``pending`` ids just as far, in fewer steps."""
-    to_bridged = []
+    """Written edges that take the labels of the ``pending`` ids just as far, in fewer steps."""
+    core, bridges, shortcuts = materialize(edges), [], F.inline(_shortcuts(rule))
     for draw in count():
         candidates, offered = materialize_and_measure(
-            _candidates(edges, pending, draw), rows=F.count("*")
+            _candidates(core, pending, draw), rows=F.count("*")
         )
         bridged = Lookup(_without_adjacent(candidates))
+        release(candidates)
         if bridged.measured["rows"] < max(_MIN_BRIDGED, _MIN_BRIDGED_SHARE * offered["rows"]):
-            return union_by_name([edges, *to_bridged])
-        to_bridged.append(bridged.table.select(F.inline("entering")))
-        ids = bridged.join_side.select("id")
-        others = edges.join(ids.toDF("src"), "src", "anti").join(ids.toDF("dst"), "dst", "anti")
-        edges = materialize(bridged.table.select(F.inline(_shortcuts(rule))).unionByName(others))
+            break
+        bridges.append(bridged.table)
+        ids, before = bridged.join_side.select("id"), core
+        others = core.join(ids.toDF("src"), "src", "anti").join(ids.toDF("dst"), "dst", "anti")
+        core = materialize(bridged.table.select(shortcuts).unionByName(others))
+        release(before)
+    entering = [vertices.select(F.inline("entering")) for vertices in bridges]
+    shortened = materialize(union_by_name([core, *entering]))
+    release(core, bridged.table, *bridges)
+    return shortened
 
 
 def _candidates(edges: DataFrame, pending: DataFrame, draw: int) -> DataFrame:

@@ -9,7 +9,7 @@ from paysieve.graph.network import STEPS_PER_TABLE, Links
 from paysieve.graph.shortcuts import Rule, shorten
 from paysieve.operators.combining import union_by_name
 from paysieve.operators.joins import Lookup
-from paysieve.sources.scratch import materialize
+from paysieve.sources.scratch import materialize, release
 
 SHORT_SEARCH_PASSES = 4
 
@@ -24,22 +24,25 @@ def spread(seeds: DataFrame, edges: DataFrame, rule: Rule) -> DataFrame:
     deep also gets shortcuts, and then takes far fewer steps than its paths have links.
     """
     state, settled, passes = seeds.withColumn("improved", F.lit(True)), [], 0
+    spent: list[DataFrame] = []
     while True:
         with Links(edges) as links:
             if passes:
                 ends = links.edges.selectExpr("explode(array(src, dst)) AS id").distinct()
-                settled.append(state.join(ends, "id", "left_anti"))
+                settled = _with_table(settled, state.join(ends, "id", "left_anti"))
                 state = state.join(ends, "id", "left_semi")
             for _ in range(_passes_until_thinning(links, passes)):
                 reached = advance(state, links, rule.offer)
-                state, passes = reached.table, passes + 1
+                release(*spent)
+                state, spent, passes = reached.table, [reached.table], passes + 1
                 if not reached.measured["improved"]:
+                    release(links.edges)
                     return union_by_name([*settled, state]).select("id", "label")
         edges = _promising(links.edges, reached, rule)
+        spent.append(links.edges)
         if passes >= SHORT_SEARCH_PASSES:
-            edges = shorten(materialize(edges), state.where("improved").select("id"), rule)
-        if len(settled) >= _TABLES_PER_FOLD:
-            settled = [materialize(union_by_name(settled))]
+            edges = shorten(edges, state.where("improved").select("id"), rule)
+            spent.append(edges)
 
 
 def advance(state: DataFrame, links: Links, offer: Column) -> Lookup:
@@ -55,6 +58,15 @@ def advance(state: DataFrame, links: Links, offer: Column) -> Lookup:
     return Lookup(state, improved=F.count_if("improved"))
 
 
+def _with_table(tables: list[DataFrame], rows: DataFrame) -> list[DataFrame]:
+    """Write ``rows`` as one more table, or fold them into one with the others if those are many."""
+    if len(tables) < _TABLES_PER_FOLD:
+        return [*tables, materialize(rows)]
+    folded = materialize(union_by_name([*tables, rows]))
+    release(*tables)
+    return [folded]
+
+
 def _passes_until_thinning(links: Links, passes_done: int) -> int:
     """Thinning out few edges costs more than a pass over them, so a short search goes without."""
     return max(1, SHORT_SEARCH_PASSES - passes_done) if links.are_few else 1

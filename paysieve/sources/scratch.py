@@ -7,19 +7,20 @@ that is measured rather than estimated.
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from paysieve.functions.columns import named
 from paysieve.sources.folder import Folder
 
-_application_folders: dict[str, str] = {}
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[str, Folder] = {}
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+_places: WeakKeyDictionary[DataFrame, tuple[Folder, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,15 +39,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in shared storage. Its content lasts until the application ends, or the
     ``scratch_scope`` that it was made in.
     """
-    return f"{_scope.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = _current_folder(spark)
+    return f"{folder.path}/{folder.new_name(purpose)}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables that this thread makes within the block when the block ends."""
-    folder = Folder(spark, _application_folder(spark))
+    folder = _current_folder(spark)
     name = folder.new_name("scope")
-    outer = _scope.set(f"{folder.path}/{name}")
+    outer = _scope.set(Folder(spark, f"{folder.path}/{name}"))
     try:
         yield
     finally:
@@ -54,26 +56,38 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.discard(name)
 
 
-def materialize(table: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute ``table`` once, write it to a new folder and return the written rows."""
-    spark = table.sparkSession
-    path = path or scratch_path(spark, "table")
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+def materialize(table: DataFrame) -> DataFrame:
+    """Compute ``table`` once, write it to scratch space and return the written rows."""
+    folder = _current_folder(table.sparkSession)
+    name = folder.new_name("table")
+    table.write.parquet(f"{folder.path}/{name}")
+    written = table.sparkSession.read.schema(table.schema).parquet(f"{folder.path}/{name}")
+    _places[written] = folder, name
+    return written
 
 
 def materialize_and_measure(
-    table: DataFrame, path: str | None = None, **aggregates: Column
+    table: DataFrame, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and compute ``aggregates`` over all rows in the same pass."""
     observation = Observation()
-    written = materialize(table.observe(observation, *named(**aggregates)), path)
+    written = materialize(table.observe(observation, *named(**aggregates)))
     return written, observation.get
 
 
-def _application_folder(spark: SparkSession) -> str:
+def release(*tables: DataFrame) -> None:
+    """Remove the files of those ``tables`` that ``materialize`` returned, so that a loop does not
+    pile them up. Nothing that is still to run may read them.
+    """
+    for table in tables:
+        if table in _places:
+            folder, name = _places.pop(table)
+            folder.discard(name)
+
+
+def _current_folder(spark: SparkSession) -> Folder:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
         shared = Folder(spark, shared_folder(spark))
-        _application_folders[application] = shared.make_temporary("paysieve")
-    return _application_folders[application]
+        _application_folders[application] = Folder(spark, shared.make_temporary("paysieve"))
+    return _scope.get() or _application_folders[application]

@@ -10,7 +10,7 @@ from paysieve.schema import MissingColumnsError
 from paysieve.sources import versioned_table
 from paysieve.sources.folder import Folder
 from paysieve.sources.parquet import read_typed, store
-from paysieve.sources.scratch import materialize, scratch_scope, shared_folder
+from paysieve.sources.scratch import materialize, release, scratch_scope, shared_folder
 from paysieve.sources.versioned_table import ChangingTable, VersionedTable
 from tests.support import files_in, payment, table, write_lines
 
@@ -60,6 +60,16 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert ids(outer) == [0, 1] and not Folder(spark, inner).exists()
 
 
+def test_only_scratch_tables_are_released(spark, tmp_path):
+    stored = store(spark.range(2), str(tmp_path))
+    scratch = materialize(stored)
+    file = Folder(spark, scratch.inputFiles()[0])
+    release(stored, scratch.select("id"))
+    assert ids(stored) == ids(scratch) == [0, 1]
+    release(scratch)
+    assert not file.exists()
+
+
 def test_a_folder_discards_only_what_it_made(spark, tmp_path):
     maker, other = Folder(spark, str(tmp_path)), Folder(spark, str(tmp_path))
     maker.publish_text("note", "")
