@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.datasets import clean_rows
 from paysieve.plans import jobs
+from paysieve.sources.daily_table import DailyTable
 from paysieve.sources.scratch import scratch_path
 
 
@@ -50,5 +51,5 @@ def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_clean_table(spark: SparkSession, data_dir: str) -> str:
     path = scratch_path(spark, "clean")
-    clean_transactions(spark, data_dir, path)
+    DailyTable(spark, path).create(clean_rows(spark, data_dir))
     return path

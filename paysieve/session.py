@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load or an iterative job needs more generated classes than the default cache keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Some months of day folders are listed sooner directly than by a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.enabled": "false",
 }
 
