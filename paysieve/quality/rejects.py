@@ -11,6 +11,7 @@ from paysieve.functions.columns import is_complete
 from paysieve.operators.cleaning import amount_value, count_copies, is_positive
 from paysieve.operators.joins import Lookup
 from paysieve.schema import PAYMENT_DETAILS, PAYMENT_KEY
+from paysieve.sources.scratch import materialize
 
 _COPIES_PER_BUNDLE = 10_000
 
@@ -54,14 +55,15 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
         .when(number.isNull() | F.isnan(number), "not_numeric")
         .when(number <= 0, "not_positive")
     )
-    faulty = raw.withColumn("reason", reason).where(F.col("reason").isNotNull())
-
     values = [*[field.name for field in others], number]
+    suspects = materialize(_faulty_or_maybe_repeated(raw.withColumn("reason", reason), values))
+    faulty = suspects.where("reason IS NOT NULL")
+
     # Copies are counted first, so this window holds only the spellings of one amount.
     spellings = Window.partitionBy(values).orderBy("amount")
     survivors = (F.row_number().over(spellings) == 1).cast("int")
-    suspects = _maybe_repeated(raw.where(reason.isNull()), values)
-    surplus = count_copies(suspects).withColumn("copies", F.col("copies") - survivors)
+    counted = count_copies(suspects.where("reason IS NULL").drop("reason"))
+    surplus = counted.withColumn("copies", F.col("copies") - survivors)
     return faulty.unionByName(_repeat(surplus, "copies").withColumn("reason", F.lit("duplicate")))
 
 
@@ -97,14 +99,15 @@ def conflicting_records(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _maybe_repeated(table: DataFrame, values: Sequence[Column | str]) -> DataFrame:
-    """The rows whose ``values`` hash like another row's: all repeats, and next to nothing else.
+def _faulty_or_maybe_repeated(table: DataFrame, values: Sequence[Column | str]) -> DataFrame:
+    """The rows that have a ``reason``, or whose ``values`` hash like another row's.
 
     Counting hashes is cheap, and leaves the exact comparison with a small part of the table.
     """
     hashed = table.withColumn("digest", F.xxhash64(*values))
-    repeated = hashed.groupBy("digest").count().where(F.col("count") > 1).drop("count")
-    return Lookup(repeated).attach(hashed, ["digest"], "left_semi").drop("digest")
+    repeated = Lookup(hashed.groupBy("digest").count().where(F.col("count") > 1))
+    marked = repeated.attach(hashed, ["digest"], "left")
+    return marked.where("reason IS NOT NULL OR count IS NOT NULL").select(table.columns)
 
 
 def _repeat(table: DataFrame, times: str) -> DataFrame:
