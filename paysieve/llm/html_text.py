@@ -5,8 +5,8 @@ whose children's densities sum highest holds the article. The lowest density on
 up to the body is the threshold that other parts of the page must reach.
 
 Density cannot tell an article from a long comment or notice. So what a page itself marks as
-navigation, advert, comment or the like is never chosen, a marked article is taken whole, and
-text that stands right under the headline counts for more.
+navigation, advert, comment or the like is never chosen, a marked article is taken whole, and text
+that stands right under the headline counts for more.
 """
 
 from __future__ import annotations
@@ -28,11 +28,13 @@ _FURNITURE_ROLES = frozenset(
     """alert alertdialog banner complementary contentinfo dialog form menu menubar navigation
     search""".split()
 )
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
-    comments consent cookie cookies copyright disqus footer gdpr header masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo related replies reply share
-    sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+_FURNITURE_WORD = re.compile(
+    r"""\b(?:ads?|advert\w*|alert|aside|banner|breadcrumbs?|comments?|consent|cookies?|copyright
+    |disqus|foot|footer|gdpr|header|login|masthead|menu|modal|nav|navigation|newsletter|notice
+    |pagination|popup|promo|related|replies|reply|share|sharing|side|signup|social|sponsor\w*
+    |subscribe|teaser|toolbar|topbar|widget|(?:main|side|site|sub|top)(?:footer|header|menu|nav)
+    )(?:area|bar|box|links|list|slot|wrap)?\b""",
+    re.VERBOSE,
 )
 # Class names that tell an element's state or topic instead of what it is.
 _QUALIFIER = re.compile(r"\b(?:category|tag|has|is|no|with|without)[-_]\S*")
@@ -181,8 +183,8 @@ def _marks(node: Node) -> set[str]:
     marks = {node.tag} & _FURNITURE_TAGS
     if node.attributes:
         marks |= _FURNITURE_ROLES.intersection(node.attributes.get("role", "").split())
-        words = re.findall("[a-z]+", _QUALIFIER.sub("", _names(node)))
-        marks |= _FURNITURE_WORDS.intersection(words)
+        words = re.sub("[^a-z]", " ", _QUALIFIER.sub("", _names(node)))
+        marks.update(_FURNITURE_WORD.findall(words))
     return marks
 
 

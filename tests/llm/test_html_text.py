@@ -30,6 +30,8 @@ LAYOUTS = {
     f"</div><div><p>{NOTICE}</p></div>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{NOTICE}</table>",
     "long comments": f"<div class=post>{STORY}</div><div id=readerComments>{COMMENTS}</div>",
+    "compound names": f"<div>{STORY}<p class=cookiebar>{NOTICE}<p id=adbox2>{NOTICE}</p>"
+    f"<ol class=commentlist>{COMMENTS}</ol></div>",
     "unmarked comments": f"{LINKS}<div><div class=q1>{STORY}</div><div>{COMMENTS}</div></div>",
     "unlike parts": f"{LINKS}<div><h1>Title</h1><div class=q1>{''.join(PARAGRAPHS[:2])}</div>"
     f"<div class=q2>{''.join(PARAGRAPHS[2:])}</div></div><div>{''.join(PARAGRAPHS[:2])}</div>",
