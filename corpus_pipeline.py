@@ -7,13 +7,17 @@ earlier filter may have left without bad examples. Odd rows fare as each operato
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.llm import bpe, corpus, mixing, quality_rules, simhash
 from paysieve.llm.columns import text_of
 from paysieve.llm.text_statistics import text_statistics
 from paysieve.operators.joins import Lookup
-from paysieve.sources.scratch import materialize
+from paysieve.session import build_session
+from paysieve.sources.parquet import replace_table
+from paysieve.sources.scratch import materialize, release
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +66,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result to shared storage."""
     docs = corpus.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(before)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the Parquet table to write or replace")
+    options = parser.parse_args()
+    replace_table(run(build_session("corpus pipeline"), options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()
