@@ -7,6 +7,7 @@ the split pattern finds in a text, and over the tokens of a long piece.
 
 A null text is the empty text and has no tokens. Rows are encoded independently, so repeated rows
 repeat and an empty table stays empty. Special tokens do not exist: their strings are plain text.
+Letters and digits are those of the Unicode version that the ``regex`` library knows.
 A text of any length is encoded whole, in time about proportional to its length.
 """
 
@@ -17,6 +18,7 @@ import heapq
 import operator
 import struct
 from collections.abc import Callable, Mapping, Sequence
+from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
@@ -31,8 +33,11 @@ from paysieve.llm.columns import per_value, text_of, with_fields
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _LEAF_IDS = 1024
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED_PIECES = 500_000
 _REMEMBERED_CHARS = 48
+# Up to this many bytes, scanning for the best pair is quicker than keeping a heap of pairs.
+_SCANNED_BYTES = 64
+_NO_MERGE = 2**31
 
 # A piece's text and its packed ids. A long piece has none until its full extent is known.
 Piece = tuple[str, bytes | None]
@@ -46,10 +51,12 @@ class Tokenizer:
     def __init__(self, ranks: Mapping[bytes, int], leaf_chars: int = 1024, leaf_bytes: int = 24):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every single byte")
-        self._ranks, self._leaf_chars, self._leaf_bytes = dict(ranks), leaf_chars, leaf_bytes
-        self._tokens = {rank: token for token, rank in ranks.items()}
+        self._leaf_chars = leaf_chars
+        # The last place stays empty, and stands for every id outside the vocabulary.
+        self._tokens = np.full(max(ranks.values()) + 2, None)
+        self._tokens[list(ranks.values())] = np.array(list(ranks), object)
         self._pattern = regex.compile(SPLIT_PATTERN)
-        self._pieces = _PieceCache(self._encode_piece)
+        self._pieces = _Pieces(ranks, leaf_bytes)
 
     @classmethod
     def from_file(cls, path: str | Path, **leaf_sizes: int) -> Tokenizer:
@@ -60,21 +67,21 @@ class Tokenizer:
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``text``, as little-endian 32-bit integers."""
         pieces = _reduce(text, self._leaf_chars, self._encode_leaf, self._join_pieces)
-        packed = b"".join([ids or self._encode_piece(piece) for piece, ids in pieces])
+        packed = b"".join([ids or self._pieces.encode(piece) for piece, ids in pieces])
         return np.frombuffer(packed, "<i4")
 
     def decode(self, ids: Sequence[int]) -> bytes | None:
         """The bytes that ``ids`` stand for, or ``None`` if one is not in the vocabulary."""
         try:
-            return _reduce(ids, _LEAF_IDS, self._decode_leaf, operator.add)
-        except KeyError:
+            return _reduce(np.asarray(ids, np.int64), _LEAF_IDS, self._decode_leaf, operator.add)
+        except TypeError:
             return None
 
     def _encode_leaf(self, text: str) -> list[Piece]:
         return list(map(self._pieces.__getitem__, self._pattern.findall(text, concurrent=False)))
 
-    def _decode_leaf(self, ids: Sequence[int]) -> bytes:
-        return b"".join(map(self._tokens.__getitem__, ids))
+    def _decode_leaf(self, ids: np.ndarray) -> bytes:
+        return b"".join(self._tokens[ids.clip(-1, len(self._tokens) - 1)].tolist())
 
     def _join_pieces(self, left: list[Piece], right: list[Piece]) -> list[Piece]:
         """The pattern never looks back, and at most two characters beyond a match. So all but a
@@ -86,41 +93,6 @@ class Tokenizer:
 
         return _join(left, right, redo, margin=2)
 
-    def _encode_piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        if data in self._ranks:
-            tokens = [data]
-        else:
-            tokens = _reduce(data, self._leaf_bytes, self._merge, self._join_tokens)
-        return struct.pack(f"<{len(tokens)}i", *map(self._ranks.__getitem__, tokens))
-
-    def _join_tokens(self, left: list[bytes], right: list[bytes]) -> list[bytes]:
-        """Tokens are the encoding of their bytes exactly if every two neighbours are, because
-        the first merge across any cut would also happen between those two alone. If a window's
-        outer tokens stay, each pair of neighbours comes from a right encoding.
-        """
-        return _join(left, right, lambda tokens: self._merge(b"".join(tokens)), margin=1)
-
-    def _merge(self, data: bytes) -> list[bytes]:
-        """From single bytes, keep merging the neighbours of lowest rank, leftmost first."""
-        size, rank_of = len(data), self._ranks.get
-        # Where the token that starts at each offset ends (0: none starts), and the one before.
-        ends, previous = [*range(1, size + 1), 0], list(range(-1, size))
-        ranks = [rank_of(data[start : start + 2]) for start in range(size - 1)]
-        queue = [(rank, start, start + 2) for start, rank in enumerate(ranks) if rank is not None]
-        heapq.heapify(queue)
-        while queue:
-            _, start, end = heapq.heappop(queue)
-            middle = ends[start]
-            if not middle or ends[middle] != end:
-                continue
-            ends[start], ends[middle], previous[end] = end, 0, start
-            if start and (rank := rank_of(data[previous[start] : end])) is not None:
-                heapq.heappush(queue, (rank, previous[start], end))
-            if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
-                heapq.heappush(queue, (rank, start, ends[end]))
-        return [data[start:end] for start, end in enumerate(ends) if end]
-
 
 def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
     """Add each text's ``n_tokens`` and the array of its ``ids``."""
@@ -148,26 +120,94 @@ def round_trip(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> Dat
 
     def both(value: str) -> tuple:
         ids = tokenizer.encode(value)
-        return len(ids), ids.tobytes(), tokenizer.decode(ids.tolist())
+        return len(ids), ids.tobytes(), tokenizer.decode(ids)
 
     result_type = "n_tokens long, packed_ids binary, decoded binary"
     return with_fields(docs, per_value(both, result_type)(text_of(text)))
 
 
-class _PieceCache(dict):
-    """The short pieces met so far. It starts afresh when full."""
+class _Pieces(dict):
+    """Encodes single pieces, and as a dictionary remembers a bounded number of short ones."""
 
-    def __init__(self, encode_piece: Callable[[str], bytes]):
-        self._encode_piece = encode_piece
+    def __init__(self, ranks: Mapping[bytes, int], leaf_bytes: int):
+        self._ranks, self._leaf_bytes = dict(ranks), leaf_bytes
+        self._tokens = {rank: token for token, rank in ranks.items()}
+        self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
+        # What two ids in a row merge into, by the first and then the second.
+        self._merges: dict[int, dict[int, int]] = {rank: {} for rank in self._tokens}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                if token[:cut] in ranks and token[cut:] in ranks:
+                    self._merges[ranks[token[:cut]]][ranks[token[cut:]]] = rank
 
     def __missing__(self, text: str) -> Piece:
         if len(text) > _REMEMBERED_CHARS:
             return text, None
         if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        piece = self[text] = text, self._encode_piece(text)
+            # Common pieces are met early, so the latest are those least likely to come again.
+            for _ in range(_REMEMBERED_PIECES // 4):
+                self.popitem()
+        piece = self[text] = text, self.encode(text)
         return piece
 
+    def encode(self, text: str) -> bytes:
+        data = text.encode()
+        if data in self._ranks:
+            ids = [self._ranks[data]]
+        else:
+            ids = _reduce(data, self._leaf_bytes, self._merge, self._join_ids)
+        return struct.pack(f"<{len(ids)}i", *ids)
+
+    def _join_ids(self, left: list[int], right: list[int]) -> list[int]:
+        """Tokens are the encoding of their bytes exactly if every two neighbours are, because
+        the first merge across any cut would also happen between those two alone. If a window's
+        outer tokens stay, each pair of neighbours comes from a right encoding.
+        """
+
+        def redo(ids: list[int]) -> list[int]:
+            return self._merge(b"".join(map(self._tokens.__getitem__, ids)))
+
+        return _join(left, right, redo, margin=1)
+
+    def _merge(self, data: bytes) -> list[int]:
+        """From single bytes, keep merging the neighbours of lowest rank, leftmost first."""
+        merges, ids = self._merges, list(map(self._byte_ids.__getitem__, data))
+        ranks = [merges[first].get(second, _NO_MERGE) for first, second in pairwise(ids)]
+        if len(ids) > _SCANNED_BYTES:
+            return self._merge_by_heap(ids, ranks)
+        while ranks and (rank := min(ranks)) < _NO_MERGE:
+            place = ranks.index(rank)
+            ids[place] = rank
+            del ids[place + 1], ranks[place]
+            if place:
+                ranks[place - 1] = merges[ids[place - 1]].get(rank, _NO_MERGE)
+            if place < len(ranks):
+                ranks[place] = merges[rank].get(ids[place + 1], _NO_MERGE)
+        return ids
+
+    def _merge_by_heap(self, ids: list, ranks: list[int]) -> list[int]:
+        """Tokens stay in their places, linked both ways; one that is merged away becomes None."""
+        end = len(ids)
+        before, after = list(range(-1, end)), list(range(1, end + 1))
+        queue = [(rank, place) for place, rank in enumerate(ranks) if rank < _NO_MERGE]
+        heapq.heapify(queue)
+
+        def rank_at(place: int) -> int | None:
+            if place >= 0 and ids[place] is not None and after[place] < end:
+                return self._merges[ids[place]].get(ids[after[place]])
+            return None
+
+        while queue:
+            rank, place = heapq.heappop(queue)
+            if rank_at(place) == rank:
+                ids[place], ids[after[place]] = rank, None
+                after[place] = after[after[place]]
+                before[after[place]] = place
+                for changed in (before[place], place):
+                    if (rank := rank_at(changed)) is not None:
+                        heapq.heappush(queue, (rank, changed))
+        return [token for token in ids if token is not None]
+
 
 def _reduce(data: Sequence, leaf_size: int, leaf: Callable, join: Callable) -> Any:
     if len(data) <= leaf_size:

@@ -54,7 +54,15 @@ def test_seams_anywhere_change_nothing(tokenizer, expected, text):
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=80))
 def test_any_order_of_ranks(merged, text):
     ranks = SINGLE_BYTES | {token.encode(): 256 + no for no, token in enumerate(merged)}
-    assert bpe.Tokenizer(ranks, 7, 1).encode(text).tolist() == library_encoder(ranks)(text)
+    expected = library_encoder(ranks)
+    assert bpe.Tokenizer(ranks, 7, 1).encode(text).tolist() == expected(text)
+    assert bpe.Tokenizer(ranks, 999, 999).encode(text * 9).tolist() == expected(text * 9)
+
+
+def test_a_full_memory_of_pieces_changes_nothing(ranks, expected, monkeypatch):
+    monkeypatch.setattr(bpe, "_REMEMBERED_PIECES", 40)
+    text = prose(Random(2), 3000)
+    assert bpe.Tokenizer(ranks).encode(text).tolist() == expected(text)
 
 
 @pytest.mark.parametrize("unit", ["a", "ab", " ", "\n", "7", "'ll", "é", "!"])
@@ -88,9 +96,10 @@ def test_bytes_that_are_not_text_are_replaced(spark):
 
 
 def test_unknown_ids_decode_to_null(spark):
-    rows = table(spark, [{"ids": ids} for ids in ([97], None, [999], [None])], "ids ARRAY<INT>")
+    arrays = [[97, 0], None, [999], [-2], [None]]
+    rows = table(spark, [{"ids": ids} for ids in arrays], "ids ARRAY<INT>")
     decoded = bpe.decode(rows, bpe.Tokenizer(SINGLE_BYTES)).select("decoded")
-    assert tuples(decoded) == [(b"a",), (b"",), (None,), (None,)]
+    assert tuples(decoded) == [(b"a\x00",), (b"",), (None,), (None,), (None,)]
 
 
 def test_the_digests_of_the_sample(spark, expected):
