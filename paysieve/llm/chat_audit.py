@@ -22,20 +22,23 @@ _DIGESTS = (
 _ROWS_PER_BATCH = 1000
 
 
-def audit_formatted(parts: DataFrame, template: ChatTemplate, key: str = "conv_id") -> DataFrame:
+def audit_formatted(
+    parts: DataFrame, template: ChatTemplate, key: str = "conv_id", colocated: bool = False
+) -> DataFrame:
     """Read conversations back from their ``formatted`` texts and ``loss_spans``, by ``part``.
 
     Gives each ``key`` its ``n_turns``, the SHA-256 of role, line feed, text and line feed of all
     turns, the code points and the SHA-256 of the text under the loss mask, and the formatted
     length. Null parts hold nothing. SHA-256 cannot be split, so a conversation's parts pass
-    through one task, though never all at once.
+    through one task, though never all at once. They are shuffled there, unless they are
+    ``colocated`` in one partition already.
     """
     schema = T.StructType([parts.schema[key], *T.DataType.fromDDL(_DIGESTS)])
     result_type = pa.struct(to_arrow_schema(schema))
     formatted, turns = F.col("formatted"), F.col("turns")
     lines = F.transform(turns, lambda turn: F.format_string("%s\n%s\n", turn["role"], turn["text"]))
     read_back = (
-        parts.repartition(column(key))
+        (parts if colocated else parts.repartition(column(key)))
         .sortWithinPartitions(column(key), "part")
         .withColumn("turns", template.read_turns(formatted))
         .select(
