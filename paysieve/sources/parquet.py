@@ -16,7 +16,7 @@ from paysieve.sources.folder import Folder
 # Parquet files with their markers, a table's notes on merged batches, and the leftovers of a
 # write that was cut short.
 _TABLE_FILE = re.compile(
-    r"(\w+=[^/]*/)*(part-[^/]*\.parquet|_SUCCESS|\.[^/]*\.crc)|(_temporary|_batches)/.*"
+    r"(\w+=[^/]*/)*(part-[^/]*\.parquet|_SUCCESS|\.[^/]*\.crc)|(_temporary|\w*_batches)/.*"
 )
 
 

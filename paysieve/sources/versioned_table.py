@@ -207,4 +207,6 @@ class ChangingTable(VersionedTable):
         return self.commit(version, self._condensed(gone.union(come)))
 
     def _condensed(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(self._columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
+        # Rows that were stored as a plain versioned table have no sign, and count as there.
+        sign = F.sum(F.coalesce("sign", F.lit(1))).alias("sign")
+        return rows.groupBy(self._columns).agg(sign).where("sign <> 0")

@@ -153,3 +153,10 @@ def test_changes_cancel_out_and_a_long_run_leaves_few_files(spark, tmp_path, mon
     assert ids(written.rows) == [14, 114] and ids(window.current()) == list(range(15, 115))
     assert window.read().count() == 100 and not window.unused_folders()
     assert len(files_in(tmp_path)) < 10 and len(list((tmp_path / "versions").glob("[0-9]*"))) == 3
+
+
+def test_a_plain_versioned_table_can_go_on_as_a_changing_one(spark, numbers):
+    numbers.commit(0, spark.range(3))
+    changing = ChangingTable(spark, numbers.path, "id BIGINT")
+    changing.change(1, spark.range(1), spark.range(7, 8))
+    assert ids(changing.current()) == [1, 2, 7]
