@@ -56,8 +56,9 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
         .when(number <= 0, "not_positive")
     )
     values = [*[field.name for field in others], number]
-    suspects = materialize(_faulty_or_maybe_repeated(raw.withColumn("reason", reason), values))
-    faulty = suspects.where("reason IS NOT NULL")
+    is_faulty = "reason IS NOT NULL"
+    suspects = materialize(_maybe_repeated(raw.withColumn("reason", reason), values, is_faulty))
+    faulty = suspects.where(is_faulty)
 
     # Copies are counted first, so this window holds only the spellings of one amount.
     spellings = Window.partitionBy(values).orderBy("amount")
@@ -99,15 +100,17 @@ def conflicting_records(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _faulty_or_maybe_repeated(table: DataFrame, values: Sequence[Column | str]) -> DataFrame:
-    """The rows that have a ``reason``, or whose ``values`` hash like another row's.
+def _maybe_repeated(
+    table: DataFrame, values: Sequence[Column | str], also: str = "false"
+) -> DataFrame:
+    """The rows whose ``values`` hash like another row's, and those that meet ``also``.
 
     Counting hashes is cheap, and leaves the exact comparison with a small part of the table.
     """
     hashed = table.withColumn("digest", F.xxhash64(*values))
     repeated = Lookup(hashed.groupBy("digest").count().where(F.col("count") > 1))
     marked = repeated.attach(hashed, ["digest"], "left")
-    return marked.where("reason IS NOT NULL OR count IS NOT NULL").select(table.columns)
+    return marked.where(f"count IS NOT NULL OR {also}").select(table.columns)
 
 
 def _repeat(table: DataFrame, times: str) -> DataFrame:
