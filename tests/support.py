@@ -7,7 +7,7 @@ import os
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -15,6 +15,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -121,9 +122,11 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     tracker = context.statusTracker()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     for number in {stage for job in jobs for stage in job.stageIds}:
-        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
-        work.update(read=stage.inputRecords(), written=stage.outputRecords())
-        work.update(shuffled=stage.shuffleWriteRecords())
+        # A long session soon forgets the stages that it skipped, which did no work.
+        with suppress(Py4JJavaError):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            work.update(read=stage.inputRecords(), written=stage.outputRecords())
+            work.update(shuffled=stage.shuffleWriteRecords())
 
 
 @contextmanager

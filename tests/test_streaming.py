@@ -162,7 +162,7 @@ def test_a_micro_batch_moves_only_what_it_concerns(spark, tmp_path, like_a_clust
     job.absorb(messages(range(20_000), 0), 0)
     with work_done(spark) as work:
         job.absorb(messages(range(0, 20_000, 200), 1), 1)
-    assert 0 < work["written"] < 2_000 and work["shuffled"] < 4_000
+    assert 0 < work["written"] < 2_000 and 0 < work["shuffled"] < 4_000
 
 
 def test_the_csv_cleaner_shuffles_no_history_and_leaves_no_scratch(spark, tmp_path, like_a_cluster):
@@ -178,4 +178,4 @@ def test_the_csv_cleaner_shuffles_no_history_and_leaves_no_scratch(spark, tmp_pa
     write_lines(inbox / "new.csv", HEADER, *[csv_line(amount=no) for no in range(19_900, 20_100)])
     with work_done(spark) as work:
         job.absorb(table(spark, [{"file_id": (inbox / "new.csv").as_uri()}], "file_id STRING"), 1)
-    assert job.result().count() == 20_099 and work["written"] + work["shuffled"] < 2_000
+    assert job.result().count() == 20_099 and 0 < work["written"] + work["shuffled"] < 2_000
