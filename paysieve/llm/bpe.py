@@ -7,7 +7,7 @@ the split pattern finds in a text, and over the tokens of a long piece.
 
 A null text is the empty text and has no tokens. Rows are encoded independently, so repeated rows
 repeat and an empty table stays empty. Special tokens do not exist: their strings are plain text.
-Letters and digits are those of the Unicode version that the ``regex`` library knows.
+Letters and digits are those of Unicode 16, as in the tiktoken library.
 A text of any length is encoded whole, in time about proportional to its length.
 """
 
@@ -16,9 +16,10 @@ from __future__ import annotations
 import base64
 import heapq
 import operator
+import re
 import struct
 from collections.abc import Callable, Mapping, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 from typing import Any
 
@@ -32,6 +33,24 @@ from paysieve.llm.columns import per_value, text_of, with_fields
 # The pieces that no token crosses: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and digits that were assigned after Unicode 16. The ``regex`` library knows them, but to
+# tiktoken they are other signs.
+_LATE_CHARACTERS = (
+    r"[\u0558\u058B-\u058C\u088F\u0C5C\u0CDC\u208F\u209D-\u209F\uA7CE-\uA7CF\uA7D2\uA7D4\uA7DD"
+    r"\uA7E2\uA7F1\uAB6C-\uAB6D\U000107BB-\U000107BF\U00010940-\U00010959\U00010EC5-\U00010EC7"
+    r"\U00010ED9-\U00010EEE\U00011B0A\U00011DB0-\U00011DDB\U00011DE0-\U00011DE9\U00011DF1"
+    r"\U0001246F\U00012475-\U0001247F\U00012550-\U00012686\U00016EA0-\U00016EB8"
+    r"\U00016EBB-\U00016ED3\U00016FF2-\U00016FF6\U000187F8-\U000187FF\U00018CD6-\U00018CDA"
+    r"\U00018D09-\U00018D20\U00018D80-\U00018DF2\U00018E00-\U00019191\U000191A0-\U000191D2"
+    r"\U0001B123-\U0001B128\U0001B168\U0001D6A6\U0001DF1F-\U0001DF24\U0001DF2B-\U0001DF81"
+    r"\U0001DF90-\U0001DF96\U0001DFCD-\U0001DFFF\U0001E6C0-\U0001E6DE\U0001E6E0-\U0001E6E2"
+    r"\U0001E6E4-\U0001E6E5\U0001E6E7-\U0001E6ED\U0001E6F0-\U0001E6F4\U0001E6FE-\U0001E6FF"
+    r"\U0002B73A-\U0002B73F\U0002B81E\U0002CEA2-\U0002CEAD\U000323B0-\U00033479"
+    r"\U0003D000-\U0003FC3F]"
+)
+# Testing one wide range first spares most characters the whole list.
+_LATE_CHARACTER = re.compile(rf"[^\x00-\u0557](?<={_LATE_CHARACTERS})")
+
 _LEAF_IDS = 1024
 _REMEMBERED_PIECES = 500_000
 _REMEMBERED_CHARS = 48
@@ -78,7 +97,14 @@ class Tokenizer:
             return None
 
     def _encode_leaf(self, text: str) -> list[Piece]:
-        return list(map(self._pieces.__getitem__, self._pattern.findall(text, concurrent=False)))
+        return list(map(self._pieces.__getitem__, self._split(text)))
+
+    def _split(self, text: str) -> list[str]:
+        masked, late = _LATE_CHARACTER.subn("?", text)
+        pieces = self._pattern.findall(masked, concurrent=False)
+        if not late:
+            return pieces
+        return [text[start:end] for start, end in pairwise(accumulate(map(len, pieces), initial=0))]
 
     def _decode_leaf(self, ids: np.ndarray) -> bytes:
         return b"".join(self._tokens[ids.clip(-1, len(self._tokens) - 1)].tolist())

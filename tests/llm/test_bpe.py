@@ -9,6 +9,7 @@ import struct
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -71,6 +72,16 @@ def test_long_runs_whose_tokens_shift_at_every_seam(ranks, expected, unit):
     assert bpe.Tokenizer(ranks).encode(text).tolist() == expected(text)
 
 
+@pytest.mark.parametrize("lead", ["a", "1", "\t"])
+def test_every_code_point_is_of_the_kind_that_the_library_takes_it_for(lead):
+    # The lead merges with any byte after it, so the ids show whether both are in one piece.
+    ranks = SINGLE_BYTES | {lead.encode() + byte: 256 + no for byte, no in SINGLE_BYTES.items()}
+    tokenizer, expected = bpe.Tokenizer(ranks), library_encoder(ranks)
+    for codes in (range(0xD800), range(0xE000, 0x40000), range(0xE0000, 0xE1000)):
+        text = "".join(lead + chr(code) for code in codes)
+        assert np.array_equal(tokenizer.encode(text), expected(text))
+
+
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="every single byte"):
         bpe.Tokenizer({b"a": 0})
