@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.datasets import clean_rows
 from paysieve.plans import jobs
 from paysieve.sources.daily_table import DailyTable
+from paysieve.sources.parquet import replace_table
 from paysieve.sources.scratch import scratch_path
 
 
@@ -28,13 +29,13 @@ def region_risk(spark: SparkSession, data_dir: str, output: str | None = None) -
 def latest_top_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the three largest sales at the newest instant of the clean table."""
     output = output or scratch_path(spark, "latest_sales")
-    return jobs.report_latest_sales(spark, _stored_clean_table(spark, data_dir), output)
+    return jobs.report_latest_sales(spark, _stored_by_day(spark, data_dir), output)
 
 
 def latest_day_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the first three sales of the newest day of the clean table."""
     output = output or scratch_path(spark, "latest_sales")
-    return jobs.report_latest_sales(spark, _stored_clean_table(spark, data_dir), output, "date")
+    return jobs.report_latest_sales(spark, _stored_by_day(spark, data_dir), output, "date")
 
 
 def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,13 @@ def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_clean_table(spark: SparkSession, data_dir: str) -> str:
+    """A scratch copy for one report on all days, which would not repay a shuffle by day."""
+    path = scratch_path(spark, "clean")
+    replace_table(clean_rows(spark, data_dir), path)
+    return path
+
+
+def _stored_by_day(spark: SparkSession, data_dir: str) -> str:
     path = scratch_path(spark, "clean")
     DailyTable(spark, path).create(clean_rows(spark, data_dir))
     return path
