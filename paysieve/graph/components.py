@@ -74,7 +74,7 @@ def _contract(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     groups = _contract(merged.selectExpr("src AS id").distinct(), merged)
     return (
         Lookup(groups.toDF("label", "group"))
-        .attach(merges.table, ["label"], "left")
+        .attach_to_stored(merges.table, ["label"], "left")
         .selectExpr("id", "coalesce(group, label) AS group")
     )
 

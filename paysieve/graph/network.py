@@ -158,4 +158,4 @@ def name_groups(members: DataFrame, name: str, size: str) -> DataFrame:
     """Replace ``group`` with the group's smallest ``address`` and its number of members."""
     members = materialize(members)
     groups = members.groupBy("group").agg(F.min("address").alias(name), F.count("*").alias(size))
-    return Lookup(groups).attach(members, ["group"]).drop("group")
+    return Lookup(groups).attach_to_stored(members, ["group"]).drop("group")

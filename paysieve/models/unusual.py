@@ -37,7 +37,7 @@ def unusual_transactions(clean: DataFrame) -> DataFrame:
     by_region, by_sender = [REGION, "hour"], ["sending_address", REGION]
     region_norms = Lookup(_norms(rows, "region", *by_region))
     sender_norms = Lookup(_norms(rows, "sender", *by_sender))
-    compared = region_norms.attach(sender_norms.attach(rows, by_sender), by_region)
+    compared = region_norms.attach(sender_norms.attach_to_stored(rows, by_sender), by_region)
 
     surprises = {
         "amount": _deviation("log_amount"),

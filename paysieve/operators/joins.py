@@ -12,6 +12,7 @@ from paysieve.sources.scratch import materialize_and_measure
 
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 32 * 1024 * 1024
+HOT_KEY_ROWS = 1_000_000
 
 
 class Lookup:
@@ -44,6 +45,27 @@ class Lookup:
         """``rows`` joined to their facts."""
         return rows.join(self.join_side, list(on), how)
 
+    def attach_to_stored(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+        """Like ``attach``, for ``rows`` that are cheap to scan again, and not reliant on adaptive
+        execution. ``how`` is an inner join or any kind of left join.
+
+        If the facts are too many to broadcast, keys of over ``HOT_KEY_ROWS`` rows get a lookup of
+        their own. That one is far smaller, so their rows are joined where they lie.
+        """
+        if self.is_small:
+            return self.attach(rows, on, how)
+        key_hash = F.xxhash64(*map(column, on))
+        sizes = rows.groupBy(key_hash.alias("hot_key_hash")).count()
+        hot = Lookup(sizes.where(F.col("count") > HOT_KEY_ROWS).drop("count"))
+        if not hot.measured["rows"]:
+            return self.attach(rows, on, how)
+        is_hot = key_hash == F.col("hot_key_hash")
+        # Equal values hash alike only if their types are equal too.
+        alike = F.xxhash64(*[column(key).try_cast(rows.schema[key].dataType) for key in on])
+        hot_facts = self.table.join(hot.join_side, alike == F.col("hot_key_hash"), "left_semi")
+        in_place = Lookup(hot_facts).attach(rows.join(hot.join_side, is_hot, "left_semi"), on, how)
+        return in_place.union(self.attach(rows.join(hot.join_side, is_hot, "left_anti"), on, how))
+
 
 def join_skewed(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], how: str = "inner"
