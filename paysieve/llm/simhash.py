@@ -25,7 +25,7 @@ from paysieve.functions.columns import column, named, record
 from paysieve.graph.components import component_ids
 from paysieve.llm.columns import per_value, text_of
 from paysieve.operators.combining import union_by_name
-from paysieve.operators.joins import Lookup, join_skewed
+from paysieve.operators.joins import Lookup
 from paysieve.sources.scratch import materialize, materialize_and_measure
 
 BITS = 64
@@ -62,7 +62,7 @@ def near_duplicate_groups(
     other, and a group without any key has a null id. No rows give no rows.
     """
     rows = materialize(docs.select(*named(id=column(key), bits=fingerprint(text, shingle_words))))
-    grouped = Lookup(_shared_groups(rows, max_distance)).attach(rows, ["bits"], "left")
+    grouped = _shared_groups(rows, max_distance).attach_to_stored(rows, ["bits"], "left")
     return grouped.select(
         F.col("id").alias(key), *named(fingerprint="bits", component_id=F.coalesce("first", "id"))
     )
@@ -84,7 +84,8 @@ def drop_near_duplicates(
     identity = record(no_key=column(key).isNull(), key=column(key), text=F.xxhash64(text_of(text)))
     rows = materialize(docs.select(*named(id=identity, bits=fingerprint(text, shingle_words))))
     surplus = Lookup(
-        join_skewed(rows, _shared_groups(rows, max_distance), ["bits"])
+        _shared_groups(rows, max_distance)
+        .attach_to_stored(rows, ["bits"])
         .groupBy("id", (F.col("id") == F.col("first")).alias("is_first"))
         .count()
         .where("count > 1 OR NOT is_first")
@@ -179,7 +180,7 @@ def _cells(marked: DataFrame) -> DataFrame:
     )
 
 
-def _shared_groups(rows: DataFrame, max_distance: int) -> DataFrame:
+def _shared_groups(rows: DataFrame, max_distance: int) -> Lookup:
     """The ``bits`` in groups of two or more rows, each with the ``first`` id of its group."""
     distinct, measured = materialize_and_measure(
         rows.groupBy("bits").agg(*named(first=F.min("id"), copies=F.count("*"))), rows=F.count("*")
@@ -190,8 +191,8 @@ def _shared_groups(rows: DataFrame, max_distance: int) -> DataFrame:
         .where("copies > 1 OR group IS NOT NULL")
         .selectExpr("bits", "first", "coalesce(group, bits) AS group")
     )
-    firsts = members.groupBy("group").agg(F.min("first").alias("first"))
-    return join_skewed(members.drop("first"), firsts, ["group"]).drop("group")
+    firsts = Lookup(members.groupBy("group").agg(F.min("first").alias("first")))
+    return Lookup(firsts.attach_to_stored(members.drop("first"), ["group"]).drop("group"))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 
 from paysieve.llm import corpus, queries, simhash
+from paysieve.operators import joins
 from tests.llm.support import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -116,6 +117,16 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, like_a_cluster)
     assert_same_rows(kept.select("doc_id"), [(5,), (9,), (9,), (None,), (1,)])
 
 
+def test_a_hot_group_among_groups_too_many_to_broadcast(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 5)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
+    texts = [prose(Random(no), 60) for no in range(40)]
+    docs = documents(spark, texts * 2 + texts[:1] * 200)
+    groups = simhash.near_duplicate_groups(docs).drop("fingerprint")
+    assert_same_rows(groups, [(no, no % 40 if no < 80 else 0) for no in range(280)])
+    assert_same_rows(simhash.drop_near_duplicates(docs).select("doc_id"), zip(range(40)))
+
+
 def test_an_empty_table(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
     assert simhash.drop_near_duplicates(documents(spark, [])).isEmpty()
