@@ -15,9 +15,7 @@ from typing import Any
 
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from paysieve.functions.columns import column, named, record
 from paysieve.llm.columns import per_value, text_of, with_fields
 
 
@@ -171,24 +169,6 @@ def to_turns(
     return with_fields(records, per_value(converted, _RESULT_TYPE)(text_of(payload)))
 
 
-def gather_turns(rows: DataFrame, key: str = "conv_id", turns_per_part: int = 256) -> DataFrame:
-    """From rows of ``turn``, ``role`` and ``text`` to rows of ``key``, ``part`` and ``turns``.
-
-    A part holds ``turns_per_part`` consecutive turn numbers, so a very long conversation is
-    spread over many rows and tasks. Parts in ascending order make up the conversation.
-
-    Null roles and texts are empty, null keys are one conversation, and rows without a turn
-    number come last. Every row is a turn, even a repeated one; ties are ordered by role and
-    text. Other columns are ignored, and no rows give no rows.
-    """
-    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
-    entry = record(turn=turn, said=record(role=text_of("role"), text=text_of("text")))
-    part = F.call_function("div", turn, F.lit(turns_per_part))
-    return rows.groupBy(column(key), *named(part=part)).agg(
-        F.sort_array(F.collect_list(entry))["said"].alias("turns")
-    )
-
-
 def _paths(value: Any, prefix: str) -> Iterator[str]:
     if isinstance(value, dict):
         for name, inner in value.items():

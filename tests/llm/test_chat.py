@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysieve.llm.chat_audit import audit_formatted
-from paysieve.llm.chat_layouts import Layout, Say, gather_turns, to_turns
+from paysieve.llm.chat_layouts import Layout, Say, to_turns
+from paysieve.llm.chat_rows import gather_turns
 from paysieve.llm.chat_template import ChatTemplate
 from tests.llm.support import with_extras
 from tests.support import assert_same_rows, dicts, table, tuples
@@ -139,3 +140,13 @@ def test_odd_turn_rows_in_many_parts_read_back_whole(spark, like_a_cluster):
     audited = audit_formatted(template.format(parts), template)
     assert_same_rows(audited.drop("formatted_chars"), expected)
     assert audit_formatted(template.format(parts.limit(0)), template).isEmpty()
+
+
+def test_rows_that_share_key_and_turn_are_cut_into_bounded_parts(spark, like_a_cluster):
+    rows = spark.range(3000, numPartitions=4).selectExpr(
+        "bigint(NULL) AS conv_id", "0 AS turn", "'user' AS role", "string(least(id, 500)) AS text"
+    )
+    parts = sorted(dicts(gather_turns(rows, turns_per_part=50)), key=lambda row: row["part"])
+    assert max(len(row["turns"]) for row in parts) <= 50
+    texts = [turn["text"] for row in parts for turn in row["turns"]]
+    assert texts == sorted(str(min(no, 500)) for no in range(3000))
