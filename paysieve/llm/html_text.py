@@ -6,7 +6,7 @@ up to the body is the threshold that other parts of the page must reach.
 
 Density cannot tell an article from a long comment or notice. So what a page itself marks as
 navigation, advert, comment or the like is never chosen, a marked article is taken whole, and text
-that stands right under the headline counts for more.
+in the same box as the headline counts for more.
 """
 
 from __future__ import annotations
@@ -97,11 +97,14 @@ class _Page:
             for place, node in enumerate(nodes)
             if node.tag == "h1" and not node.link_chars and not self.furniture[place]
         ]
-        headlined = {nodes[place].parent for place in self.headlines}
+        self.stories = set(map(self._box_with_more_text, self.headlines))
+        in_story = [False] * len(nodes)
         for place, node in enumerate(nodes[1:], 1):
+            # The body holds everything, so there only the loose text belongs with a headline.
+            joins = bool(node.parent) or not node.tag or node.tag in _TEXT_PARTS
+            in_story[place] = in_story[node.parent] or (node.parent in self.stories and joins)
             if not self.furniture[place]:
-                favored = node.parent in headlined and (not node.tag or node.tag in _TEXT_PARTS)
-                weight = _HEADLINED_WEIGHT if favored and node.tag not in HEADINGS else 1
+                weight = _HEADLINED_WEIGHT if in_story[place] and node.tag not in HEADINGS else 1
                 self.density_sum[node.parent] += weight * self.density[place]
 
     def content_roots(self) -> list[int]:
@@ -129,7 +132,7 @@ class _Page:
 
     def _further_parts(self, core: int, path: list[int]) -> Iterator[int]:
         """Subtrees beside the core that are dense all the way down, and either of its kind or
-        large and under the same headline.
+        under the same headline and large or a chapter.
         """
         threshold = min(self.density[place] for place in path)
         story = next(filter(self._has_headline, path), 0)
@@ -139,12 +142,24 @@ class _Page:
             skipped = place == core or self.furniture[place] or self.density[place] < threshold
             is_large = self.density_sum[place] >= _MIN_SUM_SHARE * self.density_sum[path[0]]
             is_section = node.tags > 1 and node.parent in above and node.parent >= story
-            continues = _is_same_kind(node, self.nodes[core]) or (is_large and is_section)
+            weighty = is_section and (is_large or (story and self._is_chapter(place)))
+            continues = _is_same_kind(node, self.nodes[core]) or weighty
             taken = not skipped and place not in above and continues
             if taken:
                 yield place
             place = node.end if skipped or taken else place + 1
 
+    def _box_with_more_text(self, headline: int) -> int:
+        box = self.nodes[headline].parent
+        while box and self.nodes[box].chars == self.nodes[headline].chars:
+            box = self.nodes[box].parent
+        return box
+
+    def _is_chapter(self, box: int) -> bool:
+        """Text under a heading. Teasers and comments have one too, but they also have links."""
+        node = self.nodes[box]
+        return node.end > box + 1 and self.nodes[box + 1].tag in HEADINGS and not node.link_chars
+
     def _has_headline(self, root: int) -> bool:
         return bisect_left(self.headlines, root) < bisect_left(self.headlines, self.nodes[root].end)
 

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from paysieve.llm import queries
 from paysieve.llm.html_text import extract_main_text, main_text
 from paysieve.sources.parquet import read_table
+from tests.llm.made_up_pages import MARKINGS, MadeUpPage
 from tests.llm.support import prose, with_extras
 from tests.support import data_dir, dicts, table, tuples
 
@@ -53,6 +54,13 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(page).split("\n") == ["Title", *TEXTS]
 
 
+@pytest.mark.parametrize(("marking", "least_share"), list(zip(MARKINGS, [1, 1, 0.97, 0.97])))
+def test_articles_in_random_layouts_come_out_exactly(marking, least_share):
+    pages = [MadeUpPage(seed, marking) for seed in range(300)]
+    exact = sum(main_text(page.html).split("\n") == page.blocks for page in pages)
+    assert exact >= least_share * len(pages)
+
+
 def test_blocks_references_and_white_space():
     page = """<article><h2> A &amp;lt;\n\tB </h2>
     <p>un<b>bro</b>ken <a href=/>link</a>&nbsp;&#x1F600;
