@@ -61,7 +61,8 @@ class Lookup:
             return self.attach(rows, on, how)
         is_hot = key_hash == F.col("hot_key_hash")
         # Equal values hash alike only if their types are equal too.
-        alike = F.xxhash64(*[column(key).try_cast(rows.schema[key].dataType) for key in on])
+        types = rows.schema.toNullable()
+        alike = F.xxhash64(*[column(key).try_cast(types[key].dataType) for key in on])
         hot_facts = self.table.join(hot.join_side, alike == F.col("hot_key_hash"), "left_semi")
         in_place = Lookup(hot_facts).attach(rows.join(hot.join_side, is_hot, "left_semi"), on, how)
         return in_place.union(self.attach(rows.join(hot.join_side, is_hot, "left_anti"), on, how))
