@@ -117,7 +117,7 @@ def mix_sources(
     }
     others = [f"row.{quoted(name)}" for name in docs.drop(*added).columns]
     return (
-        plan.attach(docs.select(F.struct("*").alias("row"), *described), ["origin"])
+        plan.attach_to_stored(docs.select(F.struct("*").alias("row"), *described), ["origin"])
         .withColumn("epoch", F.explode(epochs))
         .select(*others, *named(**added))
     )
@@ -156,7 +156,7 @@ def _stops(units: DataFrame, quotas: Lookup, seed: int) -> DataFrame:
     """Where each source's last, partial epoch ends: in the block of ``stop_turn``, after the
     document of ``stop_draw``, which is null if none of that block is taken.
     """
-    placed = quotas.attach(units, ["origin"]).withColumns(
+    placed = quotas.attach_to_stored(units, ["origin"]).withColumns(
         {"turn": _turn(F.expr("quota div tokens"), seed), "rest": F.expr("quota % tokens")}
     )
     blocks = placed.groupBy("origin", "rest", "turn").agg(F.sum("n_tokens").alias("size"))

@@ -8,6 +8,7 @@ import pytest
 
 from paysieve.llm import corpus, queries
 from paysieve.llm.mixing import Recipe, mix_sources, source_weights
+from paysieve.operators import joins
 from tests.llm.support import DOCUMENTS, assert_runs_no_python, documents, with_extras, words_of
 from tests.support import assert_same_rows, data_dir, dicts, table
 
@@ -100,3 +101,18 @@ def test_the_mix_of_the_sample_keeps_its_budget(spark):
     total = sum(len(words_of(doc["text"])) for doc in dicts(corpus.read_documents(spark, folder)))
     used = sum(row["n_tokens"] for row in dicts(queries.source_mix(spark, folder)))
     assert used == pytest.approx(corpus.RECIPE.budget * total, rel=0.02)
+
+
+def test_hot_sources_among_sources_too_many_to_broadcast(spark, monkeypatch):
+    docs = spark.range(900).selectExpr(
+        "id AS doc_id",
+        "repeat('word ', int(1 + id % 7)) AS text",
+        "CASE id % 3 WHEN 0 THEN 'web' WHEN 1 THEN string(id % 40) END AS source",
+    )
+    recipe, shown = Recipe(target_entropy=0.9, block_documents=8), ["doc_id", "epoch"]
+    expected = mix_sources(docs, recipe).select(shown).collect()
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 5)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    mixed = mix_sources(docs, recipe)
+    assert_runs_no_python(mixed)
+    assert_same_rows(mixed.select(shown), expected)
