@@ -8,9 +8,9 @@ from paysieve.operators.cleaning import clean, usable
 from paysieve.sources.parquet import read_transactions
 
 
-def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct, complete transactions with a positive amount."""
-    return clean(read_transactions(spark, data_dir))
+def clean_rows(spark: SparkSession, data_dir: str, in_place: bool = False) -> DataFrame:
+    """The distinct, complete transactions with a positive amount. See ``clean``."""
+    return clean(read_transactions(spark, data_dir), in_place=in_place)
 
 
 def usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:

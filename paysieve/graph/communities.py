@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
 from paysieve.functions.payments import is_self_payment
 from paysieve.graph.network import Links, Network, both_ways, name_groups, relabel
-from paysieve.operators.joins import Lookup, join_skewed
+from paysieve.operators.combining import union_by_name
+from paysieve.operators.joins import Lookup
 from paysieve.sources.scratch import materialize, materialize_and_measure, release
 
+# A vertex up to this weight has few enough links for one task to weigh them all.
+HUB_WEIGHT = 100_000
+
+_LINKS_PER_TASK = 300_000
+_EXACT = "decimal(38, 0)"
+
 
 def communities(clean: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """Each linked address with its ``link_weight``, and its ``community`` by smallest member.
@@ -26,81 +33,166 @@ def communities(clean: DataFrame, tolerance: float = 0.002) -> DataFrame:
     if tolerance <= 0:
         raise ValueError("tolerance must be positive")
     network = Network.of(clean.where(~is_self_payment()))
-    edges = both_ways(network.edges)
-    weights = edges.groupBy(*named(id="src")).agg(F.sum("rows").alias("weight"))
-    members, whole = materialize_and_measure(
-        weights.join(network.addresses, "id"), weight=F.sum("weight")
-    )
-    vertices = members.select("id", "weight", F.xxhash64("address").alias("seed"))
-    members = members.select("address", *named(link_weight="weight", group="id"))
-    gain = tolerance
-    while whole["weight"] and gain >= tolerance:
-        placed = Lookup(vertices.withColumn("group", F.col("id")))
-        # With its target's seed on it, an edge can be skipped while that target may not move.
-        seeded = edges.join(placed.join_side.selectExpr("id AS dst", "seed"), "dst")
-        with Links(seeded) as links:
-            placed, gain = _settle(placed, links, whole["weight"], tolerance)
+    edges, whole = materialize_and_measure(_undirected(network.edges), weight=2 * F.sum("rows"))
+    weights = both_ways(edges).groupBy(*named(id="src")).agg(F.sum("rows").alias("weight"))
+    seeds = network.addresses.select("id", F.xxhash64("address").alias("seed"))
+    vertices = Lookup(weights.join(seeds, "id"))
+    members = vertices.table.select("id", *named(link_weight="weight", group="id"))
+    while whole["weight"]:
+        with _links(edges, vertices) as links:
+            placed, gain = _settle(vertices.table, links, whole["weight"], tolerance)
         moves = placed.join_side.selectExpr("id AS group", "group AS moved_to")
         moved = members.join(moves, "group").drop("group").withColumnRenamed("moved_to", "group")
         members = materialize(moved)
-        vertices = placed.table.groupBy(*named(id="group")).agg(
-            *named(weight=F.sum("weight"), seed=F.xxhash64(F.min("seed")))
+        release(links.edges)
+        if gain < tolerance:
+            break
+        seeded = placed.attach(vertices.table.select("id", "seed"), ["id"])
+        vertices = Lookup(
+            seeded.groupBy(*named(id="group")).agg(
+                *named(weight=F.sum("weight"), seed=F.xxhash64(F.min("seed")))
+            )
         )
-        between = relabel(links.edges, placed, "id", "group").where("src <> dst")
-        edges = between.groupBy("src", "dst").agg(F.sum("rows").alias("rows"))
-    return name_groups(members, "community", "community_size")
+        edges = materialize(_undirected(relabel(edges, placed, "id", "group")))
+    return name_groups(network.with_addresses(members), "community", "community_size")
+
+
+class _Placement:
+    """The written ``vertices``, each with its ``group``, and the weights of those ``groups``."""
+
+    def __init__(self, vertices: DataFrame):
+        self.vertices = Lookup(vertices)
+        weight = F.col("group_weight").cast(_EXACT)
+        self.groups = Lookup(
+            self.vertices.table.groupBy("group").agg(F.sum("weight").alias("group_weight")),
+            squares=F.sum(weight * weight),
+        )
+        self.squared_weights = int(self.groups.measured["squares"])
+
+    def release(self) -> None:
+        release(self.vertices.table, self.groups.table)
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    """One edge for each two vertices that are linked, with the ``rows`` of both directions."""
+    ends = named(src=F.least("src", "dst"), dst=F.greatest("src", "dst"))
+    return edges.where("src <> dst").groupBy(ends).agg(F.sum("rows").alias("rows"))
+
+
+def _links(edges: DataFrame, vertices: Lookup) -> Links:
+    """The edges both ways, and a loop of no ``rows`` by which each vertex offers itself to stay.
+
+    With its target's seed on it, an edge can be skipped while that target may not move. The
+    target's ``weight`` is on its loop and, for a hub, on every edge; elsewhere it is zero.
+    """
+    hub_weight = f"if(weight > {HUB_WEIGHT}, weight, 0) AS weight"
+    targets = vertices.join_side.selectExpr("id AS dst", hub_weight, "seed")
+    loops = vertices.table.selectExpr("id AS src", "id AS dst", "0L AS rows", "weight", "seed")
+    return Links(both_ways(edges).join(targets, "dst").unionByName(loops))
 
 
 def _settle(
-    placed: Lookup, links: Links, total_weight: int, tolerance: float
+    vertices: DataFrame, links: Links, total_weight: int, tolerance: float
 ) -> tuple[Lookup, float]:
-    """Sweep until it no longer pays. Returns the best placement and the modularity it gained."""
-    start = best = _modularity(placed, links, total_weight)
+    """Sweep until it no longer pays. Returns the best placement and the modularity it gained.
+
+    Modularity is taken without the weight inside the vertices themselves, which no move changes.
+    Its sums are whole numbers, so the outcome does not depend on the order of adding.
+    """
+    placed, inside = _Placement(vertices.selectExpr("id", "weight", "id AS group")), 0
+    start = best = -placed.squared_weights / total_weight**2
     for sweep in count():
-        halfway = materialize(_move_half(placed.table, links, total_weight, sweep, 0))
-        trial = Lookup(_move_half(halfway, links, total_weight, sweep, 1))
-        gain = _modularity(trial, links, total_weight) - best
+        # Halves are drawn by seed and move in turn; all at once, neighbors would swap places.
+        first = F.pmod(F.xxhash64("seed", F.lit(sweep)), F.lit(2)) == 0
+        halfway = _move(placed, links, total_weight, first)
+        trial = _move(halfway, links, total_weight, ~first)
+        changes = _inside_changes(halfway, links, first).union(
+            _inside_changes(trial, links, ~first)
+        )
+        inside += changes.agg(F.sum("change")).first()[0] or 0
+        gain = (inside * total_weight - trial.squared_weights) / total_weight**2 - best
         if gain > 0:
             placed, trial, best = trial, placed, best + gain
-        release(halfway, trial.table)
+        halfway.release()
+        trial.release()
         if gain < tolerance:
-            return placed, best - start
+            return placed.vertices, best - start
 
 
-def _modularity(placed: Lookup, links: Links, total_weight: int) -> float:
-    """Without the weight inside the vertices themselves, which no move changes.
+def _move(placed: _Placement, links: Links, total_weight: int, may_move: Column) -> _Placement:
+    """Put each vertex that ``may_move`` in its best group.
 
-    Both sums are whole numbers, so the outcome does not depend on the order of adding.
+    One that does move notes the group that it ``left``, and by how much its tie is now ``closer``.
     """
-    exact = "decimal(38, 0)"
-    inside = relabel(links.edges, placed, "id", "group").where("src = dst")
-    groups = placed.table.groupBy("group").agg(F.sum("weight").cast(exact).alias("weight"))
-    terms = inside.select((F.col("rows").cast(exact) * total_weight).alias("term")).union(
-        groups.select(-F.col("weight") * F.col("weight"))
+    others_weight = F.expr("group_weight - if(is_home, weight, 0)")
+    loss = F.col("weight") / total_weight * others_weight - F.col("tie")
+    choices = union_by_name(
+        options.groupBy("id").agg(
+            F.max("weight").alias("weight"),
+            F.min(F.struct(loss, "group", "tie")).alias("best"),
+            F.min(F.when(F.col("is_home"), F.struct("group", "tie"))).alias("home"),
+        )
+        for options in _options(placed, links, may_move)
     )
-    return int(terms.agg(F.sum("term")).first()[0]) / total_weight**2
-
-
-def _move_half(
-    placed: DataFrame, links: Links, total_weight: int, sweep: int, half: int
-) -> DataFrame:
-    """Move half of the vertices, drawn by their seeds; all at once, neighbors would swap places."""
-    may_move = F.pmod(F.xxhash64("seed", F.lit(sweep)), F.lit(2)) == half
-    options = (
-        links.leaving(placed.select("id", "group"))
-        .where(may_move)
-        .selectExpr("dst AS id", "group", "rows")
-        .union(placed.selectExpr("id", "group", "0"))
-        .groupBy("id", "group")
-        .agg(F.sum("rows").alias("tie"))
-        .join(placed.where(may_move).withColumnRenamed("group", "home"), "id")
+    return _Placement(
+        choices.selectExpr(
+            "id",
+            "weight",
+            "best.group AS group",
+            "nullif(home.group, best.group) AS left",
+            "best.tie - home.tie AS closer",
+        )
     )
-    group_weights = placed.groupBy("group").agg(F.sum("weight").alias("group_weight"))
-    others_weight = F.expr("group_weight - if(group = home, weight, 0)")
-    loss = F.col("weight") / total_weight * others_weight - F.col("tie")
-    moved = (
-        join_skewed(options, group_weights, ["group"])
-        .groupBy("id", "weight", "seed")
-        .agg(F.min_by("group", F.struct(loss, "group")).alias("group"))
+
+
+def _options(placed: _Placement, links: Links, may_move: Column) -> list[DataFrame]:
+    """The groups open to each vertex, with its ``tie`` to each. Hubs get a table of their own.
+
+    One shuffle brings a vertex all that it needs: group weights that are too many to broadcast
+    travel with the offers. The offers to a hub are spread over tasks by group.
+    """
+    groups, senders = placed.groups, placed.vertices.table.select("id", "group")
+    if not groups.is_small:
+        senders = groups.attach(senders, ["group"])
+    offers = (
+        links.leaving(senders)
+        .where(may_move | (F.col("rows") == 0))
+        .withColumn("id", F.col("dst"))
+        .select(*senders.columns, "rows", "weight")
+    )
+
+    def summed(offers: DataFrame) -> DataFrame:
+        options = offers.groupBy(senders.columns).agg(
+            *named(tie=F.sum("rows"), is_home=F.min("rows") == 0, weight=F.max("weight"))
+        )
+        return groups.attach(options, ["group"]) if groups.is_small else options
+
+    def gathered(offers: DataFrame) -> DataFrame:
+        options = summed(offers.repartition(links.size // _LINKS_PER_TASK + 1, "id"))
+        return options.withColumn("weight", F.max("weight").over(Window.partitionBy("id")))
+
+    if links.size <= HUB_WEIGHT:
+        return [gathered(offers)]
+    is_hub = F.col("weight") > HUB_WEIGHT
+    return [gathered(offers.where(~is_hub)), summed(offers.where(is_hub))]
+
+
+def _inside_changes(placed: _Placement, links: Links, may_move: Column) -> DataFrame:
+    """Terms that add up to the ``change`` that the last moves made to the weight inside groups.
+
+    Each vertex reckoned its ties as if its neighbors stayed, so only the links between two that
+    moved need another look.
+    """
+    moves = placed.vertices.table.where(F.col("left").isNotNull())
+    neighbors = moves.select(*named(dst="id", dst_group="group", dst_left="left"))
+    overlooked = (
+        "int(group = dst_group) - int(group = dst_left) "
+        "- int(`left` = dst_group) + int(`left` = dst_left)"
+    )
+    return (
+        links.leaving(moves.select("id", "group", "left"))
+        .where(may_move & (F.col("rows") > 0))
+        .join(neighbors, "dst")
+        .selectExpr(f"rows * ({overlooked}) AS change")
+        .union(moves.selectExpr("2 * closer"))
     )
-    return moved.unionByName(placed.where(~may_move))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named, record
+from paysieve.graph.codes import AddressCodes
 from paysieve.operators.joins import Lookup
 from paysieve.sources.scratch import materialize
 
@@ -48,7 +49,12 @@ class Network:
             .orderBy(F.desc("count"), F.xxhash64("address"), "address")
             .select("address", F.monotonically_increasing_id().alias("id"))
         )
-        edges = relabel(pairs, addresses, "address", "id")
+        key = "address"
+        if not addresses.is_small:
+            codes = AddressCodes(addresses.table)
+            pairs = pairs.withColumns({end: codes.encode(end) for end in ("src", "dst")})
+            key = codes.sql("address")
+        edges = relabel(pairs, addresses, key, "id")
         return cls(addresses.table, edges, addresses.measured["rows"])
 
     def edges_between_others(self) -> DataFrame:

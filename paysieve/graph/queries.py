@@ -20,7 +20,7 @@ def circular_flow_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def address_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Communities of addresses that mostly deal with one another."""
-    return communities.communities(clean_rows(spark, data_dir))
+    return communities.communities(clean_rows(spark, data_dir, in_place=True))
 
 
 def payment_triangles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysieve.functions.columns import column, quoted
+from paysieve.functions.columns import column, quoted, row_hash
 from paysieve.functions.parsing import convert
+from paysieve.operators.joins import Lookup
 from paysieve.schema import conform, require_columns
 
+_BITMAP_WORDS = 2**19
+
 
 def amount_value(table: DataFrame, amount: str = "amount") -> Column:
     """The amount as a double, whether it is stored as text or as a number; null for junk."""
@@ -54,15 +57,36 @@ def usable(table: DataFrame, amount: str = "amount") -> DataFrame:
 
 
 def clean(
-    table: DataFrame, amount: str = "amount", schema: T.StructType | None = None
+    table: DataFrame,
+    amount: str = "amount",
+    schema: T.StructType | None = None,
+    in_place: bool = False,
 ) -> DataFrame:
     """The distinct, complete rows with a positive amount, converted to ``schema`` if given.
 
     Rows are compared after conversion, so the amounts ``5`` and ``5.0`` are equal. Text is
     never trimmed, case-folded or normalized. Filters run and local copies collapse before the
-    one shuffle, so a row repeated any number of times costs one row per task.
+    one shuffle, so a row repeated any number of times costs one row per task. With ``in_place``,
+    the same rows are found by ``distinct_in_place``, which scans more and shuffles less.
+    """
+    rows = usable(conform(table, schema) if schema else table, amount)
+    return distinct_in_place(rows) if in_place else rows.distinct()
+
+
+def distinct_in_place(table: DataFrame) -> DataFrame:
+    """The distinct rows of a ``table`` that is cheap to scan again, shuffling only likely copies.
+
+    A first scan marks the hashes that occur twice in a bitmap of fixed size. Unmarked rows have no
+    copy and stay where they lie. Marked ones are compared in full, so a chance mark loses nothing.
     """
-    return usable(conform(table, schema) if schema else table, amount).distinct()
+    word = F.pmod(F.shiftright("hash", 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(hash & 63))")
+    hashed = table.select(F.struct("*").alias("row"), row_hash(table.columns).alias("hash"))
+    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
+    bitmap = Lookup(repeated.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("marks")))
+    rows = bitmap.attach(hashed.withColumn("word", word), ["word"], "left")
+    marked = F.coalesce("marks", F.lit(0)).bitwiseAND(bit) != 0
+    return rows.where(~marked).select("row.*").union(rows.where(marked).select("row.*").distinct())
 
 
 def count_copies(table: DataFrame, name: str = "copies") -> DataFrame:
