@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named, record
 from paysieve.functions.payments import is_flagged, is_self_payment
+from paysieve.graph.codes import AddressCodes
 from paysieve.graph.shortcuts import Rule
 from paysieve.graph.spreading import spread
 
@@ -17,17 +18,21 @@ def exposure_hops(transactions: DataFrame) -> DataFrame:
     ``nearest_source`` is that sender, the smallest if there are several. Time is ignored, and
     addresses that no such path reaches are left out.
     """
-    sources = transactions.where(is_flagged()).select(*named(id="sending_address")).distinct()
-    seeds = sources.withColumn("label", record(hops=F.lit(0), nearest_source="id"))
+    codes = AddressCodes.of(transactions)
+    sender, receiver = codes.encode("sending_address"), codes.encode("receiving_address")
+    sources = transactions.where(is_flagged()).select("sending_address").distinct()
+    seeds = sources.select(
+        *named(id=sender, label=record(hops=F.lit(0), nearest_source="sending_address"))
+    )
     edges = transactions.where(~is_self_payment()).select(
-        *named(src="sending_address", dst="receiving_address", length=F.lit(1))
+        *named(src=sender, dst=receiver, length=F.lit(1))
     )
     rule = Rule(
         offer=F.col("label").withField("hops", F.col("label.hops") + F.col("length")),
         shortcut=lambda first, second: {"length": first["length"] + second["length"]},
         beats=lambda one, other: one["length"] <= other["length"],
     )
-    return spread(seeds, edges.distinct(), rule).select(*named(address="id"), "label.*")
+    return codes.with_addresses(spread(seeds, edges.distinct(), rule)).select("address", "label.*")
 
 
 def trace_flagged_funds(transactions: DataFrame) -> DataFrame:
@@ -36,15 +41,17 @@ def trace_flagged_funds(transactions: DataFrame) -> DataFrame:
     A trail starts with a flagged payment and goes on with any strictly later payment by its
     receiver. ``direct`` tells whether the address got a flagged payment at that very moment.
     """
+    codes = AddressCodes.of(transactions)
+    sender, receiver = codes.encode("sending_address"), codes.encode("receiving_address")
     seeds = (
         transactions.where(is_flagged())
-        .groupBy(*named(id="receiving_address"))
+        .groupBy(*named(id=receiver))
         .agg(record(reached_at=F.min("timestamp"), relayed=F.lit(False)).alias("label"))
     )
-    edges = transactions.where(~is_self_payment()).select(
-        *named(src="sending_address", dst="receiving_address"),
-        *named(leaves="timestamp", lands="timestamp"),
+    payments = transactions.where(~is_self_payment()).select(
+        *named(src=sender, dst=receiver, leaves="timestamp")
     )
+    edges = payments.distinct().withColumn("lands", F.col("leaves"))
     onward = record(reached_at="lands", relayed=F.lit(True))
     rule = Rule(
         offer=F.when(F.col("leaves") > F.col("label.reached_at"), onward),
@@ -52,6 +59,6 @@ def trace_flagged_funds(transactions: DataFrame) -> DataFrame:
         shortcut=lambda first, second: {"leaves": first["leaves"], "lands": second["lands"]},
         beats=lambda a, b: (a["leaves"] >= b["leaves"]) & (a["lands"] <= b["lands"]),
     )
-    return spread(seeds, edges.distinct(), rule).select(
-        *named(address="id", reached_at="label.reached_at", direct=~F.col("label.relayed"))
+    return codes.with_addresses(spread(seeds, edges, rule)).select(
+        "address", *named(reached_at="label.reached_at", direct=~F.col("label.relayed"))
     )

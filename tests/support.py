@@ -111,7 +111,9 @@ def executed_plan(result: DataFrame) -> str:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Afterwards holds the rows that the block's jobs ``read``, ``shuffled`` and ``written``."""
+    """Afterwards holds the rows that the block's jobs ``read``, ``shuffled`` and ``written``,
+    and their ``shuffled_bytes``.
+    """
     context, group, work = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -127,6 +129,7 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
             work.update(read=stage.inputRecords(), written=stage.outputRecords())
             work.update(shuffled=stage.shuffleWriteRecords())
+            work.update(shuffled_bytes=stage.shuffleWriteBytes())
 
 
 @contextmanager
