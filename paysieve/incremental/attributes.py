Stop rereading settled sightings in sender_attribute_history

Symptom: Building and updating the history read about eight times as many rows as its two inputs hold.
Evidence: On 1.5 million transactions, an update scanned the 1.3 million stored sightings twice and the feed three times, and rebuilt whole senders; each build stored all sightings in scratch space, read them back twice and numbered the runs twice.
Fix: Carry only the sightings that can change a version. An update redoes a sender from its earliest feed row, with stored version starts standing in for older sightings; repeats of a state are dropped before the scratch table; a version's end comes from the pass that numbers it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1081 -> 868 s, shuffle 7.54 -> 7.01 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.60 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4538 -> 3145 s, shuffle 56.04 -> 46.29 GB, spill 1.54 -> 0.00 GB, read 20.97 -> 15.51 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 1275 -> 805 MB; with hot keys, at 1 GB of input CPU 1280 -> 987 s, shuffle 8.25 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.70 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
@@ -10,7 +10,7 @@ from paysieve.operators.cleaning import usable
 from paysieve.operators.joins import concerned
 from paysieve.operators.ordered import with_previous, with_running_totals
 from paysieve.schema import COLUMNS, SENDER_ATTRIBUTES
-from paysieve.sources.scratch import materialize_and_measure
+from paysieve.sources.scratch import materialize, materialize_and_measure
 from paysieve.sources.versioned_table import ChangingTable, VersionedTable
 
 _SENDER = "sending_address"
@@ -28,15 +28,20 @@ def attribute_versions(transactions: DataFrame) -> DataFrame:
         F.min(F.struct(*SENDER_ATTRIBUTES)).alias("state")
     )
     starts = (
-        with_previous(states, [_SENDER], ["timestamp"], F.col("state"))
+        with_previous(states, [_SENDER], ["timestamp"], F.col("state"), skip_repeats=True)
         .where("previous IS DISTINCT FROM state")
         .select(_SENDER, "state", *named(valid_from="timestamp", runs=F.lit(1)))
     )
-    runs = with_running_totals(starts, [_SENDER], ["valid_from"], ["runs"]).select(
-        _SENDER, *named(version_no="running_runs"), "state.*", "valid_from"
+    # A start opens its own version and closes the one before, so this window holds two rows.
+    run_no = F.col("running_runs")
+    bounds = Window.partitionBy(_SENDER, "version_no").orderBy(run_no)
+    return (
+        with_running_totals(starts, [_SENDER], ["valid_from"], ["runs"])
+        .withColumn("version_no", F.explode(F.array(run_no, run_no - 1)))
+        .withColumn("valid_to", F.lead("valid_from").over(bounds))
+        .where(F.col("version_no") == run_no)
+        .select(_SENDER, "version_no", "state.*", "valid_from", "valid_to")
     )
-    ends = runs.select(_SENDER, *named(version_no=F.col("version_no") - 1, valid_to="valid_from"))
-    return runs.join(ends, [_SENDER, "version_no"], "left")
 
 
 class AttributeHistory:
@@ -60,21 +65,34 @@ class AttributeHistory:
         versions.commit(versions.latest() + 1, opening, versions.parts())
 
     def update(self, feed: DataFrame) -> None:
-        """Redo the senders of the feed's new sightings, and write the versions that change.
+        """Redo each sender from its earliest row in the feed, and write the versions that change.
 
-        Sightings are stored last, so a feed counts as new until its versions are stored.
+        Nothing changes before that row, so the starts of the stored versions stand in for all
+        older sightings. Sightings are stored last, so a feed counts as new until its versions are
+        stored.
         """
         arrived = usable(feed.select(COLUMNS)).select(_SIGHTING)
-        known = concerned(self._sightings.read(), arrived, [_SENDER])
-        fresh, found = materialize_and_measure(
-            arrived.distinct().join(known, _SIGHTING, "left_anti"), rows=F.count("*")
+        senders = materialize(arrived.groupBy(_SENDER).agg(F.min("timestamp").alias("since")))
+        known = self._sightings_since(senders).withColumn("is_new", F.lit(False))
+        both = arrived.withColumn("is_new", F.lit(True)).union(known)
+        recent, found = materialize_and_measure(
+            both.groupBy(_SIGHTING).agg(F.every("is_new").alias("is_new")), new=F.count_if("is_new")
         )
-        if found["rows"]:
+        if found["new"]:
             version = self._versions.latest()
-            before = self._versions.concerned_by(arrived, [_SENDER], version)
-            self._versions.change(version + 1, before, attribute_versions(known.union(fresh)))
-            self._sightings.commit(self._sightings.latest() + 1, fresh)
+            before = self._versions.concerned_by(senders, [_SENDER], version)
+            starts = before.withColumnRenamed("valid_from", "timestamp").select(_SIGHTING)
+            after = attribute_versions(starts.union(recent.select(_SIGHTING)))
+            self._versions.change(version + 1, before, after)
+            self._sightings.commit(self._sightings.latest() + 1, recent.where("is_new"))
 
     def read(self) -> DataFrame:
         """All versions of all senders."""
         return self._versions.current()
+
+    def _sightings_since(self, senders: DataFrame) -> DataFrame:
+        """The stored sightings of ``senders``, from each one's instant ``since`` on."""
+        stored = concerned(self._sightings.read(), senders, [_SENDER])
+        # A hash join lets a busy sender's sightings stream past instead of sorting them.
+        joined = stored.join(senders.hint("shuffle_hash"), _SENDER)
+        return joined.where("timestamp >= since").select(_SIGHTING)

@@ -82,10 +82,17 @@ def with_latest(
 
 
 def with_previous(
-    table: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column
+    table: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    value: Column,
+    skip_repeats: bool = False,
 ) -> DataFrame:
-    """Add as ``previous`` the ``value`` of the row before, in its key's ``order``."""
-    return with_latest_values(table, keys, order, {"previous": value}, frame=before_here)
+    """Add as ``previous`` the ``value`` of the row before, in its key's ``order``.
+
+    A caller that only looks for changes can ``skip_repeats``; see ``with_latest_values``.
+    """
+    return with_latest_values(table, keys, order, {"previous": value}, before_here, skip_repeats)
 
 
 def with_latest_values(
@@ -94,13 +101,24 @@ def with_latest_values(
     order: Sequence[Column | str],
     values: dict[str, Column],
     frame: Callable[[WindowSpec], WindowSpec] = up_to_here,
+    skip_repeats: bool = False,
 ) -> DataFrame:
-    """``with_latest`` for several values, each on its own, in the same passes."""
+    """``with_latest`` for several values, each on its own, in the same passes.
+
+    With ``skip_repeats``, a row with the same key and values as the one before it is dropped
+    before anything is stored, unless it opens a slice. The other rows get the same results.
+    """
 
     def latest(rows: WindowSpec) -> dict[str, Column]:
         return {name: F.last(name, ignorenulls=True).over(rows) for name in values}
 
-    sliced = materialize(in_slices(table, [*keys, *order])).withColumns(values)
+    in_slice = Window.partitionBy(SLICE, *keys).orderBy(PLACE)
+    placed = in_slices(table, [*keys, *order])
+    if skip_repeats:
+        own = F.struct(*values.values())
+        is_repeat = own.eqNullSafe(F.lag(own).over(in_slice))
+        placed = placed.withColumn("is_repeat", is_repeat).where("NOT is_repeat").drop("is_repeat")
+    sliced = materialize(placed).withColumns(values)
     closing = sliced.groupBy(SLICE, *keys).agg(
         *[F.max_by(n, F.when(F.col(n).isNotNull(), F.col(PLACE))).alias(n) for n in values]
     )
@@ -109,7 +127,7 @@ def with_latest_values(
     # An inherited value has no place, which sorts it ahead of the slice's own rows.
     return (
         sliced.unionByName(inherited.where(~is_blank), allowMissingColumns=True)
-        .withColumns(latest(frame(Window.partitionBy(SLICE, *keys).orderBy(PLACE))))
+        .withColumns(latest(frame(in_slice)))
         .where(F.col(PLACE).isNotNull())
         .drop(SLICE, PLACE)
     )
