Drop isolated payments before sorting in repeated_payments

Symptom: The search shuffled about eight times its input to return under 1% of the payments.
Evidence: On 1.5 million transactions, every payment went with both addresses through five shuffles of 67 to 80 MB and a scratch table, although few have a like payment anywhere near them.
Fix: A narrow pass over hashes finds the addresses and amounts with several instants in one period. Only those rows, and rows near a period's end, go on to the exact comparison. Nothing is broadcast; the transactions are scanned twice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 414 -> 242 s, shuffle 4.20 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 0.94 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 1605 -> 830 s, shuffle 25.48 -> 6.96 GB, spill 0.00 -> 0.00 GB, read 7.45 -> 5.60 GB, longest task 41 -> 14 s, peak JVM execution memory of a task 705 -> 302 MB; with hot keys, at 1 GB of input CPU 403 -> 250 s, shuffle 3.78 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.87 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 134 MB.

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named, record
 from paysieve.functions.payments import is_self_payment
-from paysieve.functions.utc import HOUR, MINUTE, micros, micros_between
+from paysieve.functions.utc import DAY, HOUR, MINUTE, micros, micros_between, period_no
 from paysieve.operators.joins import join_skewed
 from paysieve.operators.ordered import with_latest, with_previous, with_running_totals
 from paysieve.reports.addresses import legs
 from paysieve.sources.scratch import materialize
 
+# Periods of any length give the same result. Long ones have few rows near their ends.
+_GAPS_PER_PERIOD = 1000
+
 
 def repeated_payments(transactions: DataFrame, within: timedelta = MINUTE) -> DataFrame:
     """Payments that follow one of the same addresses and amount by at most ``within``.
@@ -22,7 +25,7 @@ def repeated_payments(transactions: DataFrame, within: timedelta = MINUTE) -> Da
     Rows that agree in addresses, amount and time are one payment, so copies do not matter.
     """
     same = ["sending_address", "receiving_address", "amount"]
-    payments = transactions.select(*same, "timestamp").distinct()
+    payments = _without_isolated(transactions.select(*same, "timestamp"), same, within).distinct()
     return _following_closely(payments, same, ["timestamp"], within).select(
         *same, "timestamp", F.col("previous.timestamp").alias("previous_at")
     )
@@ -101,6 +104,28 @@ def pass_through_payments(clean: DataFrame, within: timedelta = HOUR) -> DataFra
     )
 
 
+def _without_isolated(rows: DataFrame, keys: list[str], within: timedelta) -> DataFrame:
+    """``rows`` less those that cannot have another instant of their key ``within`` reach.
+
+    A row stays if its key has several instants in the row's period, or if it lies near an end of
+    that period. A narrow pass of its own finds those keys by hash, and a collision only keeps a
+    row too many.
+    """
+    period = min(max(within, MINUTE), DAY) * _GAPS_PER_PERIOD
+    cell = F.xxhash64(*keys, period_no("timestamp", period))
+    shared = (
+        rows.groupBy(cell.alias("shared_cell"))
+        .agg((F.min("timestamp") < F.max("timestamp")).alias("several"))
+        .where("several")
+    )
+    # A hot key streams past a hash join unsorted, and can be split as in ``join_skewed``.
+    facts = shared.hint("rebalance").hint("shuffle_hash")
+    offset = F.pmod(F.unix_micros("timestamp"), F.lit(micros(period)))
+    near_end = F.least(offset, micros(period) - offset) <= micros(within)
+    marked = rows.join(facts, cell == F.col("shared_cell"), "left")
+    return marked.where(F.col("several") | near_end).select(rows.columns)
+
+
 def _following_closely(
     rows: DataFrame, keys: list[str], order: list[str], within: timedelta
 ) -> DataFrame:
