@@ -15,7 +15,7 @@ from paysieve.quality.metrics import COUNTS, conformity, is_invalid
 from paysieve.schema import COLUMNS, RAW_SCHEMA
 from paysieve.sources.csv_files import CsvDelivery, EmptyDeliveryError
 from paysieve.sources.daily_table import DailyTable
-from paysieve.sources.text_files import literal_path
+from paysieve.sources.text_files import literal_path, naming_unreadable_files
 from paysieve.streaming.job import StreamJob
 
 _ORIGINALS_SCHEMA = T.StructType([*RAW_SCHEMA]).add("batch_no", "integer").add("ousted", "integer")
@@ -42,7 +42,8 @@ class CsvCleaner(StreamJob):
             csv = CsvDelivery(self.spark, paths).screen()
         except EmptyDeliveryError:
             return
-        self.table.append(self.table.unseen(csv.clean()))
+        with naming_unreadable_files():
+            self.table.append(self.table.unseen(csv.clean()))
         store_refusals(csv, f"{self.folder}/refused_files/batch={version}")
 
     def result(self) -> DataFrame:

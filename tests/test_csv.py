@@ -23,6 +23,7 @@ from tests.support import (
     csv_line,
     dicts,
     executed_plan,
+    files_in,
     payment,
     settings,
     table,
@@ -98,6 +99,43 @@ def test_a_job_reads_each_record_once(spark, tmp_path, job):
     assert 100_000 < work["read"] < 100_100
 
 
+def test_small_files_share_tasks_and_are_read_only_at_the_top(spark, tmp_path):
+    for number in range(70):
+        write_lines(tmp_path / f"{number}.csv", *map(str, range(1, 101)))
+    tops = text_files.TextFiles(spark, str(tmp_path)).tops(2)
+    with work_done(spark) as work:
+        assert_same_rows(tops.select("line_no", "line"), [(1, "1"), (2, "2")] * 70)
+    assert work["read"] == 140 and tops.rdd.getNumPartitions() == 3
+
+
+@pytest.mark.parametrize("pinned", [False, True])
+def test_no_top_of_an_odd_file_is_missed(spark, tmp_path, monkeypatch, pinned):
+    if pinned:
+        monkeypatch.setattr(text_files, "_with_one_file_per_task", lambda session: session)
+    kinds = {"empty": [], "blank": ["", "x"], "short": ["x"], "copies": ["x", "x", "x"]}
+    files = {f"{kind}{no}.csv": lines for kind, lines in kinds.items() for no in range(12)}
+    for name, lines in files.items():
+        write_lines(tmp_path / name, *lines)
+    with settings(spark, {"spark.sql.files.minPartitionNum": 1}):
+        tops = text_files.TextFiles(spark, str(tmp_path)).tops(2)
+        expected = [(name, *top) for name in files for top in enumerate(files[name][:2], 1)]
+        assert_same_rows(tops.selectExpr(FILE_NAME, "line_no", "line"), expected)
+
+
+@pytest.mark.parametrize("job", [jobs.store_clean, jobs.measure_quality])
+def test_a_small_file_that_breaks_off_is_named_and_spoils_no_output(spark, tmp_path, job):
+    folder, output = tmp_path / "in", tmp_path / "out"
+    write_lines(folder / "a.csv", HEADER, csv_line())
+    job(CsvDelivery(spark, str(folder)), str(output))
+    stored = files_in(output)
+    # Made up for the test: an archive that is cut off well after its header.
+    whole = gzip.compress("\n".join([HEADER, *[csv_line()] * 20_000]).encode())
+    (folder / "z.csv.gz").write_bytes(whole[:-100])
+    with pytest.raises(OSError, match=r"Cannot read \S+z.csv.gz: .*EOFException"):
+        job(CsvDelivery(spark, str(folder)), str(output))
+    assert files_in(output) == stored
+
+
 def test_many_files_do_not_make_lines_shuffle(spark, tmp_path, like_a_cluster, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 3)
     for number, columns in enumerate([COLUMNS] * 4 + [COLUMNS[::-1], COLUMNS[1:]], 1):
